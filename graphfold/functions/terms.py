@@ -27,14 +27,17 @@ def col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def iso_instant(text: Column | str) -> Column:
+def iso_instant(text: Column | str, require_offset: bool = False) -> Column:
     """Parse ISO-8601 text with 'Z', '+hh:mm'/'-hh:mm' or no offset (UTC).
 
-    Invalid text gives null.  Fractions beyond microseconds are truncated.
+    Invalid text gives null; with require_offset, so does text without an
+    offset.  Fractions beyond microseconds are truncated.
     """
     t = col(text)
-    with_zone = F.when(t.rlike(r"(Z|[+-]\d{2}:\d{2})$"), t).otherwise(F.concat(t, F.lit("Z")))
-    return F.when(t.rlike(_ISO_DATETIME), with_zone.try_cast("timestamp"))
+    has_zone = t.rlike(r"(Z|[+-]\d{2}:\d{2})$")
+    with_zone = F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z")))
+    ok = t.rlike(_ISO_DATETIME) & (has_zone if require_offset else F.lit(True))
+    return F.when(ok, with_zone.try_cast("timestamp"))
 
 
 def decimal_value(text: Column | str) -> Column:

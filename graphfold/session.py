@@ -56,3 +56,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
     base = checkpoint_dir(spark)
     return os.path.join(base, "graphfold", f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df: DataFrame, name: str, sort_by: list[str] | None = None) -> DataFrame:
+    """Write df as Parquet below the checkpoint folder and read it back.
+
+    Used for a table that several branches of one plan read (the parsed
+    graph, say): it is computed once, later scans get column pruning and
+    filter pushdown, and a lost executor re-reads files instead of
+    recomputing the parse.  sort_by orders rows within each file so that
+    filters on those columns skip row groups.
+    """
+    path = scratch_path(df.sparkSession, name)
+    out = df.sortWithinPartitions(*sort_by) if sort_by else df
+    out.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

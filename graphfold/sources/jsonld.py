@@ -93,7 +93,8 @@ def _document_columns(docs: DataFrame) -> DataFrame:
     })
 
 
-_NULL_STR = F.lit(None).cast("string")
+def _null_str() -> Column:
+    return F.lit(None).cast("string")
 
 
 def _value_triple(cx: _Context, s: Column, p: Column, y: Column) -> Column:
@@ -102,7 +103,7 @@ def _value_triple(cx: _Context, s: Column, p: Column, y: Column) -> Column:
     has_id, has_val = _has(y["xm"], "@id"), _has(y["xm"], "@value")
     scalar = ~is_obj & ~is_arr
     scalar_type = (
-        F.when(y["sk"] == "STRING", _NULL_STR)
+        F.when(y["sk"] == "STRING", _null_str())
         .when(y["sk"] == "BOOLEAN", F.lit(vocab.XSD_BOOLEAN))
         .when(y["text"].rlike(r"^-?[0-9]+$"), F.lit(vocab.XSD_INTEGER))
         .otherwise(F.lit(vocab.XSD_DOUBLE))
@@ -113,12 +114,12 @@ def _value_triple(cx: _Context, s: Column, p: Column, y: Column) -> Column:
     o = F.when(is_obj & has_id, y["ref"]).when(is_obj & has_val, y["val"]).when(scalar, y["text"])
     o_kind = F.when(is_obj & has_id, F.when(y["ref"].startswith("_:"), "bnode").otherwise("iri")).otherwise("literal")
     datatype = (
-        F.when(is_obj & has_id, _NULL_STR)
+        F.when(is_obj & has_id, _null_str())
         .when(is_obj & has_val, cx.vocab_term(_vget(_at(y["xm"], "@type"), "string")))
         .when(scalar, scalar_type)
     )
     lang = (
-        F.when(is_obj & has_id, _NULL_STR)
+        F.when(is_obj & has_id, _null_str())
         .when(is_obj & has_val, F.lower(_vget(_at(y["xm"], "@language"), "string")))
         .when(scalar & (y["sk"] == "STRING"), cx.language)
     )
@@ -153,7 +154,8 @@ def _prepare_node(cx: _Context, n: Column, i: Column) -> Column:
     )
 
 
-_EMPTY_TRIPLES = F.array().cast(f"array<{TRIPLE_STRUCT}>")
+def _empty_triples() -> Column:
+    return F.array().cast(f"array<{TRIPLE_STRUCT}>")
 
 
 def _node_triples(cx: _Context, r: Column) -> Column:
@@ -165,8 +167,8 @@ def _node_triples(cx: _Context, r: Column) -> Column:
         F.filter(types, lambda t: t.isNotNull()),
         lambda t: F.struct(
             s.alias("s"), F.lit(vocab.RDF_TYPE).alias("p"), cx.vocab_term(t).alias("o"),
-            F.lit("iri").alias("o_kind"), _NULL_STR.alias("datatype"),
-            _NULL_STR.alias("lang"), F.lit(False).alias("bad"),
+            F.lit("iri").alias("o_kind"), _null_str().alias("datatype"),
+            _null_str().alias("lang"), F.lit(False).alias("bad"),
         ),
     )
     props = F.transform(
@@ -183,11 +185,11 @@ def _node_triples(cx: _Context, r: Column) -> Column:
         props, lambda q: F.transform(q["vals"], lambda y: _value_triple(cx, s, q["p"], y))
     ))
     bad_marker = F.array(F.struct(
-        _NULL_STR.alias("s"), _NULL_STR.alias("p"), _NULL_STR.alias("o"), _NULL_STR.alias("o_kind"),
-        _NULL_STR.alias("datatype"), _NULL_STR.alias("lang"), F.lit(True).alias("bad"),
+        _null_str().alias("s"), _null_str().alias("p"), _null_str().alias("o"), _null_str().alias("o_kind"),
+        _null_str().alias("datatype"), _null_str().alias("lang"), F.lit(True).alias("bad"),
     ))
     return F.when(r["bad"], bad_marker).otherwise(
-        F.concat(F.coalesce(type_triples, _EMPTY_TRIPLES), F.coalesce(prop_triples, _EMPTY_TRIPLES))
+        F.concat(F.coalesce(type_triples, _empty_triples()), F.coalesce(prop_triples, _empty_triples()))
     )
 
 
@@ -207,22 +209,24 @@ def parse_documents(docs: DataFrame) -> DataFrame:
         F.filter("_all", lambda t: t["s"].isNotNull() & t["p"].isNotNull() & t["o"].isNotNull()),
         lambda t: F.struct(*[t[c].alias(c) for c in ("s", "p", "o", "o_kind", "datatype", "lang")]),
     )
-    d = d.withColumn("_result", F.struct(
+    status = (
         F.when(F.col("_v").isNull(), "unreadable")
         .when(F.col("_top").isNull(), "unsupported")
         .when(F.exists("_all", lambda t: t["bad"]), "unsupported")
-        .otherwise("ok").alias("status"),
-        kept.alias("triples"),
-    ))
+        .otherwise("ok")
+    )
+    empty = F.array().cast("array<struct<s:string,p:string,o:string,o_kind:string,datatype:string,lang:string>>")
     node_ids = F.transform(F.col("_nodes"), lambda n: _vget(n, "string", '$["@id"]'))
-    return (
-        d.withColumn("status", F.col("_result.status"))
-        .withColumn("triples", F.when(F.col("status") == "ok", F.col("_result.triples"))
-                    .otherwise(F.array().cast(
-                        "array<struct<s:string,p:string,o:string,o_kind:string,datatype:string,lang:string>>")))
-        .withColumn("node_ids", F.when(F.col("_v").isNotNull(), node_ids))
-        .drop("_v", "_top", "_ctx", "_nodes", "_prepared", "_all", "_result")
+    result = F.struct(
+        status.alias("status"),
+        F.when(status == "ok", kept).otherwise(empty).alias("triples"),
+        F.when(F.col("_v").isNotNull(), node_ids).alias("node_ids"),
     )
+    # The result leaves through a generator: filters on status or triples
+    # then stay above it instead of being pushed (with a copy of the whole
+    # parse) below the repartition.
+    keep = [c for c in docs.columns]
+    return d.select(*keep, F.inline_outer(F.array(result)))
 
 
 def jsonld_scan(docs: DataFrame) -> DataFrame:
