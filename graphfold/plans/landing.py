@@ -456,3 +456,47 @@ def graph_export_jsonld_job(spark, folder):
 def graph_export_ntriples_job(spark, folder):
     lines = exports.turtle_export(ld_graph(spark, folder))
     return exports.write_ntriples_files(lines, scratch_path(spark, "ntriples_export"))
+
+
+# Streams -------------------------------------------------------------------------
+
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A landed table read as a file stream: new Parquet files named like it arrive as micro-batches."""
+    schema = read(spark, folder, name).schema
+    return (
+        spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+        .option("maxFilesPerTrigger", 1).parquet(folder)
+    )
+
+
+def jsonld_stream_ingest(spark, folder):
+    from graphfold.streaming import ingest
+    base = scratch_path(spark, "jsonld_stream")
+    return ingest.jsonld_stream_ingest(
+        stream_table(spark, folder, "ld_documents"), f"{base}/triples", f"{base}/rejects", f"{base}/checkpoint")
+
+
+def nt_stream_ingest(spark, folder):
+    from graphfold.streaming import ingest
+    base = scratch_path(spark, "nt_stream")
+    return ingest.nt_stream_ingest(
+        stream_table(spark, folder, "nt_lines"), f"{base}/triples", f"{base}/counts", f"{base}/checkpoint")
+
+
+def positions_stream(spark, folder):
+    from graphfold.streaming import ingest
+    base = scratch_path(spark, "positions_stream")
+    ingest.land_documents(stream_table(spark, folder, "ld_documents"), f"{base}/documents", f"{base}/cp-docs")
+    return ingest.positions_stream(
+        stream_table(spark, folder, "manifest_log"), f"{base}/documents", f"{base}/positions", f"{base}/cp-manifest")
+
+
+def manifest_stream_status(spark, folder):
+    from graphfold.streaming import ingest
+    base = scratch_path(spark, "manifest_stream")
+    return ingest.manifest_stream_status(stream_table(spark, folder, "manifest_log"), f"{base}/state", f"{base}/checkpoint")
+
+
+def document_arrival_windows(spark, folder):
+    from graphfold.streaming.arrivals import arrival_counts
+    return arrival_counts(read(spark, folder, "ld_documents"))
