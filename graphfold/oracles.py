@@ -1,7 +1,148 @@
 """Reference SQL (DuckDB dialect) for queries that plain SQL over the landed tables can state.
 
-Each constant computes the same rows as the Spark job of the same name,
-straight from the base tables.  The test suite runs both and compares.
+Each constant computes, straight from the base tables registered as views
+under their own names, the rows the Spark job of the same name returns.  The
+test suite runs both and compares them.
 """
 
-ORACLES: dict[str, str] = {}
+# stateChangeTime read as an instant: strict ISO-8601 with an offset, fractions
+# cut to microseconds, anything else null.
+_STATE_TIME = r"""CASE WHEN regexp_full_match(stateChangeTime,
+      '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})')
+    THEN TRY_CAST(regexp_replace(stateChangeTime, '(\.\d{6})\d+', '\1') AS TIMESTAMPTZ) END"""
+
+MANIFEST_COMPLETED_SQL = """
+SELECT uuid, batch, processState, stateChangeTime FROM manifest_log WHERE processState = 'complete'
+"""
+
+MANIFEST_TIME_NORMALIZE_SQL = f"""
+SELECT uuid, batch, processState, stateChangeTime, {_STATE_TIME} AS state_time FROM manifest_log
+"""
+
+MANIFEST_RUN_STATUS_SQL = f"""
+WITH t AS (SELECT *, {_STATE_TIME} AS state_time FROM (SELECT DISTINCT * FROM manifest_log)),
+r AS (
+  SELECT uuid, min(batch) AS batch,
+         min(state_time) FILTER (WHERE processState = 'initiated') AS started_at,
+         max(state_time) FILTER (WHERE processState = 'complete') AS completed_at,
+         bool_or(processState = 'complete') AS done
+  FROM t GROUP BY uuid)
+SELECT uuid, batch, started_at, completed_at,
+       CASE WHEN done THEN 'complete' ELSE 'incomplete' END AS outcome,
+       (epoch_us(completed_at) - epoch_us(started_at)) / 1e6 AS duration_seconds
+FROM r
+"""
+
+MANIFEST_LATEST_STATE_SQL = f"""
+WITH t AS (SELECT *, {_STATE_TIME} AS state_time FROM manifest_log),
+r AS (SELECT *, row_number() OVER (PARTITION BY batch ORDER BY state_time DESC NULLS LAST,
+        CASE WHEN processState = 'complete' THEN 1 ELSE 0 END DESC, uuid DESC, processState DESC) AS rn FROM t)
+SELECT batch, CASE WHEN state_time IS NOT NULL THEN uuid END AS uuid,
+       CASE WHEN state_time IS NOT NULL THEN processState END AS state, state_time
+FROM r WHERE rn = 1
+"""
+
+REPEATED_BATCH_LOADS_SQL = f"""
+WITH t AS (SELECT *, {_STATE_TIME} AS state_time FROM (SELECT DISTINCT * FROM manifest_log))
+SELECT batch, count(DISTINCT uuid) AS completed_runs, min(state_time) AS first_complete,
+       max(state_time) AS last_complete
+FROM t WHERE processState = 'complete' GROUP BY batch HAVING count(DISTINCT uuid) >= 2
+"""
+
+PRICE_LATEST_VERSION_SQL = """
+WITH q AS (SELECT DISTINCT quote_id, instrument, price_class, currency, observed_at, version, amount FROM price_quotes),
+r AS (SELECT *, row_number() OVER (PARTITION BY instrument, price_class, currency, observed_at
+        ORDER BY coalesce(version, -1) DESC, quote_id DESC) AS rn FROM q),
+n AS (SELECT instrument, price_class, currency, observed_at, count(DISTINCT quote_id) AS quotes
+      FROM q GROUP BY ALL)
+SELECT r.instrument, r.price_class, r.currency, r.observed_at, r.quote_id, r.version, r.amount, n.quotes
+FROM r JOIN n ON r.instrument IS NOT DISTINCT FROM n.instrument AND r.price_class IS NOT DISTINCT FROM n.price_class
+  AND r.currency IS NOT DISTINCT FROM n.currency AND r.observed_at IS NOT DISTINCT FROM n.observed_at
+WHERE rn = 1
+"""
+
+LATE_DOCUMENT_REPORT_SQL = """
+SELECT DISTINCT doc_id, batch, path, as_of, received_at,
+       (epoch_us(received_at) - epoch_us(as_of)) / 3.6e9 AS delay_hours
+FROM ld_documents WHERE epoch_us(received_at) - epoch_us(as_of) > CAST(259200000000 AS BIGINT)
+"""
+
+CSV_HEADER_DRIFT_SQL = r"""
+WITH h AS (SELECT file, arg_min(line, line_id) AS line FROM csv_lines WHERE line_no = 1 GROUP BY file),
+c AS (SELECT file, lower(regexp_replace(regexp_replace(regexp_replace(line, '\r+$', ''), '^\x{FEFF}', ''),
+        '^\s+|\s+$', '', 'g')) AS header FROM h),
+s AS (SELECT file, header, list_transform(string_split(header, ','), lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS columns FROM c)
+SELECT file, header, columns,
+  CASE WHEN columns = ['name', 'place', 'age'] THEN 'ok'
+       WHEN NOT (list_contains(columns, 'name') AND list_contains(columns, 'place') AND list_contains(columns, 'age')) THEN 'missing'
+       WHEN len(columns) = 3 THEN 'reordered'
+       ELSE 'extra' END AS status
+FROM s
+"""
+
+ENTITY_TRIPLES_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'register' AS batch, portfolio_iri AS s, 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type' AS p,
+         class_iri AS o, 'iri' AS o_kind, NULL::VARCHAR AS datatype, NULL::VARCHAR AS lang
+  FROM fund_register WHERE class_iri IS NOT NULL
+  UNION ALL
+  SELECT 'register', portfolio_iri, 'https://www.omg.org/spec/LCC/Languages/LanguageRepresentation/hasTag',
+         tag, 'literal', NULL, NULL FROM fund_register WHERE tag IS NOT NULL
+  UNION ALL
+  SELECT 'register', portfolio_iri, 'https://www.omg.org/spec/LCC/Languages/LanguageRepresentation/hasTag',
+         alt_tag, 'literal', NULL, NULL FROM fund_register WHERE alt_tag IS NOT NULL)
+WHERE s IS NOT NULL
+"""
+
+PRICE_TRIPLES_SQL = """
+WITH q AS (SELECT DISTINCT *, CASE WHEN as_blank THEN '_:q' || quote_id
+                  ELSE 'https://custody.example.test/price/' || quote_id END AS node,
+                  CASE WHEN as_blank THEN 'bnode' ELSE 'iri' END AS kind FROM price_quotes)
+SELECT DISTINCT * FROM (
+  SELECT 'prices' AS batch, node AS s, 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type' AS p, price_class AS o,
+         'iri' AS o_kind, NULL::VARCHAR AS datatype, NULL::VARCHAR AS lang FROM q WHERE price_class IS NOT NULL
+  UNION ALL
+  SELECT 'prices', node, 'https://ontology.holdings.example/hasTemporalVersion', CAST(version AS VARCHAR), 'literal',
+         'http://www.w3.org/2001/XMLSchema#integer', NULL FROM q WHERE version IS NOT NULL
+  UNION ALL
+  SELECT 'prices', node, 'https://spec.edmcouncil.org/fibo/ontology/FND/DatesAndTimes/FinancialDates/hasObservedDateTime',
+         strftime(timezone('UTC', observed_at), '%Y-%m-%dT%H:%M:%S.%fZ'), 'literal',
+         'http://www.w3.org/2001/XMLSchema#dateTime', NULL FROM q WHERE observed_at IS NOT NULL
+  UNION ALL
+  SELECT 'prices', node, 'https://spec.edmcouncil.org/fibo/ontology/FND/DatesAndTimes/FinancialDates/hasObservedDateTime',
+         strftime(timezone('UTC', observed_alt), '%Y-%m-%dT%H:%M:%S.%fZ'), 'literal',
+         'http://www.w3.org/2001/XMLSchema#dateTime', NULL FROM q WHERE observed_alt IS NOT NULL
+  UNION ALL
+  SELECT 'prices', node, 'https://spec.edmcouncil.org/fibo/ontology/FND/Accounting/CurrencyAmount/hasAmount',
+         CAST(CAST(amount AS DECIMAL(20, 6)) AS VARCHAR), 'literal', 'http://www.w3.org/2001/XMLSchema#decimal', NULL
+  FROM q WHERE amount IS NOT NULL
+  UNION ALL
+  SELECT 'prices', node, 'https://spec.edmcouncil.org/fibo/ontology/FND/Accounting/CurrencyAmount/hasCurrency',
+         currency, 'iri', NULL, NULL FROM q WHERE currency IS NOT NULL)
+"""
+
+# The lateness rule stated literally: a row's watermark is the greatest as_of
+# among rows that arrived strictly earlier, minus two days.
+DOCUMENT_ARRIVAL_WINDOWS_SQL = """
+WITH r AS (SELECT DISTINCT doc_id, batch, as_of, received_at,
+                  CAST(timezone('UTC', as_of) AS DATE) AS day FROM ld_documents),
+j AS (SELECT r.*, (SELECT max(epoch_us(e.as_of)) FROM r e WHERE e.received_at < r.received_at)
+                  - CAST(172800000000 AS BIGINT) AS wm FROM r)
+SELECT day, count(DISTINCT doc_id) AS documents, count(DISTINCT batch) AS batches
+FROM j WHERE wm IS NULL OR (date_diff('day', DATE '1970-01-01', day) + 1) * CAST(86400000000 AS BIGINT) > wm
+GROUP BY day
+"""
+
+ORACLES: dict[str, str] = {
+    "manifest_completed": MANIFEST_COMPLETED_SQL,
+    "manifest_time_normalize": MANIFEST_TIME_NORMALIZE_SQL,
+    "manifest_run_status": MANIFEST_RUN_STATUS_SQL,
+    "manifest_latest_state": MANIFEST_LATEST_STATE_SQL,
+    "repeated_batch_loads": REPEATED_BATCH_LOADS_SQL,
+    "price_latest_version": PRICE_LATEST_VERSION_SQL,
+    "late_document_report": LATE_DOCUMENT_REPORT_SQL,
+    "csv_header_drift": CSV_HEADER_DRIFT_SQL,
+    "entity_triples": ENTITY_TRIPLES_SQL,
+    "price_triples": PRICE_TRIPLES_SQL,
+    "document_arrival_windows": DOCUMENT_ARRIVAL_WINDOWS_SQL,
+}

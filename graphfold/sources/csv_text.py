@@ -29,16 +29,21 @@ def _text(line: Column) -> Column:
     return F.regexp_replace(line, r"\r+$", "")
 
 
+def _strip(text: Column) -> Column:
+    """Remove surrounding white space (spaces, tabs and other blanks)."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def headers(lines: DataFrame) -> DataFrame:
     """Per file: the cleaned header text and its lower-cased, trimmed column names."""
     first = (
         lines.filter(F.col("line_no") == 1)
         .groupBy("file").agg(F.min_by("line", "line_id").alias("header_line"))
     )
-    clean = F.trim(F.regexp_replace(_text(F.col("header_line")), "^\ufeff", ""))
+    clean = _strip(F.regexp_replace(_text(F.col("header_line")), "^\ufeff", ""))
     return first.select(
         "file", clean.alias("header_text"),
-        F.transform(split_fields(clean), lambda c: F.lower(F.trim(c))).alias("columns"),
+        F.transform(split_fields(clean), lambda c: F.lower(_strip(c))).alias("columns"),
     )
 
 
@@ -78,7 +83,7 @@ def csv_bad_rows(lines: DataFrame) -> DataFrame:
 def csv_header_drift(lines: DataFrame) -> DataFrame:
     """Per file: the header, its columns and 'ok', 'reordered', 'missing' or 'extra'."""
     h = headers(lines).withColumn("header", F.lower(F.col("header_text")))
-    cols = F.transform(F.split(F.col("header"), ",", -1), lambda c: F.trim(c))
+    cols = F.transform(F.split(F.col("header"), ",", -1), lambda c: _strip(c))
     expected = F.array(*[F.lit(c) for c in EXPECTED])
     present = F.size(F.array_intersect(F.array_distinct(cols), expected))
     status = (

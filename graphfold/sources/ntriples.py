@@ -18,10 +18,12 @@ _IRI = r'<([^ <>"]*)>'
 _BNODE = r"(_:\S+?)"
 _LANG = r"([A-Za-z]+(?:-[A-Za-z0-9]+)*)"
 # subject, predicate, object ('<iri>', '_:label' or a literal with optional
-# @lang or ^^<datatype>) and a final '.', separated by spaces or tabs.
+# @lang or ^^<datatype>) and a final '.', separated by spaces or tabs.  The
+# literal body uses possessive runs so long texts do not deepen the regex
+# engine's recursion.
 STATEMENT = (
     r"^(?:" + _IRI + "|" + _BNODE + r")[ \t]+" + _IRI + r"[ \t]+(?:" + _IRI + "|" + _BNODE
-    + r'|"((?:[^"\\]|\\.)*)"(?:@' + _LANG + r"|\^\^" + _IRI + r")?)[ \t]*\.$"
+    + r'|"((?:[^"\\]++|\\.)*+)"(?:@' + _LANG + r"|\^\^" + _IRI + r")?)[ \t]*\.$"
 )
 _G_S_IRI, _G_S_BNODE, _G_P, _G_O_IRI, _G_O_BNODE, _G_LIT, _G_LANG, _G_DT = range(1, 9)
 
