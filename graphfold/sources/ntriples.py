@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphfold.functions.terms import unescape_nt
+from graphfold.session import spread
 
 _IRI = r'<([^ <>"]*)>'
 _BNODE = r"(_:\S+?)"
@@ -28,26 +29,36 @@ STATEMENT = (
 _G_S_IRI, _G_S_BNODE, _G_P, _G_O_IRI, _G_O_BNODE, _G_LIT, _G_LANG, _G_DT = range(1, 9)
 
 
+_SEP = "\u0001"
+# Groups in the order they are written out by one regexp_replace pass; the
+# literal text goes last so that a separator inside it cannot shift the others.
+_ORDER = (_G_S_IRI, _G_S_BNODE, _G_P, _G_O_IRI, _G_O_BNODE, _G_LANG, _G_DT, _G_LIT)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Classify every line: kind 'statement', 'skip' (empty or comment) or 'malformed'.
 
     Keeps the input columns and adds s, p, o, o_kind, datatype, lang for
-    statements (null otherwise).
+    statements (null otherwise).  A statement is matched once to test it and
+    once to write all its parts out, instead of once per part.
     """
     t = F.regexp_replace(F.regexp_replace(F.col("line"), r"^[ \t]+", ""), r"[ \t\r]+$", "")
-    d = lines.withColumn("_t", t)
-
-    def g(i: int):
-        return F.regexp_extract(F.col("_t"), STATEMENT, i)
-
-    is_stmt = F.col("_t").rlike(STATEMENT)
+    d = spread(lines).withColumn("_t", t)
     kind = (
         F.when((F.col("_t") == "") | F.col("_t").startswith("#"), "skip")
-        .when(is_stmt, "statement")
+        .when(F.col("_t").rlike(STATEMENT), "statement")
         .otherwise("malformed")
     )
     d = d.withColumn("kind", kind)
     stmt = F.col("kind") == "statement"
+    packed = F.split(F.regexp_replace("_t", STATEMENT, _SEP.join(f"${i}" for i in _ORDER)), _SEP, len(_ORDER))
+    d = d.withColumn("_g", F.when(stmt, packed))
+
+    def g(i: int):
+        fast = F.col("_g")[_ORDER.index(i)]
+        # A separator character inside an IRI would shift the parts: match that line per part.
+        return F.when(F.size("_g") == len(_ORDER), fast).otherwise(F.regexp_extract(F.col("_t"), STATEMENT, i))
+
     o_iri, o_bnode = g(_G_O_IRI), g(_G_O_BNODE)
     o_start = F.regexp_extract(F.col("_t"), r"^\S+[ \t]+\S+[ \t]+(.)", 1)
     o_kind = F.when(o_start == "<", "iri").when(o_start == "_", "bnode").otherwise("literal")
@@ -61,7 +72,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
                     .otherwise(unescape_nt(g(_G_LIT)))),
         "datatype": F.when(stmt & (F.col("o_kind") == "literal") & (g(_G_DT) != ""), g(_G_DT)),
         "lang": F.when(stmt & (F.col("o_kind") == "literal") & (g(_G_LANG) != ""), F.lower(g(_G_LANG))),
-    }).drop("_t")
+    }).drop("_t", "_g")
 
 
 TRIPLE = ["batch", "s", "p", "o", "o_kind", "datatype", "lang"]
