@@ -58,7 +58,12 @@ def batch_profile(docs: DataFrame) -> DataFrame:
 
 
 def register_reconcile(register: DataFrame, g: DataFrame) -> DataFrame:
-    """Portfolio IRIs in the register and/or the graphs, with the number of batches typing them."""
+    """Portfolio IRIs in the register (exact FundPortfolio class) or the graphs.
+
+    in_register, in_graph and the number of batches typing the IRI as a
+    FundPortfolio node.  The graph side is portfolio_positions ids plus all
+    FundPortfolio nodes.
+    """
     in_reg = (
         register.filter(F.col("class_iri") == vocab.FUND_PORTFOLIO)
         .select(F.col("portfolio_iri")).distinct().withColumn("in_register", F.lit(True))
@@ -67,10 +72,7 @@ def register_reconcile(register: DataFrame, g: DataFrame) -> DataFrame:
         F.count_distinct("batch").alias("batches"))
     held = portfolio_positions(g).select(F.col("Portfolio.id").alias("portfolio_iri")).distinct()
     in_graph = typed.select("portfolio_iri").unionByName(held).distinct().withColumn("in_graph", F.lit(True))
-    everything = (
-        register.select("portfolio_iri").unionByName(in_graph.select("portfolio_iri")).distinct()
-        .filter(F.col("portfolio_iri").isNotNull())
-    )
+    everything = in_reg.select("portfolio_iri").unionByName(in_graph.select("portfolio_iri")).distinct()
     return (
         everything.join(in_reg, "portfolio_iri", "left").join(in_graph, "portfolio_iri", "left")
         .join(typed, "portfolio_iri", "left")
