@@ -12,13 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EXPECTED = ["name", "place", "age"]
-# One field: a double-quoted run (with "" for a quote) or text up to the next comma.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One field after its comma: a double-quoted run (with "" for a quote) or text
+# up to the next comma.  The line gets a leading comma so that no field match
+# is empty, which keeps the scan from skipping a field that starts the line.
+_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def split_fields(text: Column) -> Column:
     """Fields of one CSV line, split on commas outside double quotes, quotes removed."""
-    raw = F.regexp_extract_all(text, F.lit(_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1)
     return F.transform(raw, lambda f: F.when(
         f.rlike(r'^".*"$') & (F.length(f) >= 2),
         F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"')),
@@ -54,7 +56,7 @@ def _classified(lines: DataFrame) -> DataFrame:
 
     def field(name: str) -> Column:
         pos = F.array_position("columns", name)
-        v = F.when(pos > 0, F.element_at("_fields", pos.cast("int")))
+        v = F.when(pos > 0, F.try_element_at("_fields", pos.cast("int")))
         return F.when(v != "", v)
 
     age = field("age")

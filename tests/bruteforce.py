@@ -175,3 +175,57 @@ def ntriples_scan_rows(rows):
             continue
         triples.add((batch,) + t)
     return triples, bad
+
+
+_CSV_FIELD = re.compile(r',("(?:[^"]|"")*"|[^,]*)')
+
+
+def csv_fields(text):
+    out = []
+    for m in _CSV_FIELD.finditer("," + text):
+        f = m.group(1)
+        if len(f) >= 2 and f.startswith('"') and f.endswith('"'):
+            f = f[1:-1].replace('""', '"')
+        out.append(f)
+    return out
+
+
+def csv_rows(lines):
+    """lines: (line_id, file, line_no, line) -> (good rows, bad rows) as the CSV rules state."""
+    headers, body = {}, []
+    for line_id, file, line_no, line in lines:
+        if line_no == 1:
+            if file not in headers or line_id < headers[file][0]:
+                headers[file] = (line_id, line)
+        elif line_no > 1:
+            body.append((file, line_no, line))
+    cols = {}
+    for file, (_, line) in headers.items():
+        text = re.sub(r"\r+$", "", line)
+        text = re.sub(r"^﻿", "", text)
+        text = re.sub(r"^\s+|\s+$", "", text)
+        cols[file] = [re.sub(r"^\s+|\s+$", "", c).lower() for c in csv_fields(text)]
+    good, bad = [], []
+    for file, line_no, line in body:
+        if file not in cols:
+            continue
+        text = re.sub(r"\r+$", "", line)
+        if re.fullmatch(r"\s*", text):
+            continue
+        fields, names = csv_fields(text), cols[file]
+
+        def get(name):
+            if name not in names:
+                return None
+            v = fields[names.index(name)] if names.index(name) < len(fields) else None
+            return None if v == "" else v
+
+        if len(fields) != len(names):
+            bad.append((file, line_no, line, "field_count"))
+            continue
+        age = get("age")
+        if age is not None and not (re.fullmatch(r"-?[0-9]+", age) and -(2 ** 31) <= int(age) < 2 ** 31):
+            bad.append((file, line_no, line, "bad_age"))
+            continue
+        good.append((file, line_no, get("name"), get("place"), None if age is None else int(age)))
+    return good, bad
