@@ -89,3 +89,85 @@ def subgraph(g):
                     seen.add(t[3])
                     queue.append(t[3])
     return out
+
+
+def _literal_decimal(o, dt):
+    import decimal
+    import re
+
+    if dt != "http://www.w3.org/2001/XMLSchema#decimal" or not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", o):
+        return None
+    v = decimal.Decimal(o).quantize(decimal.Decimal("0.000001"), rounding=decimal.ROUND_HALF_UP)
+    return None if abs(v) >= 10 ** 14 else v
+
+
+def _literal_instant(o, dt):
+    import datetime as d
+    import re
+
+    if dt != "http://www.w3.org/2001/XMLSchema#dateTime":
+        return None
+    m = re.fullmatch(r"(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?", o)
+    if not m:
+        return None
+    frac = (m.group(2) or ".0")[1:7].ljust(6, "0")
+    zone = m.group(3) or "Z"
+    zone = "+00:00" if zone == "Z" else zone
+    try:
+        t = d.datetime.fromisoformat(f"{m.group(1)}.{frac}{zone}")
+    except ValueError:
+        return None
+    return t.astimezone(d.timezone.utc).replace(tzinfo=None)
+
+
+def _smallest(g, pred):
+    out = {}
+    for b, s, p, o, k, dt, l in g:
+        if p == pred:
+            key = (b, s)
+            cand = (o, k, dt or "", l or "")
+            if key not in out or cand < out[key][0]:
+                out[key] = (cand, (o, dt))
+    return {k: v[1] for k, v in out.items()}
+
+
+PRT = "https://ontology.holdings.example/PRT/"
+CUR = "https://spec.edmcouncil.org/fibo/ontology/FND/Accounting/CurrencyAmount/"
+
+
+def held_positions(g):
+    """(batch, portfolio, position, valuation|None, type, nav, shares, method, prices tuple)."""
+    positions = portfolio_positions(g)
+    vals = defaultdict(set)
+    prices = defaultdict(set)
+    for b, s, p, o, k, d, l in g:
+        if p == PRT + "hasPositionValuation":
+            vals[(b, s)].add(o)
+        if p == CUR + "hasPrice":
+            prices[(b, s)].add(o)
+    typ = _smallest(g, RDF_TYPE)
+    nav = _smallest(g, PRT + "hasNAVDateTime")
+    shares = _smallest(g, "https://spec.edmcouncil.org/fibo/ontology/SEC/Equities/EquityInstruments/indicatesNumberOfShares")
+    method = _smallest(g, "https://spec.edmcouncil.org/fibo/ontology/FBC/FinancialInstruments/InstrumentPricing/hasPriceDeterminationMethod")
+    amount = _smallest(g, CUR + "hasAmount")
+    currency = _smallest(g, CUR + "hasCurrency")
+    out = set()
+    for b, (pid, _, _), (pos, _) in positions:
+        vs = vals.get((b, pos))
+        if not vs:
+            out.add((b, pid, pos, None, None, None, None, None, None))
+            continue
+        for v in vs:
+            plist = []
+            for x in prices.get((b, v), ()):
+                a = amount.get((b, x))
+                plist.append(((typ.get((b, x)) or (None,))[0], x,
+                              _literal_decimal(*a) if a else None, (currency.get((b, x)) or (None,))[0]))
+            plist.sort(key=lambda t: tuple("" if c is None else str(c) for c in t[:2]))
+            m = method.get((b, v))
+            out.add((b, pid, pos, v, (typ.get((b, v)) or (None,))[0],
+                     _literal_instant(*nav[(b, v)]) if (b, v) in nav else None,
+                     _literal_decimal(*shares[(b, v)]) if (b, v) in shares else None,
+                     m[0] if m and m[1] in (None, "http://www.w3.org/2001/XMLSchema#string") else None,
+                     tuple(plist)))
+    return out

@@ -67,3 +67,13 @@ def test_triple_sample_is_reproducible_and_near_one_percent(spark, small):
         kept[row[2]] = kept.get(row[2], 0) + 1
     for p, n in per_p.items():
         assert abs(kept.get(p, 0) - 0.01 * n) <= 4 * (0.0099 * n) ** 0.5 + 1
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_held_positions(graphs, which):
+    g, triples = graphs[which]
+    held = holdings.held_positions(g)
+    rows = held.select(
+        "batch", "Portfolio.id", "Position.id", "HeldPosition.id", "HeldPosition.type", "HeldPosition.navDateTime",
+        "HeldPosition.shares", "HeldPosition.method", "HeldPosition.prices").collect()
+    assert bag(tuple(r) for r in rows) == bag(ref.held_positions(triples))
