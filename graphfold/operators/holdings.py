@@ -52,6 +52,27 @@ def tag_offenders(g: DataFrame) -> DataFrame:
     return required_property(g, holders, vocab.HAS_TAG).filter(F.col("value").isNull()).select("batch", "node")
 
 
+def portfolio_nodes(g: DataFrame) -> DataFrame:
+    """Per (batch, node) typed FundPortfolio: its smallest literal tag and whether it holds constituents.
+
+    One scan of the three predicates involved and one aggregation on
+    (batch, s); a portfolio with very many constituents is reduced on the
+    map side before the shuffle.
+    """
+    is_type = (F.col("p") == vocab.RDF_TYPE) & (F.col("o") == vocab.FUND_PORTFOLIO) & (F.col("o_kind") == "iri")
+    return (
+        g.filter(F.col("p").isin(vocab.RDF_TYPE, vocab.HAS_CONSTITUENT, vocab.HAS_TAG))
+        .groupBy("batch", F.col("s").alias("node"))
+        .agg(
+            F.max(is_type).alias("is_portfolio"),
+            F.min(F.when((F.col("p") == vocab.HAS_TAG) & (F.col("o_kind") == "literal"), F.col("o"))).alias("label"),
+            F.max(F.col("p") == vocab.HAS_CONSTITUENT).alias("holds"),
+        )
+        .filter(F.col("is_portfolio"))
+        .drop("is_portfolio")
+    )
+
+
 def portfolio_positions(g: DataFrame) -> DataFrame:
     """One nested row per (batch, portfolio, constituent).
 
@@ -59,13 +80,13 @@ def portfolio_positions(g: DataFrame) -> DataFrame:
     hasConstituent) -- the predicate, not the position's class.  A batch with
     any portfolio that has constituents but no tag gives no rows at all.
     """
-    tags = required_property(g, portfolios(g), vocab.HAS_TAG)
-    pairs = constituent_edges(g).join(tags, ["batch", "node"], "left")
-    failed = pairs.filter(F.col("value").isNull()).select("batch").distinct()
+    nodes = portfolio_nodes(g)
+    failed = nodes.filter(F.col("holds") & F.col("label").isNull()).select("batch").distinct()
+    pairs = edges(g, vocab.HAS_CONSTITUENT).join(nodes.select("batch", "node", "label"), ["batch", "node"])
     return pairs.join(failed, "batch", "left_anti").select(
         "batch",
         F.struct(
-            F.col("node").alias("id"), F.lit(vocab.FUND_PORTFOLIO).alias("type"), F.col("value").alias("label")
+            F.col("node").alias("id"), F.lit(vocab.FUND_PORTFOLIO).alias("type"), F.col("label").alias("label")
         ).alias("Portfolio"),
         F.struct(F.col("target").alias("id"), F.lit(vocab.HAS_CONSTITUENT).alias("type")).alias("Position"),
     )

@@ -21,11 +21,12 @@ def late_documents(docs: DataFrame, hours: float = 72.0) -> DataFrame:
     )
 
 
-def batch_profile(docs: DataFrame) -> DataFrame:
+def batch_profile(docs: DataFrame, g: DataFrame | None = None) -> DataFrame:
     """Per batch: documents, bytes, unreadable documents, triples, portfolios, positions, arrival span.
 
     Repeated deliveries of a document count once.  Bodies are measured and
     parsed where they are read; only small per-document facts are shuffled.
+    g, when given, is the batches' parsed graph (stored once elsewhere).
     """
     parsed = parse_documents(
         docs.select("doc_id", "batch", "body", "received_at").withColumn("bytes", F.octet_length("body"))
@@ -41,7 +42,8 @@ def batch_profile(docs: DataFrame) -> DataFrame:
         F.min("first_received").alias("first_received"),
         F.max("last_received").alias("last_received"),
     )
-    g = explode_triples(parsed.filter(F.col("status") == "ok"), "batch").distinct()
+    if g is None:
+        g = explode_triples(parsed.filter(F.col("status") == "ok"), "batch").distinct()
     triples = g.groupBy("batch").agg(F.count(F.lit(1)).alias("triples"))
     ports = portfolios(g).groupBy("batch").agg(F.count(F.lit(1)).alias("portfolios"))
     positions = portfolio_positions(g).groupBy("batch").agg(F.count(F.lit(1)).alias("positions"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from graphfold import vocab
 from graphfold.operators import build, compact, exposure, holdings, match, profile, reports, traverse
 from graphfold.plans import exports, holdings_job, manifest
-from graphfold.session import materialize, scratch_path
+from graphfold.session import scratch_path, write_and_read
 from graphfold.sources import csv_text, jsonld, ntriples
 from graphfold.plans.loads import load_csv_batches, store_triples
 from graphfold.sources.tables import ensure_database, table_append
@@ -29,18 +29,53 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def ld_graph(spark: SparkSession, folder: str) -> DataFrame:
-    """The JSON-LD graph: distinct triples of every batch of ld_documents.
+# Parsed graphs already stored in this application, by source table and file listing.
+_STORED_GRAPHS: dict[tuple, str] = {}
+
+
+def _fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and modification times of the files under path."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(hpath, True)
+    out = []
+    while files.hasNext():
+        f = files.next()
+        out.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(out))
+
 
-    Written once as Parquet (sorted by predicate) and read back, since the
-    reports below read it in several branches.
+def stored_graph(spark: SparkSession, folder: str, table: str, scan) -> DataFrame:
+    """The parsed triple table of a landed table, written once as Parquet and reused.
+
+    Reports read the graph in several branches and many reports read the
+    same graph, so it is parsed once per application and stored sorted by
+    predicate below the checkpoint folder; later filters on p skip row
+    groups.  A change to the landed files (name, size or time) parses again.
     """
-    return materialize(jsonld.jsonld_scan(read(spark, folder, "ld_documents")), "ld_graph", ["p", "batch", "s"])
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    key = (spark.sparkContext.applicationId, table, _fingerprint(spark, path))
+    stored = _STORED_GRAPHS.get(key)
+    if stored is not None:
+        try:
+            return spark.read.parquet(stored)
+        except Exception:
+            _STORED_GRAPHS.pop(key, None)
+    target = scratch_path(spark, f"{table}_graph")
+    g = write_and_read(scan(spark.read.parquet(path)), target, ["p", "batch", "s"])
+    _STORED_GRAPHS[key] = target
+    return g
+
+
+def ld_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """The JSON-LD graph: distinct triples of every batch of ld_documents."""
+    return stored_graph(spark, folder, "ld_documents", jsonld.jsonld_scan)
 
 
 def nt_graph(spark: SparkSession, folder: str) -> DataFrame:
-    """The N-Triples graph: distinct triples of every batch file of nt_lines, stored once."""
-    return materialize(ntriples.ntriples_scan(read(spark, folder, "nt_lines")), "nt_graph", ["p", "batch", "s"])
+    """The N-Triples graph: distinct triples of every batch file of nt_lines."""
+    return stored_graph(spark, folder, "nt_lines", ntriples.ntriples_scan)
 
 
 # Readers -----------------------------------------------------------------
@@ -296,7 +331,7 @@ def graph_diff(spark, folder):
 
 
 def batch_profile(spark, folder):
-    return reports.batch_profile(read(spark, folder, "ld_documents"))
+    return reports.batch_profile(read(spark, folder, "ld_documents"), ld_graph(spark, folder))
 
 
 def late_document_report(spark, folder):

@@ -67,7 +67,11 @@ def materialize(df: DataFrame, name: str, sort_by: list[str] | None = None) -> D
     recomputing the parse.  sort_by orders rows within each file so that
     filters on those columns skip row groups.
     """
-    path = scratch_path(df.sparkSession, name)
+    return write_and_read(df, scratch_path(df.sparkSession, name), sort_by)
+
+
+def write_and_read(df: DataFrame, path: str, sort_by: list[str] | None = None) -> DataFrame:
+    """Write df as Parquet at a new path and return a DataFrame reading it."""
     out = df.sortWithinPartitions(*sort_by) if sort_by else df
     out.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -54,12 +54,9 @@ class _Context:
     def prefixed(self, term: Column) -> Column:
         pfx = F.substring_index(term, ":", 1)
         rest = F.substring(term, F.length(pfx) + 2, 1 << 30)
-        ns = F.try_element_at(self.ctx, pfx)
-        usable = (
-            term.contains(":") & (pfx != "_") & ~rest.startswith("//")
-            & ~pfx.startswith("@") & ns.isNotNull()
-        )
-        return F.when(usable, F.concat(ns, rest)).otherwise(term)
+        usable = term.contains(":") & (pfx != "_") & ~rest.startswith("//") & ~pfx.startswith("@")
+        # One lookup: an unbound prefix gives null, and the term stays as written.
+        return F.when(usable, F.coalesce(F.concat(F.try_element_at(self.ctx, pfx), rest), term)).otherwise(term)
 
     def vocab_term(self, term: Column) -> Column:
         """Expansion of a property key, @type value or value datatype."""
@@ -97,10 +94,15 @@ def _null_str() -> Column:
     return F.lit(None).cast("string")
 
 
+_VALUE_OBJECT = (
+    "struct<`@id`:variant,`@value`:variant,`@type`:variant,`@language`:variant,"
+    "`@list`:variant,`@set`:variant,`@reverse`:variant>"
+)
+
+
 def _value_triple(cx: _Context, s: Column, p: Column, y: Column) -> Column:
     """One triple for a prepared property value y (see _prepare_value)."""
-    is_obj, is_arr = y["xm"].isNotNull(), y["arr"]
-    has_id, has_val = _has(y["xm"], "@id"), _has(y["xm"], "@value")
+    is_obj, is_arr, has_id, has_val = y["obj"], y["arr"], y["has_id"], y["has_val"]
     scalar = ~is_obj & ~is_arr
     scalar_type = (
         F.when(y["sk"] == "STRING", _null_str())
@@ -108,38 +110,43 @@ def _value_triple(cx: _Context, s: Column, p: Column, y: Column) -> Column:
         .when(y["text"].rlike(r"^-?[0-9]+$"), F.lit(vocab.XSD_INTEGER))
         .otherwise(F.lit(vocab.XSD_DOUBLE))
     )
-    bad = is_arr | (is_obj & (
-        _has(y["xm"], "@list") | _has(y["xm"], "@set") | _has(y["xm"], "@reverse") | (~has_id & ~has_val)
-    ))
-    o = F.when(is_obj & has_id, y["ref"]).when(is_obj & has_val, y["val"]).when(scalar, y["text"])
-    o_kind = F.when(is_obj & has_id, F.when(y["ref"].startswith("_:"), "bnode").otherwise("iri")).otherwise("literal")
+    o = F.when(has_id, y["ref"]).when(has_val, y["val"]).when(scalar, y["text"])
+    o_kind = F.when(has_id, F.when(y["ref"].startswith("_:"), "bnode").otherwise("iri")).otherwise("literal")
     datatype = (
-        F.when(is_obj & has_id, _null_str())
-        .when(is_obj & has_val, cx.vocab_term(_vget(_at(y["xm"], "@type"), "string")))
+        F.when(has_id, _null_str())
+        .when(has_val, cx.vocab_term(_vget(y["xs"]["@type"], "string")))
         .when(scalar, scalar_type)
     )
     lang = (
-        F.when(is_obj & has_id, _null_str())
-        .when(is_obj & has_val, F.lower(_vget(_at(y["xm"], "@language"), "string")))
+        F.when(has_id, _null_str())
+        .when(has_val, F.lower(_vget(y["xs"]["@language"], "string")))
         .when(scalar & (y["sk"] == "STRING"), cx.language)
     )
     return F.struct(
         s.alias("s"), p.alias("p"), o.alias("o"), o_kind.alias("o_kind"),
-        datatype.alias("datatype"), lang.alias("lang"), bad.alias("bad"),
+        datatype.alias("datatype"), lang.alias("lang"), y["bad"].alias("bad"),
     )
 
 
 def _prepare_value(cx: _Context, x: Column) -> Column:
-    """Decode a property value once: its object form, array test, reference and text."""
-    xm = _vget(x, "map<string,variant>")
-    arr = _vget(x, "array<variant>").isNotNull()
+    """Decode a property value once: one cast reads every keyword of a value object."""
+    xs = _vget(x, _VALUE_OBJECT)
+    is_obj = xs.isNotNull()
+    arr = ~is_obj & _vget(x, "array<variant>").isNotNull()
+    has_id = is_obj & xs["@id"].isNotNull()
+    has_val = is_obj & ~has_id & xs["@value"].isNotNull()
+    special = xs["@list"].isNotNull() | xs["@set"].isNotNull() | xs["@reverse"].isNotNull()
     return F.struct(
-        xm.alias("xm"),
+        xs.alias("xs"),
+        is_obj.alias("obj"),
         arr.alias("arr"),
-        cx.node_id(_vget(_at(xm, "@id"), "string")).alias("ref"),
-        _vget(_at(xm, "@value"), "string").alias("val"),
-        F.when(xm.isNull() & ~arr & ~F.is_variant_null(x), _vget(x, "string")).alias("text"),
-        F.when(xm.isNull() & ~arr, F.schema_of_variant(x)).alias("sk"),
+        has_id.alias("has_id"),
+        has_val.alias("has_val"),
+        (arr | (is_obj & (special | (~has_id & ~has_val)))).alias("bad"),
+        F.when(has_id, cx.node_id(_vget(xs["@id"], "string"))).alias("ref"),
+        F.when(has_val, _vget(xs["@value"], "string")).alias("val"),
+        F.when(~is_obj & ~arr & ~F.is_variant_null(x), _vget(x, "string")).alias("text"),
+        F.when(~is_obj & ~arr, F.schema_of_variant(x)).alias("sk"),
     )
 
 
