@@ -118,15 +118,16 @@ def _position_ids(positions: DataFrame) -> DataFrame:
     return positions.select("batch", F.col("Position.id").alias("position")).distinct()
 
 
-def price_lists(g: DataFrame, link: str = vocab.HAS_PRICE) -> DataFrame:
-    """(batch, node, prices): each node's price objects as a sorted array.
+def price_lists(g: DataFrame, nodes: DataFrame, link: str = vocab.HAS_PRICE) -> DataFrame:
+    """(batch, node, prices): the price objects of the given (batch, node) rows as sorted arrays.
 
     A price is (type, id, amount, currency): smallest rdf:type, the price
     node, its smallest hasAmount read as decimal and smallest hasCurrency.
-    Sorted by type, then id.  The array is bounded by one node's prices.
+    Sorted by type, then id.  Only the given nodes (valuations) are grouped,
+    so an instrument's growing price history is never gathered into one row.
     """
     attrs = node_attributes(g, type=vocab.RDF_TYPE, amount=vocab.HAS_AMOUNT, currency=vocab.HAS_CURRENCY)
-    linked = edges(g, link, "node", "price")
+    linked = edges(g, link, "node", "price").join(nodes.select("batch", "node").distinct(), ["batch", "node"], "left_semi")
     price = F.struct(
         F.col("type.o").alias("type"), F.col("price").alias("id"),
         as_decimal(F.col("amount")).alias("amount"), F.col("currency.o").alias("currency"),
@@ -155,7 +156,7 @@ def held_positions(g: DataFrame, positions: DataFrame | None = None) -> DataFram
         g, type=vocab.RDF_TYPE, nav=vocab.HAS_NAV_DATETIME,
         shares=vocab.INDICATES_NUMBER_OF_SHARES, method=vocab.HAS_PRICE_DETERMINATION_METHOD,
     ).withColumnRenamed("s", "valuation")
-    prices = price_lists(g).withColumnRenamed("node", "valuation")
+    prices = price_lists(g, vals.select("batch", F.col("valuation").alias("node"))).withColumnRenamed("node", "valuation")
     held = (
         vals.join(attrs, ["batch", "valuation"], "left")
         .join(prices, ["batch", "valuation"], "left")

@@ -26,29 +26,29 @@ def _reach(start: DataFrame, links: DataFrame, root: str = "root") -> DataFrame:
 
     start: (batch, root); links: (batch, src, dst).  depth is the least
     number of links.  Cycles end the search; a root on a cycle reaches itself.
+    Each round's new pairs are checkpointed once; the found set is the union
+    of those checkpointed rounds.
     """
-    frontier = (
+    frontier = cut_lineage(
         start.select("batch", root).distinct()
         .join(links.withColumnRenamed("src", root), ["batch", root])
         .select("batch", root, F.col("dst").alias("node"))
         .distinct()
         .withColumn("depth", F.lit(1))
     )
-    found = cut_lineage(frontier)
-    frontier = found
-    rounds = 0
+    rounds = [frontier]
+    found = frontier
     while not frontier.isEmpty():
-        rounds += 1
-        if rounds > MAX_ROUNDS:
+        if len(rounds) > MAX_ROUNDS:
             raise RuntimeError("traversal did not converge")
-        step = (
+        frontier = cut_lineage(
             frontier.join(links.withColumnRenamed("src", "node"), ["batch", "node"])
             .select("batch", root, F.col("dst").alias("node"), (F.col("depth") + 1).alias("depth"))
             .dropDuplicates(["batch", root, "node"])
-            .join(found, ["batch", root, "node"], "left_anti")
+            .join(found.select("batch", root, "node"), ["batch", root, "node"], "left_anti")
         )
-        frontier = cut_lineage(step)
-        found = cut_lineage(found.unionByName(frontier))
+        rounds.append(frontier)
+        found = found.unionByName(frontier)
     return found
 
 
@@ -107,8 +107,11 @@ def graph_components(g: DataFrame) -> DataFrame:
     """(batch, node, component, size): connected components of each batch's node graph.
 
     Nodes are subjects and IRI or blank objects, except rdf:type objects.
-    Labels propagate as the smallest node id over undirected links until no
-    label changes; component is that smallest node, size its node count.
+    Each round every node takes the smallest label among itself and its
+    neighbours, then jumps to its label's label; labels only decrease, and
+    the jump halves long chains, so the rounds grow with the logarithm of
+    the diameter rather than the diameter.  component is the smallest node of
+    the component, size its node count.
     """
     link = g.filter(F.col("o_kind").isin("iri", "bnode") & (F.col("p") != vocab.RDF_TYPE)).select(
         "batch", F.col("s").alias("a"), F.col("o").alias("b"))
@@ -127,13 +130,16 @@ def graph_components(g: DataFrame) -> DataFrame:
             links.join(labels.withColumnRenamed("node", "a"), ["batch", "a"])
             .groupBy("batch", F.col("b").alias("node")).agg(F.min("component").alias("offer"))
         )
+        spread_once = labels.join(offers, ["batch", "node"], "left").select(
+            "batch", "node", F.least("component", F.coalesce("offer", "component")).alias("component"))
+        target = spread_once.select("batch", F.col("node").alias("component"), F.col("component").alias("jump"))
         updated = cut_lineage(
-            labels.join(offers, ["batch", "node"], "left")
-            .select("batch", "node", F.least("component", F.coalesce("offer", "component")).alias("component"),
-                    (F.col("offer") < F.col("component")).alias("changed"))
+            spread_once.join(target, ["batch", "component"], "left")
+            .select("batch", "node", F.coalesce("jump", "component").alias("component"))
         )
-        labels = updated.select("batch", "node", "component")
-        if updated.filter(F.col("changed")).isEmpty():
+        changed = updated.join(labels, ["batch", "node", "component"], "left_anti")
+        labels = updated
+        if changed.isEmpty():
             break
     sizes = labels.groupBy("batch", "component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, ["batch", "component"]).select("batch", "node", "component", "size")

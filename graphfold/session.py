@@ -45,9 +45,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise df in the checkpoint folder and return a plan that reads it back."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise df in the checkpoint folder and return a plan that reads it back.
+
+    Written as Parquet: columnar files are quicker to write and read than
+    serialised checkpoint rows, and scans of them prune columns.
+    """
+    return write_and_read(df, scratch_path(df.sparkSession, "lineage"))
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
