@@ -126,3 +126,21 @@ def test_nt_stream_restart_neither_loses_nor_repeats(spark):
     assert spark.read.parquet(triples).count() == 2
     totals = {r.batch: r.malformed for r in ingest.malformed_totals(spark, counts).collect()}
     assert totals == {"f1": 2, "f2": 0}
+
+
+def test_arrival_stream_matches_replay_when_each_arrival_is_a_micro_batch(spark, small):
+    from graphfold.plans.landing import read
+    from graphfold.streaming.arrivals import arrival_counts, arrival_counts_stream
+    from helpers import spark_rows
+
+    docs = read(spark, small, "ld_documents")
+    base = tempfile.mkdtemp(prefix="arrivals-")
+    src = os.path.join(base, "src")
+    times = sorted({r.received_at for r in docs.select("received_at").distinct().collect()})
+    for i, t in enumerate(times):
+        docs.filter(F.col("received_at") == F.lit(t)).write.parquet(os.path.join(src, f"arrival={i:05d}"))
+    stream = (spark.readStream.schema(docs.schema).option("maxFilesPerTrigger", 1)
+              .parquet(os.path.join(src, "*")))
+    got = arrival_counts_stream(stream, os.path.join(base, "counted"), os.path.join(base, "marks"),
+                                os.path.join(base, "cp"))
+    assert spark_rows(got) == spark_rows(arrival_counts(docs))
