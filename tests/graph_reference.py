@@ -171,3 +171,60 @@ def held_positions(g):
                      m[0] if m and m[1] in (None, "http://www.w3.org/2001/XMLSchema#string") else None,
                      tuple(plist)))
     return out
+
+
+def look_through(g):
+    ports = portfolios(g)
+    reach = closure(g)
+    scope = {(b, s, s, 0) for b, s in ports} | {(b, s, r, d) for b, s, r, d in reach}
+    held = defaultdict(set)
+    for b, s, p, o, k, d, l in g:
+        if p == HAS_CONSTITUENT and (b, o) not in ports:
+            held[(b, s)].add(o)
+    best = {}
+    for b, port, q, d in scope:
+        for pos in held.get((b, q), ()):
+            key = (b, port, pos)
+            if key not in best or (q, d) < best[key]:
+                best[key] = (q, d)
+    return {(b, port, pos, q, d) for (b, port, pos), (q, d) in best.items()}
+
+
+def inverse_mismatch(g, pairs):
+    triples = {(b, s, p, o) for b, s, p, o, k, d, l in g}
+    described = {(b, s) for b, s, p, o, k, d, l in g}
+    out = set()
+    for fwd, inv in pairs:
+        for b, s, p, o in triples:
+            if p == fwd and (b, o) in described and (b, o, inv, s) not in triples:
+                out.add((b, fwd, s, o, "missing_inverse"))
+            if p == inv and (b, o, fwd, s) not in triples:
+                out.add((b, fwd, o, s, "missing_forward"))
+    return out
+
+
+def graph_diff(g):
+    import datetime as d
+    import re
+
+    pat = re.compile(r"^landing/ntriples/([^/]+)/(\d{4}-\d{2}-\d{2})/[^/]+$")
+    days = defaultdict(set)
+    for b, s, p, o, k, dt, l in g:
+        m = pat.match(b)
+        if not m or s.startswith("_:") or k == "bnode":
+            continue
+        try:
+            day = d.date.fromisoformat(m.group(2))
+        except ValueError:
+            continue
+        days[(m.group(1), day)].add((s, p, o, k, dt, l))
+    out = set()
+    for (feed, day), cur in days.items():
+        earlier = [x for f, x in days if f == feed and x < day]
+        if not earlier:
+            continue
+        prev = max(earlier)
+        old = days[(feed, prev)]
+        out |= {(feed, day, prev, "added") + t for t in cur - old}
+        out |= {(feed, day, prev, "removed") + t for t in old - cur}
+    return out

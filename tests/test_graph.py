@@ -77,3 +77,22 @@ def test_held_positions(graphs, which):
         "batch", "Portfolio.id", "Position.id", "HeldPosition.id", "HeldPosition.type", "HeldPosition.navDateTime",
         "HeldPosition.shares", "HeldPosition.method", "HeldPosition.prices").collect()
     assert bag(tuple(r) for r in rows) == bag(ref.held_positions(triples))
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_look_through_positions(graphs, which):
+    g, triples = graphs[which]
+    assert spark_rows(traverse.look_through_positions(g)) == bag(ref.look_through(triples))
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_inverse_link_mismatch(graphs, which):
+    g, triples = graphs[which]
+    assert spark_rows(profile.inverse_link_mismatch(g)) == bag(ref.inverse_mismatch(triples, vocab.INVERSE_PAIRS))
+
+
+def test_graph_diff(spark, small, odd):
+    for folder in (small, odd):
+        g = landing.nt_graph(spark, folder)
+        triples = {tuple(r) for r in g.collect()}
+        assert spark_rows(profile.graph_diff(g)) == bag(ref.graph_diff(triples))
