@@ -146,3 +146,221 @@ ORACLES: dict[str, str] = {
     "price_triples": PRICE_TRIPLES_SQL,
     "document_arrival_windows": DOCUMENT_ARRIVAL_WINDOWS_SQL,
 }
+
+
+# The JSON-LD reading rules in SQL: the CTE chain ends in `ld_triples`
+# (batch, s, p, o, o_kind, datatype, lang), distinct, from readable and
+# supported documents only.
+_JSONLD_TRIPLES_CTE = r"""
+docs AS (SELECT DISTINCT doc_id, batch, body FROM ld_documents),
+parsed AS (
+  SELECT doc_id, batch, CAST(body AS JSON) AS j FROM docs
+  WHERE json_valid(body) AND json_type(CAST(body AS JSON)) = 'OBJECT'),
+ctx AS (
+  SELECT p.doc_id, e.key AS k, json_extract_string(e.value, '$') AS v
+  FROM parsed p, json_each(p.j -> '$."@context"') e),
+dctx AS (
+  SELECT p.doc_id, max(c.v) FILTER (WHERE c.k = '@vocab') AS vocab,
+         lower(max(c.v) FILTER (WHERE c.k = '@language')) AS lang
+  FROM parsed p LEFT JOIN ctx c ON c.doc_id = p.doc_id GROUP BY p.doc_id),
+nodes AS (
+  SELECT p.doc_id, p.batch, CAST(e.key AS BIGINT) AS i, e.value AS n, e.type AS nt
+  FROM parsed p, json_each(CASE
+      WHEN json_exists(p.j, '$."@graph"') AND json_type(p.j, '$."@graph"') = 'ARRAY' THEN p.j -> '$."@graph"'
+      WHEN json_exists(p.j, '$."@graph"') THEN json_array(p.j -> '$."@graph"')
+      ELSE json_array(p.j) END) e),
+props AS (
+  SELECT n.doc_id, n.batch, n.i, e.key AS k, e.value AS v, e.type AS vt
+  FROM nodes n, json_each(n.n) e WHERE n.nt = 'OBJECT'),
+vals AS (
+  SELECT p.doc_id, p.batch, p.i, p.k, x.value AS x, x.type AS xt
+  FROM props p, json_each(CASE WHEN p.vt = 'ARRAY' THEN p.v ELSE json_array(p.v) END) x
+  WHERE NOT starts_with(p.k, '@')),
+bad_docs AS (
+  SELECT doc_id FROM nodes WHERE nt <> 'OBJECT'
+  UNION SELECT doc_id FROM props WHERE k IN ('@reverse', '@list', '@set')
+  UNION SELECT doc_id FROM vals WHERE xt = 'ARRAY' OR (xt = 'OBJECT' AND (
+      json_exists(x, '$."@list"') OR json_exists(x, '$."@set"') OR json_exists(x, '$."@reverse"')
+      OR (NOT json_exists(x, '$."@id"') AND NOT json_exists(x, '$."@value"'))))),
+node_ids AS (
+  SELECT doc_id, batch, i, json_extract_string(n, '$."@id"') AS raw_id FROM nodes WHERE nt = 'OBJECT'),
+node_types AS (
+  SELECT n.doc_id, n.batch, n.i, json_extract_string(t.value, '$') AS term
+  FROM nodes n, json_each(CASE WHEN json_type(n.n, '$."@type"') = 'ARRAY' THEN n.n -> '$."@type"'
+                              ELSE json_array(n.n -> '$."@type"') END) t
+  WHERE n.nt = 'OBJECT' AND json_exists(n.n, '$."@type"')),
+value_parts AS (
+  SELECT doc_id, batch, i, k, xt,
+         CASE WHEN xt = 'OBJECT' AND json_exists(x, '$."@id"') THEN json_extract_string(x, '$."@id"') END AS ref,
+         CASE WHEN xt = 'OBJECT' AND NOT json_exists(x, '$."@id"') AND json_exists(x, '$."@value"')
+              THEN json_extract_string(x, '$."@value"') END AS val,
+         CASE WHEN xt = 'OBJECT' THEN json_extract_string(x, '$."@type"') END AS vtype,
+         CASE WHEN xt = 'OBJECT' THEN lower(json_extract_string(x, '$."@language"')) END AS vlang,
+         CASE WHEN xt = 'OBJECT' THEN (json_exists(x, '$."@id"') OR json_exists(x, '$."@value"')) END AS known,
+         CASE WHEN xt = 'VARCHAR' THEN json_extract_string(x, '$') END AS text
+  FROM vals),
+terms AS (
+  SELECT doc_id, raw_id AS term FROM node_ids WHERE raw_id IS NOT NULL
+  UNION SELECT doc_id, k FROM vals
+  UNION SELECT doc_id, term FROM node_types WHERE term IS NOT NULL
+  UNION SELECT doc_id, ref FROM value_parts WHERE ref IS NOT NULL
+  UNION SELECT doc_id, vtype FROM value_parts WHERE vtype IS NOT NULL),
+expanded AS (
+  SELECT t.doc_id, t.term,
+    CASE WHEN position(':' IN t.term) > 0 AND split_part(t.term, ':', 1) <> '_'
+              AND NOT starts_with(substr(t.term, length(split_part(t.term, ':', 1)) + 2), '//')
+              AND NOT starts_with(split_part(t.term, ':', 1), '@') AND c.v IS NOT NULL
+         THEN c.v || substr(t.term, length(split_part(t.term, ':', 1)) + 2) ELSE t.term END AS prefixed,
+    CASE WHEN position(':' IN t.term) > 0 THEN NULL ELSE d.vocab || t.term END AS with_vocab,
+    CASE WHEN starts_with(t.term, '_:') THEN '_:d' || t.doc_id || '_' || substr(t.term, 3) END AS scoped
+  FROM terms t LEFT JOIN ctx c ON c.doc_id = t.doc_id AND c.k = split_part(t.term, ':', 1)
+  JOIN dctx d ON d.doc_id = t.doc_id),
+subjects AS (
+  SELECT n.doc_id, n.batch, n.i,
+         coalesce(coalesce(e.scoped, e.prefixed), '_:d' || n.doc_id || '_node' || n.i) AS s
+  FROM node_ids n LEFT JOIN expanded e ON e.doc_id = n.doc_id AND e.term = n.raw_id),
+raw_triples AS (
+  SELECT s.batch, s.doc_id, s.s, 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type' AS p,
+         CASE WHEN position(':' IN t.term) > 0 THEN e.prefixed ELSE e.with_vocab END AS o,
+         'iri' AS o_kind, NULL::VARCHAR AS datatype, NULL::VARCHAR AS lang
+  FROM node_types t JOIN subjects s ON s.doc_id = t.doc_id AND s.i = t.i
+  JOIN expanded e ON e.doc_id = t.doc_id AND e.term = t.term
+  UNION ALL
+  SELECT s.batch, s.doc_id, s.s,
+         CASE WHEN position(':' IN v.k) > 0 THEN ek.prefixed ELSE ek.with_vocab END AS p,
+         CASE WHEN v.ref IS NOT NULL THEN coalesce(er.scoped, er.prefixed)
+              WHEN v.val IS NOT NULL THEN v.val ELSE v.text END AS o,
+         CASE WHEN v.ref IS NOT NULL THEN CASE WHEN starts_with(v.ref, '_:') THEN 'bnode' ELSE 'iri' END
+              ELSE 'literal' END AS o_kind,
+         CASE WHEN v.ref IS NULL AND v.val IS NOT NULL AND v.vtype IS NOT NULL
+              THEN CASE WHEN position(':' IN v.vtype) > 0 THEN et.prefixed ELSE et.with_vocab END END AS datatype,
+         CASE WHEN v.ref IS NOT NULL THEN NULL WHEN v.val IS NOT NULL THEN v.vlang ELSE d.lang END AS lang
+  FROM value_parts v JOIN subjects s ON s.doc_id = v.doc_id AND s.i = v.i
+  JOIN dctx d ON d.doc_id = v.doc_id
+  JOIN expanded ek ON ek.doc_id = v.doc_id AND ek.term = v.k
+  LEFT JOIN expanded er ON er.doc_id = v.doc_id AND er.term = v.ref
+  LEFT JOIN expanded et ON et.doc_id = v.doc_id AND et.term = v.vtype
+  WHERE v.xt IN ('OBJECT', 'VARCHAR')),
+ld_triples AS (
+  SELECT DISTINCT batch, s, p, o, o_kind, datatype, lang FROM raw_triples
+  WHERE doc_id NOT IN (SELECT doc_id FROM bad_docs) AND s IS NOT NULL AND p IS NOT NULL AND o IS NOT NULL)
+"""
+
+JSONLD_SCAN_SQL = f"WITH {_JSONLD_TRIPLES_CTE} SELECT * FROM ld_triples"
+
+_RDF_TYPE = "http://www.w3.org/1999/02/22-rdf-syntax-ns#type"
+_FUND = "https://spec.edmcouncil.org/fibo/ontology/SEC/Funds/CollectiveInvestmentVehicles/FundPortfolio"
+_HAS_CONSTITUENT = "https://spec.edmcouncil.org/fibo/ontology/FND/Arrangements/Arrangements/hasConstituent"
+_HAS_TAG = "https://www.omg.org/spec/LCC/Languages/LanguageRepresentation/hasTag"
+_HAS_CHANGE = "https://ontology.holdings.example/PRT/hasPositionValuationChange"
+
+# Portfolios, their constituent edges and tags, over the JSON-LD graph.
+_HOLDINGS_CTE = _JSONLD_TRIPLES_CTE + f""",
+ports AS (SELECT DISTINCT batch, s AS node FROM ld_triples
+          WHERE p = '{_RDF_TYPE}' AND o = '{_FUND}' AND o_kind = 'iri'),
+edges AS (SELECT DISTINCT t.batch, t.s AS node, t.o AS target FROM ld_triples t
+          JOIN ports USING (batch) WHERE t.p = '{_HAS_CONSTITUENT}' AND t.s = ports.node),
+tags AS (SELECT batch, s AS node, min(o) AS label FROM ld_triples
+         WHERE p = '{_HAS_TAG}' AND o_kind = 'literal' GROUP BY ALL),
+holders AS (SELECT DISTINCT batch, node FROM edges),
+failed AS (SELECT DISTINCT h.batch FROM holders h LEFT JOIN tags t USING (batch, node) WHERE t.label IS NULL),
+positions AS (
+  SELECT e.batch, e.node, t.label, e.target FROM edges e JOIN tags t USING (batch, node)
+  WHERE e.batch NOT IN (SELECT batch FROM failed))
+"""
+
+TRIPLE_MATCH_SQL = f"WITH {_JSONLD_TRIPLES_CTE} SELECT * FROM ld_triples WHERE p = '{_HAS_TAG}'"
+
+NODES_OF_TYPE_SQL = f"WITH {_HOLDINGS_CTE} SELECT batch, node FROM ports"
+
+FOLLOW_EDGE_SQL = f"WITH {_HOLDINGS_CTE} SELECT batch, node, target FROM edges"
+
+DESCRIBE_NODES_SQL = f"""WITH {_HOLDINGS_CTE}
+SELECT t.* FROM ld_triples t WHERE (t.batch, t.s) IN (SELECT (batch, target) FROM edges)"""
+
+REQUIRED_PROPERTY_SQL = f"""WITH {_HOLDINGS_CTE}
+SELECT h.batch, h.node, t.label AS value FROM holders h LEFT JOIN tags t USING (batch, node)"""
+
+OPTIONAL_PROPERTY_SQL = f"""WITH {_HOLDINGS_CTE},
+targets AS (SELECT DISTINCT batch, target AS node FROM edges),
+changes AS (SELECT batch, s AS node, min(o) AS value, list_sort(list(DISTINCT o)) AS vs
+         FROM ld_triples WHERE p = '{_HAS_CHANGE}' GROUP BY ALL)
+SELECT t.batch, t.node, v.value, coalesce(v.vs, []::VARCHAR[]) AS "values"
+FROM targets t LEFT JOIN changes v USING (batch, node)"""
+
+PORTFOLIO_POSITIONS_SQL = f"""WITH {_HOLDINGS_CTE}
+SELECT batch,
+       {{'id': node, 'type': '{_FUND}', 'label': label}} AS "Portfolio",
+       {{'id': target, 'type': '{_HAS_CONSTITUENT}'}} AS "Position"
+FROM positions"""
+
+NESTED_SELECT_SQL = f"""WITH {_HOLDINGS_CTE}
+SELECT batch, node AS portfolio_id, target AS position_id FROM positions"""
+
+POSITIONS_IN_MANY_PORTFOLIOS_SQL = f"""WITH {_HOLDINGS_CTE}
+SELECT batch, target AS position, list_sort(list(DISTINCT node)) AS portfolios
+FROM positions GROUP BY ALL HAVING count(DISTINCT node) >= 2"""
+
+PORTFOLIO_POSITION_COUNTS_SQL = f"""WITH {_HOLDINGS_CTE},
+described_nodes AS (SELECT DISTINCT batch, s FROM ld_triples)
+SELECT p.batch, p.node AS portfolio, t.label,
+       count(DISTINCT e.target) AS positions,
+       count(DISTINCT CASE WHEN sj.s IS NOT NULL THEN e.target END) AS described
+FROM ports p LEFT JOIN tags t USING (batch, node)
+LEFT JOIN edges e ON e.batch = p.batch AND e.node = p.node
+LEFT JOIN described_nodes sj ON sj.batch = e.batch AND sj.s = e.target
+GROUP BY p.batch, p.node, t.label"""
+
+UNTAGGED_PORTFOLIOS_SQL = f"""WITH {_HOLDINGS_CTE}
+SELECT p.batch, p.node AS portfolio,
+       (SELECT count(DISTINCT o) FROM ld_triples c WHERE c.batch = p.batch AND c.s = p.node
+          AND c.p = '{_HAS_CONSTITUENT}') AS constituents,
+       (SELECT count(DISTINCT o) FROM ld_triples c WHERE c.batch = p.batch AND c.s = p.node
+          AND c.p = '{_HAS_CONSTITUENT}') > 0 AS fails
+FROM ports p LEFT JOIN tags t USING (batch, node) WHERE t.label IS NULL"""
+
+NEST_ENTITIES_SQL = f"""WITH {_HOLDINGS_CTE},
+typed AS (SELECT batch, s, min(o) AS type FROM ld_triples WHERE p = '{_RDF_TYPE}' AND o_kind = 'iri' GROUP BY ALL)
+SELECT y.batch, {{'id': y.s, 'type': y.type, 'label': t.label}} AS "Entity"
+FROM typed y LEFT JOIN tags t ON t.batch = y.batch AND t.node = y.s"""
+
+MULTI_TYPED_NODES_SQL = f"""WITH {_JSONLD_TRIPLES_CTE}
+SELECT batch, s, list_sort(list(DISTINCT o)) AS types FROM ld_triples
+WHERE p = '{_RDF_TYPE}' AND o_kind = 'iri' GROUP BY ALL HAVING count(DISTINCT o) >= 2"""
+
+DANGLING_LINKS_SQL = f"""WITH {_JSONLD_TRIPLES_CTE},
+described_nodes AS (SELECT DISTINCT batch, s FROM ld_triples)
+SELECT t.batch, t.p, t.o AS target, count(DISTINCT t.s) AS referrers
+FROM ld_triples t WHERE t.o_kind IN ('iri', 'bnode') AND t.p <> '{_RDF_TYPE}'
+  AND NOT EXISTS (SELECT 1 FROM described_nodes x WHERE x.batch = t.batch AND x.s = t.o)
+GROUP BY ALL"""
+
+TURTLE_EXPORT_SQL = f"""WITH {_JSONLD_TRIPLES_CTE},
+esc AS (SELECT *, replace(replace(replace(replace(replace(o, '\\', '\\\\'), '"', '\\"'), chr(10), '\\n'),
+                  chr(13), '\\r'), chr(9), '\\t') AS lit FROM ld_triples)
+SELECT batch,
+  (CASE WHEN starts_with(s, '_:') THEN s ELSE '<' || s || '>' END) || ' <' || p || '> ' ||
+  (CASE WHEN o_kind = 'iri' THEN '<' || o || '>' WHEN o_kind = 'bnode' THEN o
+        WHEN lang IS NOT NULL THEN '"' || lit || '"@' || lang
+        WHEN datatype IS NOT NULL THEN '"' || lit || '"^^<' || datatype || '>'
+        ELSE '"' || lit || '"' END) || ' .' AS line
+FROM esc"""
+
+ORACLES.update({
+    "jsonld_scan": JSONLD_SCAN_SQL,
+    "triple_match": TRIPLE_MATCH_SQL,
+    "nodes_of_type": NODES_OF_TYPE_SQL,
+    "follow_edge": FOLLOW_EDGE_SQL,
+    "describe_nodes": DESCRIBE_NODES_SQL,
+    "required_property": REQUIRED_PROPERTY_SQL,
+    "optional_property": OPTIONAL_PROPERTY_SQL,
+    "portfolio_positions": PORTFOLIO_POSITIONS_SQL,
+    "nested_select": NESTED_SELECT_SQL,
+    "positions_in_many_portfolios": POSITIONS_IN_MANY_PORTFOLIOS_SQL,
+    "portfolio_position_counts": PORTFOLIO_POSITION_COUNTS_SQL,
+    "untagged_portfolios": UNTAGGED_PORTFOLIOS_SQL,
+    "nest_entities": NEST_ENTITIES_SQL,
+    "multi_typed_nodes": MULTI_TYPED_NODES_SQL,
+    "dangling_links": DANGLING_LINKS_SQL,
+    "turtle_export": TURTLE_EXPORT_SQL,
+})
