@@ -364,3 +364,88 @@ ORACLES.update({
     "dangling_links": DANGLING_LINKS_SQL,
     "turtle_export": TURTLE_EXPORT_SQL,
 })
+
+
+# The N-Triples reading rules in SQL: `nt_parsed` has one row per line with
+# its kind and, for statements, the six parts; `nt_triples` is the distinct set.
+_NT_STATEMENT = (
+    r'^(?:<([^ <>"]*)>|(_:\S+?))[ \t]+<([^ <>"]*)>[ \t]+(?:<([^ <>"]*)>|(_:\S+?)|'
+    r'"((?:[^"\\]|\\.)*)"(?:@([A-Za-z]+(?:-[A-Za-z0-9]+)*)|\^\^<([^ <>"]*)>)?)[ \t]*\.$'
+)
+_NT_TOKENS = r'\\U[0-9A-Fa-f]{8}|\\u[0-9A-Fa-f]{4}|\\.|[^\\]+|\\$'
+_NT_CTE = f"""
+nt_trimmed AS (
+  SELECT batch, line, regexp_replace(regexp_replace(line, '^[ \\t]+', ''), '[ \\t\\r]+$', '') AS t FROM nt_lines),
+nt_kinds AS (
+  SELECT batch, t, CASE WHEN t = '' OR starts_with(t, '#') THEN 'skip'
+                        WHEN regexp_full_match(t, '{_NT_STATEMENT}') THEN 'statement' ELSE 'malformed' END AS kind
+  FROM nt_trimmed),
+nt_groups AS (
+  SELECT batch, kind,
+    regexp_extract(t, '{_NT_STATEMENT}', 1) AS s_iri, regexp_extract(t, '{_NT_STATEMENT}', 2) AS s_b,
+    regexp_extract(t, '{_NT_STATEMENT}', 3) AS p, regexp_extract(t, '{_NT_STATEMENT}', 4) AS o_iri,
+    regexp_extract(t, '{_NT_STATEMENT}', 5) AS o_b, regexp_extract(t, '{_NT_STATEMENT}', 6) AS lit,
+    regexp_extract(t, '{_NT_STATEMENT}', 7) AS lg, regexp_extract(t, '{_NT_STATEMENT}', 8) AS dt,
+    regexp_extract(t, '^\\S+[ \\t]+\\S+[ \\t]+(.)', 1) AS o_start
+  FROM nt_kinds WHERE kind = 'statement'),
+nt_parsed AS (
+  SELECT batch,
+    CASE WHEN s_b <> '' THEN s_b ELSE s_iri END AS s, p,
+    CASE WHEN o_start = '<' THEN o_iri WHEN o_start = '_' THEN o_b
+         ELSE array_to_string(list_transform(regexp_extract_all(lit, '{_NT_TOKENS}'), lambda k:
+           CASE WHEN k = '\\t' THEN chr(9) WHEN k = '\\n' THEN chr(10) WHEN k = '\\r' THEN chr(13)
+                WHEN k = '\\b' THEN chr(8) WHEN k = '\\f' THEN chr(12) WHEN k = '\\"' THEN '"'
+                WHEN k = '\\''' THEN '''' WHEN k = '\\\\' THEN '\\'
+                WHEN starts_with(k, '\\U') AND length(k) = 10 THEN chr(CAST(('0x' || substr(k, 3)) AS INTEGER))
+                WHEN starts_with(k, '\\u') AND length(k) = 6 THEN chr(CAST(('0x' || substr(k, 3)) AS INTEGER))
+                ELSE k END), '') END AS o,
+    CASE WHEN o_start = '<' THEN 'iri' WHEN o_start = '_' THEN 'bnode' ELSE 'literal' END AS o_kind,
+    CASE WHEN o_start NOT IN ('<', '_') AND dt <> '' THEN dt END AS datatype,
+    CASE WHEN o_start NOT IN ('<', '_') AND lg <> '' THEN lower(lg) END AS lang
+  FROM nt_groups),
+nt_triples AS (SELECT DISTINCT batch, s, p, o, o_kind, datatype, lang FROM nt_parsed)
+"""
+
+NTRIPLES_SCAN_SQL = f"WITH {_NT_CTE} SELECT * FROM nt_triples"
+
+NTRIPLES_MALFORMED_SQL = f"""WITH {_NT_CTE}
+SELECT batch, count(*) FILTER (WHERE kind = 'malformed') AS malformed FROM nt_kinds GROUP BY batch"""
+
+PREDICATE_PROFILE_SQL = f"""WITH {_NT_CTE}
+SELECT batch, p, count(*) AS triples, count(DISTINCT s) AS subjects,
+       count(*) FILTER (WHERE o_kind = 'iri') AS iri_objects,
+       count(*) FILTER (WHERE o_kind = 'bnode') AS bnode_objects,
+       count(*) FILTER (WHERE o_kind = 'literal') AS literal_objects
+FROM nt_triples GROUP BY batch, p"""
+
+CLASS_INSTANCE_COUNTS_SQL = f"""WITH {_NT_CTE}
+SELECT batch, o AS class, count(DISTINCT s) AS instances FROM nt_triples
+WHERE p = '{_RDF_TYPE}' AND o_kind = 'iri' GROUP BY batch, o"""
+
+GRAPH_TRIPLE_DUPLICATES_SQL = f"""WITH {_NT_CTE}
+SELECT batch, s, p, o, o_kind, datatype, lang, count(*) AS copies FROM nt_parsed
+GROUP BY ALL HAVING count(*) >= 2"""
+
+APPROX_SUBJECTS_PER_PREDICATE_SQL = f"""WITH {_NT_CTE}
+SELECT p, count(DISTINCT (batch, s)) AS subjects, count(DISTINCT (o, o_kind, datatype, lang)) AS objects
+FROM nt_triples GROUP BY p"""
+
+IRI_COMPACT_SQL = f"""WITH {_NT_CTE},
+iris AS (SELECT s AS iri FROM nt_triples WHERE NOT starts_with(s, '_:')
+         UNION SELECT p FROM nt_triples UNION SELECT o FROM nt_triples WHERE o_kind = 'iri'),
+cands AS (SELECT i.iri, m.prefix, m.namespace,
+                 row_number() OVER (PARTITION BY i.iri ORDER BY length(m.namespace) DESC, m.prefix) AS rn
+          FROM iris i JOIN prefix_map m ON starts_with(i.iri, m.namespace) AND length(i.iri) > length(m.namespace))
+SELECT i.iri, CASE WHEN c.prefix IS NULL THEN i.iri
+                   ELSE c.prefix || ':' || substr(i.iri, length(c.namespace) + 1) END AS compact
+FROM iris i LEFT JOIN cands c ON c.iri = i.iri AND c.rn = 1"""
+
+ORACLES.update({
+    "ntriples_scan": NTRIPLES_SCAN_SQL,
+    "ntriples_malformed": NTRIPLES_MALFORMED_SQL,
+    "predicate_profile": PREDICATE_PROFILE_SQL,
+    "class_instance_counts": CLASS_INSTANCE_COUNTS_SQL,
+    "graph_triple_duplicates": GRAPH_TRIPLE_DUPLICATES_SQL,
+    "approx_subjects_per_predicate": APPROX_SUBJECTS_PER_PREDICATE_SQL,
+    "iri_compact": IRI_COMPACT_SQL,
+})
