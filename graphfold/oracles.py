@@ -449,3 +449,54 @@ ORACLES.update({
     "approx_subjects_per_predicate": APPROX_SUBJECTS_PER_PREDICATE_SQL,
     "iri_compact": IRI_COMPACT_SQL,
 })
+
+_XSD = "http://www.w3.org/2001/XMLSchema#"
+_LITERAL_VALUES = f"""
+  CASE WHEN datatype IS NULL OR datatype = '{_XSD}string' THEN o END AS value_string,
+  CASE WHEN datatype = '{_XSD}decimal' AND regexp_full_match(o, '[+-]?[0-9]+(\\.[0-9]+)?')
+       THEN TRY_CAST(o AS DECIMAL(20, 6)) END AS value_decimal,
+  CASE WHEN datatype = '{_XSD}dateTime'
+            AND regexp_full_match(o, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?(Z|[+-]\\d{{2}}:\\d{{2}})?')
+       THEN TRY_CAST(regexp_replace(CASE WHEN regexp_matches(o, '(Z|[+-]\\d{{2}}:\\d{{2}})$') THEN o ELSE o || 'Z' END,
+                                    '(\\.\\d{{6}})\\d+', '\\1') AS TIMESTAMPTZ) END AS value_timestamp"""
+
+LITERAL_VALUES_SQL = f"""WITH {_JSONLD_TRIPLES_CTE}
+SELECT batch, s, p, o, datatype, lang, {_LITERAL_VALUES} FROM ld_triples WHERE o_kind = 'literal'"""
+
+MALFORMED_LITERALS_SQL = f"""WITH {_JSONLD_TRIPLES_CTE},
+v AS (SELECT batch, s, p, o, datatype, {_LITERAL_VALUES} FROM ld_triples WHERE o_kind = 'literal')
+SELECT batch, s, p, o, datatype FROM v
+WHERE (datatype = '{_XSD}decimal' AND value_decimal IS NULL) OR (datatype = '{_XSD}dateTime' AND value_timestamp IS NULL)"""
+
+LITERAL_DATATYPE_PROFILE_SQL = f"""WITH {_NT_CTE},
+v AS (SELECT DISTINCT p, datatype, lang, batch, s, o, {_LITERAL_VALUES} FROM nt_triples WHERE o_kind = 'literal')
+SELECT p, datatype, lang, count(*) AS literals,
+       count(*) FILTER (WHERE (datatype = '{_XSD}decimal' AND value_decimal IS NULL)
+                           OR (datatype = '{_XSD}dateTime' AND value_timestamp IS NULL)) AS invalid
+FROM v GROUP BY p, datatype, lang"""
+
+GRAPH_DIFF_SQL = f"""WITH {_NT_CTE},
+dated AS (
+  SELECT DISTINCT regexp_extract(batch, '^landing/ntriples/([^/]+)/(\\d{{4}}-\\d{{2}}-\\d{{2}})/[^/]+$', 1) AS feed,
+         TRY_CAST(regexp_extract(batch, '^landing/ntriples/([^/]+)/(\\d{{4}}-\\d{{2}}-\\d{{2}})/[^/]+$', 2) AS DATE) AS day,
+         s, p, o, o_kind, datatype, lang
+  FROM nt_triples
+  WHERE regexp_full_match(batch, 'landing/ntriples/([^/]+)/(\\d{{4}}-\\d{{2}}-\\d{{2}})/[^/]+')
+    AND NOT starts_with(s, '_:') AND o_kind <> 'bnode'),
+days AS (SELECT DISTINCT feed, day FROM dated WHERE day IS NOT NULL),
+pairs AS (SELECT d.feed, d.day, max(e.day) AS prev_day FROM days d JOIN days e ON e.feed = d.feed AND e.day < d.day
+          GROUP BY d.feed, d.day),
+cur AS (SELECT x.feed, x.day, x.prev_day, d.s, d.p, d.o, d.o_kind, d.datatype, d.lang
+        FROM pairs x JOIN dated d ON d.feed = x.feed AND d.day = x.day),
+old AS (SELECT x.feed, x.day, x.prev_day, d.s, d.p, d.o, d.o_kind, d.datatype, d.lang
+        FROM pairs x JOIN dated d ON d.feed = x.feed AND d.day = x.prev_day)
+SELECT feed, day, prev_day, 'added' AS change, s, p, o, o_kind, datatype, lang FROM (SELECT * FROM cur EXCEPT SELECT * FROM old)
+UNION ALL
+SELECT feed, day, prev_day, 'removed', s, p, o, o_kind, datatype, lang FROM (SELECT * FROM old EXCEPT SELECT * FROM cur)"""
+
+ORACLES.update({
+    "literal_values": LITERAL_VALUES_SQL,
+    "malformed_literals": MALFORMED_LITERALS_SQL,
+    "literal_datatype_profile": LITERAL_DATATYPE_PROFILE_SQL,
+    "graph_diff": GRAPH_DIFF_SQL,
+})
