@@ -500,3 +500,213 @@ ORACLES.update({
     "literal_datatype_profile": LITERAL_DATATYPE_PROFILE_SQL,
     "graph_diff": GRAPH_DIFF_SQL,
 })
+
+_PRT = "https://ontology.holdings.example/PRT/"
+_CMN = "https://ontology.holdings.example/CMN/"
+_CUR = "https://spec.edmcouncil.org/fibo/ontology/FND/Accounting/CurrencyAmount/"
+_SHARES = "https://spec.edmcouncil.org/fibo/ontology/SEC/Equities/EquityInstruments/indicatesNumberOfShares"
+_METHOD = "https://spec.edmcouncil.org/fibo/ontology/FBC/FinancialInstruments/InstrumentPricing/hasPriceDeterminationMethod"
+_CLOSING = "https://spec.edmcouncil.org/fibo/ontology/FBC/FinancialInstruments/InstrumentPricing/OfficialClosingPrice"
+_OBSERVED = "https://spec.edmcouncil.org/fibo/ontology/FND/DatesAndTimes/FinancialDates/hasObservedDateTime"
+_VERSION = "https://ontology.holdings.example/hasTemporalVersion"
+_ACQ = "https://spec.edmcouncil.org/fibo/ontology/SEC/Securities/SecurityAssets/hasAcquisitionPricehasAcquisitionPrice"
+_OWNED = "https://spec.edmcouncil.org/fibo/ontology/FND/OwnershipAndControl/Ownership/hasOwnedAsset"
+_SHORT = "https://spec.edmcouncil.org/fibo/ontology/FBC/FinancialInstruments/FinancialInstruments/hasFinancialInstrumentShortName"
+_ISSUER = "https://spec.edmcouncil.org/fibo/ontology/SEC/Securities/SecuritiesIssuance/isIssuedBy"
+_COUNTRY = "https://www.omg.org/spec/LCC/Countries/CountryRepresentation/hasCountryOfRisk"
+_IDENT = "https://spec.edmcouncil.org/fibo/ontology/FND/Relations/Relations/isIdentifiedBy"
+_CLASS = "https://spec.edmcouncil.org/fibo/ontology/FND/Arrangements/ClassificationSchemes/isClassifiedBy"
+_RATING = "https://spec.edmcouncil.org/fibo/ontology/FND/Arrangements/Ratings/hasRatingScore"
+
+
+def _decimal(o: str, dt: str) -> str:
+    return (f"CASE WHEN {dt} = '{_XSD}decimal' AND regexp_full_match({o}, '[+-]?[0-9]+(\\.[0-9]+)?') "
+            f"THEN TRY_CAST({o} AS DECIMAL(20, 6)) END")
+
+
+def _instant(o: str, dt: str) -> str:
+    return (f"CASE WHEN {dt} = '{_XSD}dateTime' AND regexp_full_match({o}, "
+            f"'\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?(Z|[+-]\\d{{2}}:\\d{{2}})?') "
+            f"THEN TRY_CAST(regexp_replace(CASE WHEN regexp_matches({o}, '(Z|[+-]\\d{{2}}:\\d{{2}})$') THEN {o} "
+            f"ELSE {o} || 'Z' END, '(\\.\\d{{6}})\\d+', '\\1') AS TIMESTAMPTZ) END")
+
+
+# Valuations of portfolio positions, one row per price ('smallest' = by object text).
+_VALUATIONS_CTE = _HOLDINGS_CTE + f""",
+attr AS (
+  SELECT batch, s, p, o, datatype FROM (
+    SELECT batch, s, p, o, datatype, row_number() OVER (PARTITION BY batch, s, p
+           ORDER BY o, o_kind, datatype NULLS FIRST, lang NULLS FIRST) AS rn
+    FROM ld_triples WHERE p IN ('{_RDF_TYPE}', '{_PRT}hasNAVDateTime', '{_SHARES}', '{_METHOD}',
+                                '{_CUR}hasAmount', '{_CUR}hasCurrency', '{_VERSION}')) WHERE rn = 1),
+link AS (SELECT DISTINCT batch, s, p, o FROM ld_triples),
+flat AS (
+  SELECT pos.batch, pos.node AS portfolio_id, pos.target AS position_id, v.o AS valuation_id,
+         {_instant('nav.o', 'nav.datatype')} AS nav_time,
+         {_decimal('sh.o', 'sh.datatype')} AS shares,
+         CASE WHEN me.datatype IS NULL OR me.datatype = '{_XSD}string' THEN me.o END AS method,
+         pt.o AS price_type, pr.o AS price_id, {_decimal('am.o', 'am.datatype')} AS amount, cu.o AS currency
+  FROM positions pos
+  JOIN link v ON v.batch = pos.batch AND v.s = pos.target AND v.p = '{_PRT}hasPositionValuation'
+  LEFT JOIN attr nav ON nav.batch = v.batch AND nav.s = v.o AND nav.p = '{_PRT}hasNAVDateTime'
+  LEFT JOIN attr sh ON sh.batch = v.batch AND sh.s = v.o AND sh.p = '{_SHARES}'
+  LEFT JOIN attr me ON me.batch = v.batch AND me.s = v.o AND me.p = '{_METHOD}'
+  LEFT JOIN link pr ON pr.batch = v.batch AND pr.s = v.o AND pr.p = '{_CUR}hasPrice'
+  LEFT JOIN attr pt ON pt.batch = pr.batch AND pt.s = pr.o AND pt.p = '{_RDF_TYPE}'
+  LEFT JOIN attr am ON am.batch = pr.batch AND am.s = pr.o AND am.p = '{_CUR}hasAmount'
+  LEFT JOIN attr cu ON cu.batch = pr.batch AND cu.s = pr.o AND cu.p = '{_CUR}hasCurrency'),
+per_valuation AS (
+  SELECT portfolio_id, position_id, batch, valuation_id, any_value(nav_time) AS nav_time,
+         any_value(shares) AS shares,
+         arg_min(amount, price_id) FILTER (WHERE price_type = '{_CMN}MarketValueBaseCurrency') AS base_value
+  FROM flat WHERE nav_time IS NOT NULL GROUP BY ALL),
+latest AS (
+  SELECT portfolio_id, position_id, batch, valuation_id, nav_time, shares, base_value FROM (
+    SELECT *, row_number() OVER (PARTITION BY portfolio_id, position_id
+                                 ORDER BY nav_time DESC, valuation_id DESC, batch DESC) AS rn
+    FROM per_valuation) WHERE rn = 1),
+owned AS (
+  SELECT l.batch, l.s AS position, min(l.o) AS asset FROM link l
+  WHERE l.p = '{_OWNED}' AND (l.batch, l.s) IN (SELECT (batch, target) FROM positions) GROUP BY ALL),
+asset_links AS (
+  SELECT l.batch, l.s AS asset, l.p, l.o AS target, t.o AS tag FROM link l
+  LEFT JOIN (SELECT DISTINCT batch, s, o FROM ld_triples WHERE p = '{_HAS_TAG}' AND o_kind = 'literal') t
+         ON t.batch = l.batch AND t.s = l.o
+  WHERE l.p IN ('{_SHORT}', '{_ISSUER}', '{_COUNTRY}', '{_IDENT}', '{_CLASS}', '{_RATING}')),
+per_asset AS (
+  SELECT batch, asset,
+    min(tag) FILTER (WHERE p = '{_SHORT}') AS short_name,
+    min(target) FILTER (WHERE p = '{_ISSUER}') AS issuer,
+    min(target) FILTER (WHERE p = '{_COUNTRY}') AS country,
+    list_sort(list(DISTINCT tag) FILTER (WHERE p = '{_IDENT}' AND tag IS NOT NULL)) AS identifiers,
+    list_sort(list(DISTINCT target) FILTER (WHERE p = '{_CLASS}')) AS classifications,
+    list_sort(list(DISTINCT tag) FILTER (WHERE p = '{_RATING}' AND tag IS NOT NULL)) AS ratings
+  FROM asset_links GROUP BY ALL),
+assets AS (
+  SELECT o.batch, o.position, o.asset, a.short_name, a.issuer, a.country,
+         coalesce(a.identifiers, []::VARCHAR[]) AS identifiers,
+         coalesce(a.classifications, []::VARCHAR[]) AS classifications,
+         coalesce(a.ratings, []::VARCHAR[]) AS ratings
+  FROM owned o LEFT JOIN per_asset a ON a.batch = o.batch AND a.asset = o.asset)
+"""
+
+POSITION_VALUATIONS_FLAT_SQL = f"WITH {_VALUATIONS_CTE} SELECT * FROM flat"
+
+LATEST_POSITION_VALUATION_SQL = f"WITH {_VALUATIONS_CTE} SELECT * FROM latest"
+
+PORTFOLIO_MARKET_VALUE_SQL = f"""WITH {_VALUATIONS_CTE},
+once AS (
+  SELECT portfolio_id, valuation_id, price_id, arg_min(position_id, batch) AS position_id,
+         arg_min(nav_time, batch) AS nav_time, arg_min(price_type, batch) AS price_type,
+         arg_min(currency, batch) AS currency, arg_min(amount, batch) AS amount
+  FROM flat WHERE price_type IN ('{_CMN}MarketValueBaseCurrency', '{_CMN}MarketValueLocalCurrency')
+    AND amount IS NOT NULL AND nav_time IS NOT NULL GROUP BY ALL)
+SELECT portfolio_id, CAST(timezone('UTC', nav_time) AS DATE) AS nav_date, price_type, currency,
+       CAST(sum(amount) AS DECIMAL(38, 6)) AS market_value, count(DISTINCT position_id) AS positions
+FROM once GROUP BY ALL"""
+
+CURRENCY_EXPOSURE_SQL = f"""WITH {_VALUATIONS_CTE}
+SELECT f.portfolio_id, f.currency, CAST(sum(f.amount) AS DECIMAL(38, 6)) AS local_value,
+       count(DISTINCT f.position_id) AS positions
+FROM flat f JOIN latest l ON l.portfolio_id = f.portfolio_id AND l.position_id = f.position_id
+  AND l.batch = f.batch AND l.valuation_id = f.valuation_id
+WHERE f.price_type = '{_CMN}MarketValueLocalCurrency' AND f.amount IS NOT NULL GROUP BY ALL"""
+
+IMPLIED_FX_RATES_SQL = f"""WITH {_VALUATIONS_CTE},
+v AS (
+  SELECT batch, valuation_id, any_value(nav_time) AS nav_time,
+    count(*) FILTER (WHERE price_type = '{_CMN}MarketValueLocalCurrency' AND amount IS NOT NULL) AS n_local,
+    count(*) FILTER (WHERE price_type = '{_CMN}MarketValueBaseCurrency' AND amount IS NOT NULL) AS n_base,
+    max(amount) FILTER (WHERE price_type = '{_CMN}MarketValueLocalCurrency' AND amount IS NOT NULL) AS l_amount,
+    max(currency) FILTER (WHERE price_type = '{_CMN}MarketValueLocalCurrency' AND amount IS NOT NULL) AS l_cur,
+    max(amount) FILTER (WHERE price_type = '{_CMN}MarketValueBaseCurrency' AND amount IS NOT NULL) AS b_amount,
+    max(currency) FILTER (WHERE price_type = '{_CMN}MarketValueBaseCurrency' AND amount IS NOT NULL) AS b_cur
+  FROM flat GROUP BY ALL)
+SELECT CAST(timezone('UTC', nav_time) AS DATE) AS nav_date, l_cur AS local, b_cur AS base,
+       count(*) AS valuations, min(b_amount::DOUBLE / l_amount::DOUBLE) AS min_rate,
+       max(b_amount::DOUBLE / l_amount::DOUBLE) AS max_rate, avg(b_amount::DOUBLE / l_amount::DOUBLE) AS avg_rate
+FROM v WHERE n_local = 1 AND n_base = 1 AND l_amount <> 0 GROUP BY ALL"""
+
+POSITION_ASSETS_SQL = f"WITH {_VALUATIONS_CTE} SELECT * FROM assets"
+
+ISSUER_EXPOSURE_SQL = f"""WITH {_VALUATIONS_CTE}
+SELECT a.issuer, CAST(sum(l.base_value) AS DECIMAL(38, 6)) AS base_value,
+       count(DISTINCT (l.portfolio_id, l.position_id)) AS positions
+FROM latest l JOIN assets a ON a.batch = l.batch AND a.position = l.position_id GROUP BY a.issuer"""
+
+COUNTRY_EXPOSURE_SQL = f"""WITH {_VALUATIONS_CTE},
+per AS (
+  SELECT l.portfolio_id, a.country, CAST(sum(l.base_value) AS DECIMAL(38, 6)) AS base_value,
+         count(DISTINCT l.position_id) AS positions
+  FROM latest l JOIN assets a ON a.batch = l.batch AND a.position = l.position_id GROUP BY ALL)
+SELECT portfolio_id, country, base_value, positions,
+       CASE WHEN sum(base_value) OVER (PARTITION BY portfolio_id) <> 0
+            THEN CAST(base_value AS DOUBLE) / CAST(sum(base_value) OVER (PARTITION BY portfolio_id) AS DOUBLE) END AS share
+FROM per"""
+
+APPROX_DISTINCT_INSTRUMENTS_SQL = f"""WITH {_VALUATIONS_CTE}
+SELECT p.node AS portfolio_id, count(DISTINCT a.asset) AS instruments
+FROM positions p JOIN assets a ON a.batch = p.batch AND a.position = p.target
+WHERE a.asset IS NOT NULL GROUP BY ALL"""
+
+VALUATION_CHANGES_FLAT_SQL = f"""WITH {_VALUATIONS_CTE},
+base_amount AS (
+  SELECT pr.batch, pr.s AS change, min(am.o) AS o, arg_min(am.datatype, am.o) AS datatype
+  FROM link pr
+  JOIN link ty ON ty.batch = pr.batch AND ty.s = pr.o AND ty.p = '{_RDF_TYPE}' AND ty.o = '{_CMN}MarketValueBaseCurrency'
+  JOIN (SELECT DISTINCT batch, s, o, datatype FROM ld_triples WHERE p = '{_CUR}hasAmount') am
+    ON am.batch = pr.batch AND am.s = pr.o
+  WHERE pr.p = '{_CUR}hasPrice' GROUP BY ALL)
+SELECT DISTINCT c.batch, c.s AS position, c.o AS change,
+       {_instant('nav.o', 'nav.datatype')} AS nav_time,
+       {_decimal('sh.o', 'sh.datatype')} AS share_change,
+       {_decimal('b.o', 'b.datatype')} AS base_change
+FROM link c
+LEFT JOIN attr nav ON nav.batch = c.batch AND nav.s = c.o AND nav.p = '{_PRT}hasNAVDateTime'
+LEFT JOIN attr sh ON sh.batch = c.batch AND sh.s = c.o AND sh.p = '{_SHARES}'
+LEFT JOIN base_amount b ON b.batch = c.batch AND b.change = c.o
+WHERE c.p = '{_PRT}hasPositionValuationChange' AND (c.batch, c.s) IN (SELECT (batch, target) FROM positions)"""
+
+COST_VALUATIONS_SQL = f"""WITH {_VALUATIONS_CTE}
+SELECT DISTINCT c.batch, c.s AS position, c.o AS cost_valuation,
+       {_instant('nav.o', 'nav.datatype')} AS nav_time, x.o AS price_id, pt.o AS price_type,
+       {_decimal('am.o', 'am.datatype')} AS amount, cu.o AS currency
+FROM link c
+JOIN link x ON x.batch = c.batch AND x.s = c.o AND x.p = '{_ACQ}'
+LEFT JOIN attr nav ON nav.batch = c.batch AND nav.s = c.o AND nav.p = '{_PRT}hasNAVDateTime'
+LEFT JOIN attr pt ON pt.batch = x.batch AND pt.s = x.o AND pt.p = '{_RDF_TYPE}'
+LEFT JOIN attr am ON am.batch = x.batch AND am.s = x.o AND am.p = '{_CUR}hasAmount'
+LEFT JOIN attr cu ON cu.batch = x.batch AND cu.s = x.o AND cu.p = '{_CUR}hasCurrency'
+WHERE c.p = '{_PRT}hasCostValuation' AND (c.batch, c.s) IN (SELECT (batch, target) FROM positions)"""
+
+INSTRUMENT_CLOSING_PRICES_SQL = f"""WITH {_VALUATIONS_CTE},
+closing AS (
+  SELECT DISTINCT l.batch, l.s AS instrument, l.o AS price FROM link l
+  JOIN link ty ON ty.batch = l.batch AND ty.s = l.o AND ty.p = '{_RDF_TYPE}' AND ty.o = '{_CLOSING}'
+  WHERE l.p = '{_CUR}hasPrice'),
+obs AS (SELECT DISTINCT batch, s, o, datatype FROM ld_triples WHERE p = '{_OBSERVED}'),
+rows AS (
+  SELECT c.batch, c.instrument, {_instant('ob.o', 'ob.datatype')} AS observed_at, cu.o AS currency,
+         {_decimal('am.o', 'am.datatype')} AS amount, TRY_CAST(ve.o AS INTEGER) AS version
+  FROM closing c
+  LEFT JOIN obs ob ON ob.batch = c.batch AND ob.s = c.price
+  LEFT JOIN attr am ON am.batch = c.batch AND am.s = c.price AND am.p = '{_CUR}hasAmount'
+  LEFT JOIN attr cu ON cu.batch = c.batch AND cu.s = c.price AND cu.p = '{_CUR}hasCurrency'
+  LEFT JOIN attr ve ON ve.batch = c.batch AND ve.s = c.price AND ve.p = '{_VERSION}')
+SELECT instrument, observed_at, currency, amount, version, count(DISTINCT batch) AS sources
+FROM rows GROUP BY ALL"""
+
+ORACLES.update({
+    "position_valuations_flat": POSITION_VALUATIONS_FLAT_SQL,
+    "latest_position_valuation": LATEST_POSITION_VALUATION_SQL,
+    "portfolio_market_value": PORTFOLIO_MARKET_VALUE_SQL,
+    "currency_exposure": CURRENCY_EXPOSURE_SQL,
+    "implied_fx_rates": IMPLIED_FX_RATES_SQL,
+    "position_assets": POSITION_ASSETS_SQL,
+    "issuer_exposure": ISSUER_EXPOSURE_SQL,
+    "country_exposure": COUNTRY_EXPOSURE_SQL,
+    "approx_distinct_instruments": APPROX_DISTINCT_INSTRUMENTS_SQL,
+    "valuation_changes_flat": VALUATION_CHANGES_FLAT_SQL,
+    "cost_valuations": COST_VALUATIONS_SQL,
+    "instrument_closing_prices": INSTRUMENT_CLOSING_PRICES_SQL,
+})
