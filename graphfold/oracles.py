@@ -710,3 +710,113 @@ ORACLES.update({
     "cost_valuations": COST_VALUATIONS_SQL,
     "instrument_closing_prices": INSTRUMENT_CLOSING_PRICES_SQL,
 })
+
+# The same tables reached through the streaming and storing jobs.
+ORACLES.update({
+    "jsonld_stream_ingest": JSONLD_SCAN_SQL,
+    "nt_stream_ingest": NTRIPLES_SCAN_SQL,
+    "manifest_stream_status": MANIFEST_LATEST_STATE_SQL,
+    "graph_export_ntriples_job": TURTLE_EXPORT_SQL,
+    "price_graph_build": PRICE_TRIPLES_SQL,
+    "fund_register_graph_build": ENTITY_TRIPLES_SQL,
+})
+
+TRIPLE_UNION_SQL = f"""WITH {_NT_CTE}
+SELECT * FROM nt_triples
+UNION SELECT * FROM ({PRICE_TRIPLES_SQL})
+UNION SELECT * FROM ({ENTITY_TRIPLES_SQL})"""
+
+AUDIT_COLUMNS_SQL = """
+SELECT *, TIMESTAMPTZ '2026-12-31 12:00:00+00' AS _loadtime, '{}' AS _params, '--batches all' AS _args,
+       'graphfold' AS _libs
+FROM fund_register"""
+
+POSITIONS_STREAM_SQL = f"""WITH {_HOLDINGS_CTE}
+SELECT batch, {{'id': node, 'type': '{_FUND}', 'label': label}} AS "Portfolio",
+       {{'id': target, 'type': '{_HAS_CONSTITUENT}'}} AS "Position"
+FROM positions WHERE batch IN (SELECT batch FROM manifest_log WHERE processState = 'complete')"""
+
+_CSV_CTE = r"""
+csv_heads AS (
+  SELECT file, regexp_replace(regexp_replace(regexp_replace(arg_min(line, line_id), '\r+$', ''), '^\x{FEFF}', ''),
+                              '^\s+|\s+$', '', 'g') AS head
+  FROM csv_lines WHERE line_no = 1 GROUP BY file),
+csv_cols AS (
+  SELECT file, list_transform(regexp_extract_all(',' || head, ',("(?:[^"]|"")*"|[^,]*)', 1), lambda f:
+           lower(regexp_replace(CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+                                     THEN replace(substr(f, 2, length(f) - 2), '""', '"') ELSE f END,
+                                '^\s+|\s+$', '', 'g'))) AS cols
+  FROM csv_heads),
+csv_body AS (
+  SELECT l.file, l.line_no, l.line, c.cols,
+         list_transform(regexp_extract_all(',' || regexp_replace(l.line, '\r+$', ''), ',("(?:[^"]|"")*"|[^,]*)', 1),
+           lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+                          THEN replace(substr(f, 2, length(f) - 2), '""', '"') ELSE f END) AS fields
+  FROM csv_lines l JOIN csv_cols c USING (file)
+  WHERE l.line_no > 1 AND NOT regexp_full_match(regexp_replace(l.line, '\r+$', ''), '\s*')),
+csv_typed AS (
+  SELECT file, line_no, line, cols, fields,
+    nullif(CASE WHEN list_position(cols, 'name') > 0 THEN fields[list_position(cols, 'name')] END, '') AS name,
+    nullif(CASE WHEN list_position(cols, 'place') > 0 THEN fields[list_position(cols, 'place')] END, '') AS place,
+    nullif(CASE WHEN list_position(cols, 'age') > 0 THEN fields[list_position(cols, 'age')] END, '') AS age_text
+  FROM csv_body),
+csv_judged AS (
+  SELECT *, CASE WHEN len(fields) <> len(cols) THEN 'field_count'
+                 WHEN age_text IS NOT NULL AND NOT (regexp_full_match(age_text, '-?[0-9]+')
+                      AND TRY_CAST(age_text AS INTEGER) IS NOT NULL) THEN 'bad_age' END AS reason
+  FROM csv_typed)
+"""
+
+CSV_SCAN_SQL = f"""WITH {_CSV_CTE}
+SELECT file, line_no, name, place, CAST(age_text AS INTEGER) AS age FROM csv_judged WHERE reason IS NULL"""
+
+CSV_BAD_ROWS_SQL = f"WITH {_CSV_CTE} SELECT file, line_no, line, reason FROM csv_judged WHERE reason IS NOT NULL"
+
+JOB_FAILURES_SQL = f"""WITH {_HOLDINGS_CTE},
+all_batches AS (SELECT batch FROM ld_documents UNION SELECT batch FROM manifest_log),
+status AS (
+  SELECT DISTINCT d.doc_id, d.batch, d.path,
+         CASE WHEN NOT json_valid(d.body) THEN 'unreadable'
+              WHEN d.doc_id IN (SELECT doc_id FROM bad_docs) OR json_type(CAST(d.body AS JSON)) <> 'OBJECT'
+              THEN 'unsupported' END AS code
+  FROM ld_documents d)
+SELECT batch, 'read' AS step, 'missing' AS code, batch AS context, 1 AS count
+FROM all_batches WHERE batch NOT IN (SELECT batch FROM ld_documents)
+UNION ALL
+SELECT batch, 'read', code, min(path), count(DISTINCT doc_id) FROM status WHERE code IS NOT NULL GROUP BY batch, code
+UNION ALL
+SELECT h.batch, 'flatten', 'missing_tag', min(h.node), count(DISTINCT h.node)
+FROM holders h LEFT JOIN tags t USING (batch, node) WHERE t.label IS NULL GROUP BY h.batch"""
+
+REGISTER_GRAPH_RECONCILE_SQL = f"""WITH {_HOLDINGS_CTE},
+reg AS (SELECT DISTINCT portfolio_iri FROM fund_register WHERE class_iri = '{_FUND}'),
+graph AS (SELECT node AS portfolio_iri FROM ports UNION SELECT node FROM positions),
+typed AS (SELECT node AS portfolio_iri, count(DISTINCT batch) AS batches FROM ports GROUP BY node)
+SELECT x.portfolio_iri, x.portfolio_iri IN (SELECT portfolio_iri FROM reg) AS in_register,
+       x.portfolio_iri IN (SELECT portfolio_iri FROM graph) AS in_graph, coalesce(t.batches, 0) AS batches
+FROM (SELECT portfolio_iri FROM reg UNION SELECT portfolio_iri FROM graph) x
+LEFT JOIN typed t USING (portfolio_iri)"""
+
+INVERSE_LINK_MISMATCH_SQL = f"""WITH {_JSONLD_TRIPLES_CTE},
+pairs(fwd, inv) AS (VALUES ('{_HAS_CONSTITUENT}', 'https://spec.edmcouncil.org/fibo/ontology/FND/Arrangements/Arrangements/isConstituentOf'),
+  ('{_PRT}hasPositionValuation', '{_PRT}isPositionValuationFor'),
+  ('{_PRT}hasPositionValuationChange', '{_PRT}isPositionValuationChangeFor')),
+f AS (SELECT DISTINCT t.batch, x.fwd AS forward, t.s AS a, t.o AS b FROM ld_triples t JOIN pairs x ON t.p = x.fwd),
+i AS (SELECT DISTINCT t.batch, x.fwd AS forward, t.o AS a, t.s AS b FROM ld_triples t JOIN pairs x ON t.p = x.inv),
+described_nodes AS (SELECT DISTINCT batch, s FROM ld_triples)
+SELECT batch, forward, a, b, 'missing_inverse' AS side FROM f
+WHERE (batch, b) IN (SELECT (batch, s) FROM described_nodes)
+  AND (batch, forward, a, b) NOT IN (SELECT (batch, forward, a, b) FROM i)
+UNION ALL
+SELECT batch, forward, a, b, 'missing_forward' FROM i WHERE (batch, forward, a, b) NOT IN (SELECT (batch, forward, a, b) FROM f)"""
+
+ORACLES.update({
+    "triple_union": TRIPLE_UNION_SQL,
+    "audit_columns": AUDIT_COLUMNS_SQL,
+    "positions_stream": POSITIONS_STREAM_SQL,
+    "csv_scan": CSV_SCAN_SQL,
+    "csv_bad_rows": CSV_BAD_ROWS_SQL,
+    "job_failures": JOB_FAILURES_SQL,
+    "register_graph_reconcile": REGISTER_GRAPH_RECONCILE_SQL,
+    "inverse_link_mismatch": INVERSE_LINK_MISMATCH_SQL,
+})
