@@ -201,7 +201,7 @@ value_parts AS (
   FROM vals),
 terms AS (
   SELECT doc_id, raw_id AS term FROM node_ids WHERE raw_id IS NOT NULL
-  UNION SELECT doc_id, k FROM vals
+  UNION SELECT doc_id, k FROM props WHERE NOT starts_with(k, '@')
   UNION SELECT doc_id, term FROM node_types WHERE term IS NOT NULL
   UNION SELECT doc_id, ref FROM value_parts WHERE ref IS NOT NULL
   UNION SELECT doc_id, vtype FROM value_parts WHERE vtype IS NOT NULL),
@@ -820,3 +820,32 @@ ORACLES.update({
     "register_graph_reconcile": REGISTER_GRAPH_RECONCILE_SQL,
     "inverse_link_mismatch": INVERSE_LINK_MISMATCH_SQL,
 })
+
+_DOC_TERMS = """
+doc_terms AS (
+  SELECT DISTINCT p.doc_id, p.batch, p.k AS term FROM props p WHERE NOT starts_with(p.k, '@')
+  UNION SELECT DISTINCT doc_id, batch, term FROM node_types WHERE term IS NOT NULL)
+"""
+
+IRI_EXPAND_SQL = f"""WITH {_JSONLD_TRIPLES_CTE}, {_DOC_TERMS}
+SELECT t.doc_id, t.term, CASE WHEN position(':' IN t.term) > 0 THEN e.prefixed ELSE e.with_vocab END AS iri
+FROM doc_terms t JOIN expanded e ON e.doc_id = t.doc_id AND e.term = t.term"""
+
+UNKNOWN_PREFIXES_SQL = f"""WITH {_JSONLD_TRIPLES_CTE}, {_DOC_TERMS}
+SELECT t.doc_id, t.batch, t.term, split_part(t.term, ':', 1) AS prefix FROM doc_terms t
+WHERE position(':' IN t.term) > 0 AND split_part(t.term, ':', 1) <> '_'
+  AND NOT starts_with(substr(t.term, length(split_part(t.term, ':', 1)) + 2), '//')
+  AND NOT EXISTS (SELECT 1 FROM ctx c WHERE c.doc_id = t.doc_id AND c.k = split_part(t.term, ':', 1))"""
+
+BLANK_NODE_SCOPING_SQL = f"""WITH {_JSONLD_TRIPLES_CTE},
+labels AS (
+  SELECT doc_id, raw_id AS label FROM node_ids WHERE starts_with(raw_id, '_:')
+  UNION SELECT doc_id, ref FROM value_parts WHERE starts_with(ref, '_:'))
+SELECT doc_id, label, '_:d' || doc_id || '_' || substr(label, 3) AS scoped FROM labels
+WHERE doc_id NOT IN (SELECT doc_id FROM bad_docs)"""
+
+ORACLES.update({
+    "iri_expand": IRI_EXPAND_SQL,
+    "unknown_prefixes": UNKNOWN_PREFIXES_SQL,
+    "blank_node_scoping": BLANK_NODE_SCOPING_SQL,
+})
