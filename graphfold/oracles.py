@@ -849,3 +849,48 @@ ORACLES.update({
     "unknown_prefixes": UNKNOWN_PREFIXES_SQL,
     "blank_node_scoping": BLANK_NODE_SCOPING_SQL,
 })
+
+FUND_OF_FUNDS_CLOSURE_SQL = f"""WITH RECURSIVE {_HOLDINGS_CTE},
+links AS (SELECT e.batch, e.node AS src, e.target AS dst FROM edges e
+          JOIN ports p ON p.batch = e.batch AND p.node = e.target),
+bound AS (SELECT count(*) AS n FROM ports),
+walk(batch, portfolio, reached, depth) AS (
+  SELECT batch, src, dst, 1 FROM links
+  UNION
+  SELECT w.batch, w.portfolio, l.dst, w.depth + 1 FROM walk w JOIN links l ON l.batch = w.batch AND l.src = w.reached
+  WHERE w.depth < (SELECT n FROM bound))
+SELECT batch, portfolio, reached, CAST(min(depth) AS INTEGER) AS depth FROM walk GROUP BY ALL"""
+
+LOOK_THROUGH_POSITIONS_SQL = f"""WITH RECURSIVE {_HOLDINGS_CTE},
+links AS (SELECT e.batch, e.node AS src, e.target AS dst FROM edges e
+          JOIN ports p ON p.batch = e.batch AND p.node = e.target),
+bound AS (SELECT count(*) AS n FROM ports),
+walk(batch, portfolio, reached, depth) AS (
+  SELECT batch, src, dst, 1 FROM links
+  UNION
+  SELECT w.batch, w.portfolio, l.dst, w.depth + 1 FROM walk w JOIN links l ON l.batch = w.batch AND l.src = w.reached
+  WHERE w.depth < (SELECT n FROM bound)),
+closure AS (SELECT batch, portfolio, reached, min(depth) AS depth FROM walk GROUP BY ALL),
+scope AS (SELECT batch, node AS portfolio, node AS q, 0 AS depth FROM ports
+          UNION ALL SELECT batch, portfolio, reached, depth FROM closure),
+held AS (SELECT DISTINCT t.batch, t.s AS q, t.o AS position FROM ld_triples t
+         WHERE t.p = '{_HAS_CONSTITUENT}' AND (t.batch, t.o) NOT IN (SELECT (batch, node) FROM ports)),
+joined AS (SELECT s.batch, s.portfolio, h.position, s.q, s.depth,
+                  row_number() OVER (PARTITION BY s.batch, s.portfolio, h.position ORDER BY s.q, s.depth) AS rn
+           FROM scope s JOIN held h ON h.batch = s.batch AND h.q = s.q)
+SELECT batch, portfolio, position, q AS via, CAST(depth AS INTEGER) AS depth FROM joined WHERE rn = 1"""
+
+PORTFOLIO_SUBGRAPH_SQL = f"""WITH RECURSIVE {_HOLDINGS_CTE},
+links AS (SELECT DISTINCT batch, s AS src, o AS dst FROM ld_triples WHERE o_kind IN ('iri', 'bnode')),
+reach(batch, root, node) AS (
+  SELECT batch, node, node FROM ports
+  UNION
+  SELECT r.batch, r.root, l.dst FROM reach r JOIN links l ON l.batch = r.batch AND l.src = r.node)
+SELECT r.root AS portfolio, t.batch, t.s, t.p, t.o, t.o_kind, t.datatype, t.lang
+FROM reach r JOIN ld_triples t ON t.batch = r.batch AND t.s = r.node"""
+
+ORACLES.update({
+    "fund_of_funds_closure": FUND_OF_FUNDS_CLOSURE_SQL,
+    "look_through_positions": LOOK_THROUGH_POSITIONS_SQL,
+    "portfolio_subgraph": PORTFOLIO_SUBGRAPH_SQL,
+})
