@@ -894,3 +894,32 @@ ORACLES.update({
     "look_through_positions": LOOK_THROUGH_POSITIONS_SQL,
     "portfolio_subgraph": PORTFOLIO_SUBGRAPH_SQL,
 })
+
+HELD_POSITIONS_SQL = f"""WITH {_VALUATIONS_CTE},
+price_rows AS (
+  SELECT pr.batch, pr.s AS valuation, list_sort(list({{'type': pt.o, 'id': pr.o,
+           'amount': {_decimal('am.o', 'am.datatype')}, 'currency': cu.o}})) AS prices
+  FROM link pr
+  LEFT JOIN attr pt ON pt.batch = pr.batch AND pt.s = pr.o AND pt.p = '{_RDF_TYPE}'
+  LEFT JOIN attr am ON am.batch = pr.batch AND am.s = pr.o AND am.p = '{_CUR}hasAmount'
+  LEFT JOIN attr cu ON cu.batch = pr.batch AND cu.s = pr.o AND cu.p = '{_CUR}hasCurrency'
+  WHERE pr.p = '{_CUR}hasPrice' GROUP BY ALL),
+held AS (
+  SELECT v.batch, v.s AS position, v.o AS valuation, ty.o AS type,
+         {_instant('nav.o', 'nav.datatype')} AS nav, {_decimal('sh.o', 'sh.datatype')} AS shares,
+         CASE WHEN me.datatype IS NULL OR me.datatype = '{_XSD}string' THEN me.o END AS method, r.prices
+  FROM link v
+  LEFT JOIN attr ty ON ty.batch = v.batch AND ty.s = v.o AND ty.p = '{_RDF_TYPE}'
+  LEFT JOIN attr nav ON nav.batch = v.batch AND nav.s = v.o AND nav.p = '{_PRT}hasNAVDateTime'
+  LEFT JOIN attr sh ON sh.batch = v.batch AND sh.s = v.o AND sh.p = '{_SHARES}'
+  LEFT JOIN attr me ON me.batch = v.batch AND me.s = v.o AND me.p = '{_METHOD}'
+  LEFT JOIN price_rows r ON r.batch = v.batch AND r.valuation = v.o
+  WHERE v.p = '{_PRT}hasPositionValuation')
+SELECT p.batch, {{'id': p.node, 'type': '{_FUND}', 'label': p.label}} AS "Portfolio",
+       {{'id': p.target, 'type': '{_HAS_CONSTITUENT}'}} AS "Position",
+       CASE WHEN h.valuation IS NOT NULL THEN {{'id': h.valuation, 'type': h.type, 'navDateTime': h.nav,
+            'shares': h.shares, 'method': h.method,
+            'prices': coalesce(h.prices, [])}} END AS "HeldPosition"
+FROM positions p LEFT JOIN held h ON h.batch = p.batch AND h.position = p.target"""
+
+ORACLES["held_positions"] = HELD_POSITIONS_SQL
