@@ -923,3 +923,21 @@ SELECT p.batch, {{'id': p.node, 'type': '{_FUND}', 'label': p.label}} AS "Portfo
 FROM positions p LEFT JOIN held h ON h.batch = p.batch AND h.position = p.target"""
 
 ORACLES["held_positions"] = HELD_POSITIONS_SQL
+
+BATCH_PROFILE_SQL = f"""WITH {_HOLDINGS_CTE},
+per_doc AS (
+  SELECT doc_id, any_value(batch) AS batch, any_value(strlen(body)) AS bytes,
+         min(received_at) AS first_received, max(received_at) AS last_received,
+         bool_or(NOT json_valid(body) OR doc_id IN (SELECT doc_id FROM bad_docs)
+                 OR json_type(CASE WHEN json_valid(body) THEN CAST(body AS JSON) END) <> 'OBJECT') AS rejected
+  FROM ld_documents GROUP BY doc_id),
+b AS (SELECT batch, count(*) AS documents, sum(bytes) AS bytes, count(*) FILTER (WHERE rejected) AS unreadable,
+             min(first_received) AS first_received, max(last_received) AS last_received FROM per_doc GROUP BY batch)
+SELECT b.batch, b.documents, CAST(b.bytes AS BIGINT) AS bytes, b.unreadable,
+       (SELECT count(*) FROM ld_triples t WHERE t.batch = b.batch) AS triples,
+       (SELECT count(*) FROM ports p WHERE p.batch = b.batch) AS portfolios,
+       (SELECT count(*) FROM positions q WHERE q.batch = b.batch) AS positions,
+       b.first_received, b.last_received
+FROM b"""
+
+ORACLES["batch_profile"] = BATCH_PROFILE_SQL
