@@ -484,8 +484,8 @@ def turtle_export(spark, folder):
 
 
 def graph_export_jsonld_job(spark, folder):
-    docs = exports.jsonld_export(nt_graph(spark, folder), read(spark, folder, "prefix_map"))
-    return exports.write_jsonld_files(docs, scratch_path(spark, "jsonld_export"))
+    return exports.write_jsonld_export(nt_graph(spark, folder), read(spark, folder, "prefix_map"),
+                                       scratch_path(spark, "jsonld_export"))
 
 
 def graph_export_ntriples_job(spark, folder):

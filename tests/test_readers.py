@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import tempfile
 
 import bruteforce as bf
 from graphfold.plans import exports, landing
@@ -116,3 +117,14 @@ def test_jsonld_export_round_trip(spark, small):
     back = jsonld.jsonld_scan(docs.select("doc_id", "batch", "body"))
     assert back.count() == g.count()
     assert _canonical_blank([tuple(r) for r in back.collect()]) == _canonical_blank([tuple(r) for r in g.collect()])
+
+
+def test_jsonld_export_job_writes_the_export_bodies(spark, small):
+    folder = tempfile.mkdtemp(prefix="jsonld-export-")
+    g = landing.nt_graph(spark, small)
+    prefixes = landing.read(spark, small, "prefix_map")
+    written = {r.batch: r.body for r in exports.write_jsonld_export(g, prefixes, folder).collect()}
+    bodies = {r.batch: r.body for r in exports.jsonld_export(g, prefixes).collect()}
+    assert written == bodies
+    for body in bodies.values():
+        json.loads(body)
