@@ -348,3 +348,34 @@ def portfolio_position_counts(g: DataFrame) -> DataFrame:
                 F.coalesce("positions", F.lit(0)).cast("bigint").alias("positions"),
                 F.coalesce("described", F.lit(0)).cast("bigint").alias("described"))
     )
+
+
+def valuation_coverage(g: DataFrame, positions: DataFrame) -> DataFrame:
+    """Per batch: how many flattened positions have a valuation, a priced valuation and a described asset.
+
+    A completeness report for a delivered batch: positions counts distinct
+    (portfolio, position) rows; valued those with at least one
+    hasPositionValuation; priced those with a valuation that has a price;
+    with_asset those with an owned asset; described_asset those whose owned
+    asset is the subject of some triple in the batch.
+    """
+    pos = positions.select("batch", F.col("Portfolio.id").alias("portfolio"), F.col("Position.id").alias("position")).distinct()
+    vals = edges(g, vocab.HAS_POSITION_VALUATION, "position", "valuation")
+    priced_vals = vals.join(edges(g, vocab.HAS_PRICE, "valuation", "price").select("batch", "valuation").distinct(),
+                            ["batch", "valuation"], "left_semi")
+    owned = edges(g, vocab.HAS_OWNED_ASSET, "position", "asset")
+    subjects = g.select("batch", F.col("s").alias("asset")).distinct()
+    flags = (
+        pos.join(vals.select("batch", "position").distinct().withColumn("valued", F.lit(1)), ["batch", "position"], "left")
+        .join(priced_vals.select("batch", "position").distinct().withColumn("priced", F.lit(1)), ["batch", "position"], "left")
+        .join(owned.select("batch", "position").distinct().withColumn("with_asset", F.lit(1)), ["batch", "position"], "left")
+        .join(owned.join(subjects, ["batch", "asset"], "left_semi").select("batch", "position").distinct()
+              .withColumn("described_asset", F.lit(1)), ["batch", "position"], "left")
+    )
+    return flags.groupBy("batch").agg(
+        F.count(F.lit(1)).alias("positions"),
+        F.count("valued").alias("valued"),
+        F.count("priced").alias("priced"),
+        F.count("with_asset").alias("with_asset"),
+        F.count("described_asset").alias("described_asset"),
+    )

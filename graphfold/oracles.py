@@ -941,3 +941,19 @@ SELECT b.batch, b.documents, CAST(b.bytes AS BIGINT) AS bytes, b.unreadable,
 FROM b"""
 
 ORACLES["batch_profile"] = BATCH_PROFILE_SQL
+
+VALUATION_COVERAGE_SQL = f"""WITH {_VALUATIONS_CTE},
+pos AS (SELECT DISTINCT batch, node, target FROM positions)
+SELECT q.batch, count(*) AS positions,
+  count(*) FILTER (WHERE EXISTS (SELECT 1 FROM link v WHERE v.batch = q.batch AND v.s = q.target
+                                 AND v.p = '{_PRT}hasPositionValuation')) AS valued,
+  count(*) FILTER (WHERE EXISTS (SELECT 1 FROM link v JOIN link x ON x.batch = v.batch AND x.s = v.o
+                                 AND x.p = '{_CUR}hasPrice'
+                                 WHERE v.batch = q.batch AND v.s = q.target AND v.p = '{_PRT}hasPositionValuation')) AS priced,
+  count(*) FILTER (WHERE EXISTS (SELECT 1 FROM link a WHERE a.batch = q.batch AND a.s = q.target
+                                 AND a.p = '{_OWNED}')) AS with_asset,
+  count(*) FILTER (WHERE EXISTS (SELECT 1 FROM link a JOIN link d ON d.batch = a.batch AND d.s = a.o
+                                 WHERE a.batch = q.batch AND a.s = q.target AND a.p = '{_OWNED}')) AS described_asset
+FROM pos q GROUP BY q.batch"""
+
+ORACLES["valuation_coverage"] = VALUATION_COVERAGE_SQL

@@ -535,3 +535,8 @@ def manifest_stream_status(spark, folder):
 def document_arrival_windows(spark, folder):
     from graphfold.streaming.arrivals import arrival_counts
     return arrival_counts(read(spark, folder, "ld_documents"))
+
+
+def valuation_coverage(spark, folder):
+    g = ld_graph(spark, folder)
+    return holdings.valuation_coverage(g, holdings.portfolio_positions(g))
