@@ -7,7 +7,7 @@ object text, which makes results independent of partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphfold import vocab
@@ -379,3 +379,33 @@ def valuation_coverage(g: DataFrame, positions: DataFrame) -> DataFrame:
         F.count("with_asset").alias("with_asset"),
         F.count("described_asset").alias("described_asset"),
     )
+
+
+def position_valuation_history(flat: DataFrame) -> DataFrame:
+    """Per position, its valuations across batches in NAV-time order with the change from the previous one.
+
+    A valuation delivered in several batches counts once, from the greatest
+    batch (the latest restatement by name).  The window runs per
+    (portfolio, position): one position's valuations, never a whole batch.
+    """
+    per_valuation = (
+        flat.filter(F.col("nav_time").isNotNull())
+        .groupBy("portfolio_id", "position_id", "valuation_id")
+        .agg(F.max(F.struct("batch", "nav_time", "shares")).alias("v"))
+    )
+    rows = per_valuation.select(
+        "portfolio_id", "position_id", "valuation_id", F.col("v.batch").alias("batch"),
+        F.col("v.nav_time").alias("nav_time"), F.col("v.shares").alias("shares"),
+    )
+    base = (
+        flat.filter((F.col("price_type") == vocab.MARKET_VALUE_BASE) & F.col("nav_time").isNotNull())
+        .groupBy("portfolio_id", "position_id", "valuation_id", "batch")
+        .agg(F.min_by("amount", "price_id").alias("base_value"))
+    )
+    rows = rows.join(base, ["portfolio_id", "position_id", "valuation_id", "batch"], "left")
+    order = Window.partitionBy("portfolio_id", "position_id").orderBy("nav_time", "valuation_id")
+    return rows.select(
+        "portfolio_id", "position_id", "valuation_id", "batch", "nav_time", "shares", "base_value",
+        (F.col("shares") - F.lag("shares").over(order)).alias("share_change"),
+        (F.col("base_value") - F.lag("base_value").over(order)).alias("base_change"),
+    )

@@ -957,3 +957,19 @@ SELECT q.batch, count(*) AS positions,
 FROM pos q GROUP BY q.batch"""
 
 ORACLES["valuation_coverage"] = VALUATION_COVERAGE_SQL
+
+POSITION_VALUATION_HISTORY_SQL = f"""WITH {_VALUATIONS_CTE},
+pv AS (SELECT portfolio_id, position_id, valuation_id, max(batch) AS batch FROM flat
+       WHERE nav_time IS NOT NULL GROUP BY ALL),
+rows AS (
+  SELECT pv.portfolio_id, pv.position_id, pv.valuation_id, pv.batch,
+         any_value(f.nav_time) AS nav_time, any_value(f.shares) AS shares,
+         arg_min(f.amount, f.price_id) FILTER (WHERE f.price_type = '{_CMN}MarketValueBaseCurrency') AS base_value
+  FROM pv JOIN flat f ON f.portfolio_id = pv.portfolio_id AND f.position_id = pv.position_id
+    AND f.valuation_id = pv.valuation_id AND f.batch = pv.batch
+  GROUP BY ALL)
+SELECT portfolio_id, position_id, valuation_id, batch, nav_time, shares, base_value,
+  shares - lag(shares) OVER w AS share_change, base_value - lag(base_value) OVER w AS base_change
+FROM rows WINDOW w AS (PARTITION BY portfolio_id, position_id ORDER BY nav_time, valuation_id)"""
+
+ORACLES["position_valuation_history"] = POSITION_VALUATION_HISTORY_SQL

@@ -540,3 +540,7 @@ def document_arrival_windows(spark, folder):
 def valuation_coverage(spark, folder):
     g = ld_graph(spark, folder)
     return holdings.valuation_coverage(g, holdings.portfolio_positions(g))
+
+
+def position_valuation_history(spark, folder):
+    return holdings.position_valuation_history(position_valuations_flat(spark, folder))
