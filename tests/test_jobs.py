@@ -144,3 +144,33 @@ def test_arrival_stream_matches_replay_when_each_arrival_is_a_micro_batch(spark,
     got = arrival_counts_stream(stream, os.path.join(base, "counted"), os.path.join(base, "marks"),
                                 os.path.join(base, "cp"))
     assert spark_rows(got) == spark_rows(arrival_counts(docs))
+
+
+def test_market_value_quantiles_are_inputs_within_rank_tolerance(spark, small):
+    from graphfold.operators import exposure, holdings
+    from graphfold.plans.landing import ld_graph
+
+    g = ld_graph(spark, small)
+    latest = holdings.latest_position_valuation(holdings.position_valuations_flat(holdings.held_positions(g)))
+    values = {}
+    for r in latest.filter(F.col("base_value").isNotNull()).collect():
+        values.setdefault(r.portfolio_id, []).append(r.base_value)
+    for r in exposure.market_value_quantiles(latest).collect():
+        xs = sorted(values[r.portfolio_id])
+        assert r.n == len(xs)
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            assert v in xs
+            lo = sum(1 for x in xs if x < v) / len(xs)
+            hi = sum(1 for x in xs if x <= v) / len(xs)
+            assert lo - 0.01 <= q <= hi + 0.01 or len(xs) < 2
+
+
+def test_manifest_append_and_csv_load_write_what_they_return(spark, small):
+    from graphfold.plans import landing
+
+    rows = landing.manifest_append(spark, small)
+    assert rows.filter(~F.col("stateChangeTime").rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}Z$")).count() == 0
+    assert rows.count() == landing.read(spark, small, "ld_documents").select("batch").distinct().count()
+    loaded = landing.csv_batch_load(spark, small)
+    assert loaded.count() == landing.csv_scan(spark, small).count()
+    assert loaded.select("_loadtime").distinct().count() == 1
