@@ -409,3 +409,50 @@ def position_valuation_history(flat: DataFrame) -> DataFrame:
         (F.col("shares") - F.lag("shares").over(order)).alias("share_change"),
         (F.col("base_value") - F.lag("base_value").over(order)).alias("base_change"),
     )
+
+
+_DATED_BATCH = r"^landing/jsonld/([^/]+)/(\d{4}-\d{2}-\d{2})/.*$"
+
+
+def batch_changes(positions: DataFrame, flat: DataFrame) -> DataFrame:
+    """Per custodian feed and business day, positions added, removed or revalued since the previous day.
+
+    Batches named landing/jsonld/<feed>/<yyyy-MM-dd>/... belong to a feed and
+    day; other batches are left out.  A day's state is the union of its
+    batches: each (portfolio, position) with the shares of its latest
+    valuation that day.  'revalued' means present on both days with
+    different shares.
+    """
+    def dated(df: DataFrame) -> DataFrame:
+        return df.filter(F.col("batch").rlike(_DATED_BATCH)).withColumns({
+            "feed": F.regexp_extract("batch", _DATED_BATCH, 1),
+            "day": F.regexp_extract("batch", _DATED_BATCH, 2).try_cast("date"),
+        }).filter(F.col("day").isNotNull())
+
+    held = dated(nested_select(positions)).select("feed", "day", "portfolio_id", "position_id").distinct()
+    shares = (
+        dated(flat.filter(F.col("nav_time").isNotNull()))
+        .groupBy("feed", "day", "portfolio_id", "position_id")
+        .agg(F.max(F.struct("nav_time", "valuation_id", "batch", "shares")).alias("v"))
+        .select("feed", "day", "portfolio_id", "position_id", F.col("v.shares").alias("shares"))
+    )
+    state = held.join(shares, ["feed", "day", "portfolio_id", "position_id"], "left")
+    days = state.select("feed", "day").distinct()
+    prev = (
+        days.alias("d").join(days.alias("e"), (F.col("d.feed") == F.col("e.feed")) & (F.col("e.day") < F.col("d.day")))
+        .groupBy(F.col("d.feed").alias("feed"), F.col("d.day").alias("day"))
+        .agg(F.max("e.day").alias("prev_day"))
+    )
+    key = ["feed", "day", "prev_day", "portfolio_id", "position_id"]
+    cur = state.join(prev, ["feed", "day"])
+    old = state.withColumnRenamed("day", "prev_day").join(prev, ["feed", "prev_day"]).withColumnRenamed(
+        "shares", "prev_shares")
+    added = cur.join(old.select(*key), key, "left_anti").select(
+        *key, F.lit("added").alias("change"), "shares", F.lit(None).cast("decimal(20,6)").alias("prev_shares"))
+    removed = old.join(cur.select(*key), key, "left_anti").select(
+        *key, F.lit("removed").alias("change"), F.lit(None).cast("decimal(20,6)").alias("shares"), "prev_shares")
+    revalued = cur.join(old, key).filter(~F.col("shares").eqNullSafe(F.col("prev_shares"))).select(
+        *key, F.lit("revalued").alias("change"), "shares", "prev_shares")
+    return added.unionByName(removed).unionByName(revalued).select(
+        "feed", "day", "prev_day", "change", F.col("portfolio_id").alias("portfolio"),
+        F.col("position_id").alias("position"), "shares", "prev_shares")

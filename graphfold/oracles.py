@@ -973,3 +973,44 @@ SELECT portfolio_id, position_id, valuation_id, batch, nav_time, shares, base_va
 FROM rows WINDOW w AS (PARTITION BY portfolio_id, position_id ORDER BY nav_time, valuation_id)"""
 
 ORACLES["position_valuation_history"] = POSITION_VALUATION_HISTORY_SQL
+
+BATCH_CHANGES_SQL = f"""WITH {_VALUATIONS_CTE},
+held AS (
+  SELECT DISTINCT regexp_extract(batch, '^landing/jsonld/([^/]+)/(\\d{{4}}-\\d{{2}}-\\d{{2}})/.*$', 1) AS feed,
+         TRY_CAST(regexp_extract(batch, '^landing/jsonld/([^/]+)/(\\d{{4}}-\\d{{2}}-\\d{{2}})/.*$', 2) AS DATE) AS day,
+         node AS portfolio_id, target AS position_id
+  FROM positions WHERE regexp_full_match(batch, 'landing/jsonld/([^/]+)/(\\d{{4}}-\\d{{2}}-\\d{{2}})/.*')),
+ranked AS (
+  SELECT regexp_extract(batch, '^landing/jsonld/([^/]+)/(\\d{{4}}-\\d{{2}}-\\d{{2}})/.*$', 1) AS feed,
+         TRY_CAST(regexp_extract(batch, '^landing/jsonld/([^/]+)/(\\d{{4}}-\\d{{2}}-\\d{{2}})/.*$', 2) AS DATE) AS day,
+         portfolio_id, position_id, shares,
+         row_number() OVER (PARTITION BY regexp_extract(batch, '^landing/jsonld/([^/]+)/(\\d{{4}}-\\d{{2}}-\\d{{2}})/.*$', 1),
+           regexp_extract(batch, '^landing/jsonld/([^/]+)/(\\d{{4}}-\\d{{2}}-\\d{{2}})/.*$', 2), portfolio_id, position_id
+           ORDER BY nav_time DESC, valuation_id DESC, batch DESC) AS rn
+  FROM flat WHERE nav_time IS NOT NULL AND regexp_full_match(batch, 'landing/jsonld/([^/]+)/(\\d{{4}}-\\d{{2}}-\\d{{2}})/.*')),
+state AS (SELECT h.feed, h.day, h.portfolio_id, h.position_id, r.shares FROM held h
+          LEFT JOIN ranked r ON r.rn = 1 AND r.feed = h.feed AND r.day = h.day
+            AND r.portfolio_id = h.portfolio_id AND r.position_id = h.position_id
+          WHERE h.day IS NOT NULL),
+days AS (SELECT DISTINCT feed, day FROM state),
+pairs AS (SELECT d.feed, d.day, max(e.day) AS prev_day FROM days d JOIN days e ON e.feed = d.feed AND e.day < d.day
+          GROUP BY d.feed, d.day),
+cur AS (SELECT x.feed, x.day, x.prev_day, s.portfolio_id, s.position_id, s.shares FROM pairs x
+        JOIN state s ON s.feed = x.feed AND s.day = x.day),
+old AS (SELECT x.feed, x.day, x.prev_day, s.portfolio_id, s.position_id, s.shares AS prev_shares FROM pairs x
+        JOIN state s ON s.feed = x.feed AND s.day = x.prev_day)
+SELECT c.feed, c.day, c.prev_day, 'added' AS change, c.portfolio_id AS portfolio, c.position_id AS position,
+       c.shares, NULL::DECIMAL(20, 6) AS prev_shares
+FROM cur c WHERE NOT EXISTS (SELECT 1 FROM old o WHERE o.feed = c.feed AND o.day = c.day
+  AND o.portfolio_id = c.portfolio_id AND o.position_id = c.position_id)
+UNION ALL
+SELECT o.feed, o.day, o.prev_day, 'removed', o.portfolio_id, o.position_id, NULL, o.prev_shares
+FROM old o WHERE NOT EXISTS (SELECT 1 FROM cur c WHERE o.feed = c.feed AND o.day = c.day
+  AND o.portfolio_id = c.portfolio_id AND o.position_id = c.position_id)
+UNION ALL
+SELECT c.feed, c.day, c.prev_day, 'revalued', c.portfolio_id, c.position_id, c.shares, o.prev_shares
+FROM cur c JOIN old o ON o.feed = c.feed AND o.day = c.day AND o.portfolio_id = c.portfolio_id
+  AND o.position_id = c.position_id
+WHERE c.shares IS DISTINCT FROM o.prev_shares"""
+
+ORACLES["batch_changes"] = BATCH_CHANGES_SQL

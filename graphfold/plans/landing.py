@@ -544,3 +544,10 @@ def valuation_coverage(spark, folder):
 
 def position_valuation_history(spark, folder):
     return holdings.position_valuation_history(position_valuations_flat(spark, folder))
+
+
+def batch_changes(spark, folder):
+    g = ld_graph(spark, folder)
+    positions = holdings.portfolio_positions(g)
+    flat = holdings.position_valuations_flat(holdings.held_positions(g, positions))
+    return holdings.batch_changes(positions, flat)
