@@ -174,3 +174,42 @@ def test_manifest_append_and_csv_load_write_what_they_return(spark, small):
     loaded = landing.csv_batch_load(spark, small)
     assert loaded.count() == landing.csv_scan(spark, small).count()
     assert loaded.select("_loadtime").distinct().count() == 1
+
+
+def _valued_doc(pid, holdings):
+    # Made-up portfolio, holdings and valuations for the test: holdings maps id -> shares.
+    prt = "https://ontology.holdings.example/PRT/"
+    graph = [{"@id": f"https://custody.example.test/fundPortfolio/{pid}", "@type": FUND, "lcc-lr:hasTag": pid,
+              "fibo-fnd-arr-arr:hasConstituent": [{"@id": f"https://custody.example.test/holding/{h}"} for h in holdings]}]
+    for h, shares in holdings.items():
+        graph.append({"@id": f"https://custody.example.test/holding/{h}",
+                      prt + "hasPositionValuation": {"@id": f"https://custody.example.test/holding/{h}/v"}})
+        graph.append({"@id": f"https://custody.example.test/holding/{h}/v",
+                      prt + "hasNAVDateTime": {"@value": "2026-11-01T00:00:00Z",
+                                               "@type": "http://www.w3.org/2001/XMLSchema#dateTime"},
+                      "https://spec.edmcouncil.org/fibo/ontology/SEC/Equities/EquityInstruments/indicatesNumberOfShares":
+                          {"@value": shares, "@type": "http://www.w3.org/2001/XMLSchema#decimal"}})
+    return json.dumps({"@context": CTX, "@graph": graph})
+
+
+def test_batch_changes_between_feed_days(spark):
+    from graphfold.operators import holdings
+    from graphfold.sources.jsonld import jsonld_scan
+
+    rows = [
+        (1, "landing/jsonld/c1/2026-11-01/run-0/", "a", _valued_doc("P", {"h1": "10", "h2": "5"})),
+        (2, "landing/jsonld/c1/2026-11-02/run-0/", "b", _valued_doc("P", {"h1": "12", "h3": "1"})),
+        (3, "landing/jsonld/c1/2026-11-02/run-1/", "c", _valued_doc("Q", {"h9": "1"})),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, batch string, path string, body string")
+    g = jsonld_scan(docs)
+    positions = holdings.portfolio_positions(g)
+    flat = holdings.position_valuations_flat(holdings.held_positions(g, positions))
+    got = {(r.change, r.portfolio[-1], r.position[-2:], str(r.shares), str(r.prev_shares))
+           for r in holdings.batch_changes(positions, flat).collect()}
+    assert got == {
+        ("revalued", "P", "h1", "12.000000", "10.000000"),
+        ("removed", "P", "h2", "None", "5.000000"),
+        ("added", "P", "h3", "1.000000", "None"),
+        ("added", "Q", "h9", "1.000000", "None"),
+    }
