@@ -49,23 +49,23 @@ def arrival_counts_stream(stream: DataFrame, counted_path: str, watermark_path:
     on.  A replayed micro-batch finds its documents counted already and
     adds nothing.  Returns (day, documents, batches) over the counted table.
     """
-    from graphfold.plans.loads import _exists
+    from graphfold.plans.loads import path_exists
     from graphfold.session import cut_lineage
 
     spark = stream.sparkSession
 
     def each(batch_df: DataFrame, epoch_id: int) -> None:
         rows = batch_df.select("doc_id", "batch", "as_of").dropDuplicates(["doc_id"]).withColumn("day", utc_date("as_of"))
-        marks = spark.read.parquet(watermark_path).filter(F.col("epoch") < epoch_id) if _exists(spark, watermark_path) else None
+        marks = spark.read.parquet(watermark_path).filter(F.col("epoch") < epoch_id) if path_exists(spark, watermark_path) else None
         if marks is not None and not marks.isEmpty():
             watermark = marks.agg(F.max(F.unix_micros("max_as_of"))).first()[0] - lateness_days * _DAY_MICROS
             window_end = (F.datediff("day", F.lit("1970-01-01").cast("date")) + 1).cast("long") * _DAY_MICROS
             rows = rows.filter(window_end > F.lit(watermark))
-        if _exists(spark, counted_path):
+        if path_exists(spark, counted_path):
             rows = rows.join(spark.read.parquet(counted_path).select("doc_id"), "doc_id", "left_anti")
         cut_lineage(rows).write.mode("append").parquet(counted_path)
         seen = batch_df.agg(F.max("as_of").alias("max_as_of")).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
-        if not (_exists(spark, watermark_path)
+        if not (path_exists(spark, watermark_path)
                 and not spark.read.parquet(watermark_path).filter(F.col("epoch") == epoch_id).isEmpty()):
             seen.write.mode("append").parquet(watermark_path)
 
