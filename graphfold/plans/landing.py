@@ -81,13 +81,16 @@ def nt_graph(spark: SparkSession, folder: str) -> DataFrame:
 # Readers -----------------------------------------------------------------
 
 def jsonld_scan(spark, folder):
-    """Distinct triples of every JSON-LD batch; unreadable or unsupported documents give none."""
-    return jsonld.jsonld_scan(read(spark, folder, "ld_documents"))
+    """Distinct triples of every JSON-LD batch; unreadable or unsupported documents give none.
+
+    Served from the stored graph, so later reports reuse this parse.
+    """
+    return ld_graph(spark, folder)
 
 
 def ntriples_scan(spark, folder):
-    """Distinct triples of every N-Triples batch file."""
-    return ntriples.ntriples_scan(read(spark, folder, "nt_lines"))
+    """Distinct triples of every N-Triples batch file, served from the stored graph."""
+    return nt_graph(spark, folder)
 
 
 def ntriples_malformed(spark, folder):
