@@ -131,15 +131,16 @@ def graph_components(g: DataFrame) -> DataFrame:
             .groupBy("batch", F.col("b").alias("node")).agg(F.min("component").alias("offer"))
         )
         spread_once = labels.join(offers, ["batch", "node"], "left").select(
-            "batch", "node", F.least("component", F.coalesce("offer", "component")).alias("component"))
+            "batch", "node", F.col("component").alias("before"),
+            F.least("component", F.coalesce("offer", "component")).alias("component"))
         target = spread_once.select("batch", F.col("node").alias("component"), F.col("component").alias("jump"))
         updated = cut_lineage(
             spread_once.join(target, ["batch", "component"], "left")
-            .select("batch", "node", F.coalesce("jump", "component").alias("component"))
+            .select("batch", "node", F.coalesce("jump", "component").alias("component"), "before")
         )
-        changed = updated.join(labels, ["batch", "node", "component"], "left_anti")
-        labels = updated
-        if changed.isEmpty():
+        labels = updated.select("batch", "node", "component")
+        # The flag is read from the stored round, not recomputed with a join.
+        if updated.filter(F.col("component") != F.col("before")).isEmpty():
             break
     sizes = labels.groupBy("batch", "component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, ["batch", "component"]).select("batch", "node", "component", "size")
