@@ -21,9 +21,10 @@ from graphfold.llm.components import components
 from graphfold.llm.words import LOWER, find_words, hash_words, mix, slices, text_bytes
 from graphfold.session import cut_lineage
 
-MINIMA, BITS, BANDS, BAND_ROWS, SHINGLE = 128, 2, 16, 4, 5
+#: Sets with a similarity of 0.8 share no band once in 300,000 times, with 0.85 once in 50 million.
+MINIMA, BITS, BANDS, BAND_ROWS, SHINGLE = 128, 2, 24, 4, 5
 LONGS = MINIMA * BITS // 64
-#: How far the estimate may lie below the threshold: over five standard deviations at 0.85.
+#: How far the estimate may lie below the threshold: about five standard deviations.
 MARGIN = 0.2
 #: Rounds in which each band group is compared with one central member; what is left then is compared pairwise.
 CENTRE_ROUNDS = 3
