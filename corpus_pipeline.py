@@ -16,7 +16,7 @@ from graphfold.llm.near_duplicates import near_duplicates
 from graphfold.llm.packing import pack_documents
 from graphfold.llm.quality import clean_documents
 from graphfold.llm.secrets import mask_secrets
-from graphfold.session import scratch_path, write_and_read
+from graphfold.session import cut_lineage, scratch_path, write_and_read
 
 
 def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
@@ -26,8 +26,13 @@ def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules keep, without their failing lines."""
-    return _with_text(clean_documents(docs).where("kept"), F.col("clean_text"), docs.columns)
+    """Documents that the quality rules keep, without their failing lines.
+
+    The verdicts are written before they filter: Spark would otherwise copy
+    the nested counts into the filter many times over.
+    """
+    judged = _with_text(clean_documents(docs), F.col("clean_text"), [*docs.columns, "kept"])
+    return cut_lineage(judged).where("kept").select(*docs.columns)
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
