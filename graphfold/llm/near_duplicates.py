@@ -145,7 +145,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     shared = members.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("low"), F.max("id").alias("high")).where("n > 1 and low < high")
     members = cut_lineage(members.join(shared.select("band", "n"), "band").distinct())
     central = members.groupBy("id").agg(F.sum("n").alias("weight"))
-    packed = cut_lineage(classes.select("id", "packed", "n_shingles").join(central, "id"))
+    packed = cut_lineage(classes.select("id", "packed", "bands", "n_shingles").join(central, "id"))
     sets = docs.join(packed.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>")
     sets = cut_lineage(sets.select(F.col("doc_id").alias("id"), "shingles").distinct())
     open_rows = cut_lineage(members.join(central, "id").select("band", "id", "weight", F.col("id").alias("component_id")))
@@ -158,9 +158,14 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
             pairs = _likely(pairs.distinct(), packed, threshold)
             open_rows = open_rows.join(centre.select("band", F.col("a").alias("id")), ["band", "id"], "left_anti")
         else:
-            one = open_rows.join(packed, "id").select("band", F.col("id").alias("a"), F.col("component_id").alias("ca"), F.col("packed").alias("pa"), F.col("n_shingles").alias("na"))
-            two = one.select(*[F.col(c).alias(new) for c, new in {"band": "other", "a": "b", "ca": "cb", "pa": "pb", "na": "nb"}.items()])
-            likely = (F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & _close_sizes(threshold) & (estimate("pa", "pb") >= threshold - MARGIN)
+            shared = cut_lineage(_shared_shingles(open_rows, sets, threshold))
+            one = open_rows.join(packed, "id").join(shared, "id")
+            one = cut_lineage(one.select("band", F.col("id").alias("a"), F.col("component_id").alias("ca"), F.col("packed").alias("pa"), F.col("n_shingles").alias("na"), F.col("shared").alias("sa"), F.col("bands").alias("ba")))
+            two = one.select(*[F.col(c).alias(new) for c, new in {"band": "other", "a": "b", "ca": "cb", "pa": "pb", "na": "nb", "sa": "sb", "ba": "bb"}.items()])
+            most = F.least("sa", "sb")
+            possible = most >= (F.col("na") + F.col("nb") - most) * threshold - 1e-6
+            likely = (F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & possible & (estimate("pa", "pb") >= threshold - MARGIN)
+            likely = likely & (F.array_min(F.array_intersect("ba", "bb")) == F.col("band"))  # one group is enough
             pairs = one.join(two, (F.col("band") == F.col("other")) & likely).select("a", "b").distinct()
         found = _confirmed(pairs, sets, threshold)
         labels = components(found if labels is None else found.unionByName(labels.toDF("a", "b")))
@@ -177,6 +182,19 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     return out.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
+def _shared_shingles(open_rows: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Rows (id, shared) of the documents that can have a link to another open one.
+
+    Only shingles that another open document has too can lie in an
+    intersection.  A copy with too many words of its own is thus ruled out
+    alone, without a look at the others of its group.
+    """
+    each = sets.join(open_rows.select("id").distinct(), "id", "left_semi").select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    common = each.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    counts = each.join(common.select("shingle"), "shingle", "left_semi").groupBy("id").agg(F.count("*").alias("shared"), F.max("n").alias("n"))
+    return counts.where(F.col("shared") >= F.col("n") * threshold - 1e-6).select("id", "shared")
+
+
 def _close_sizes(threshold: float) -> Column:
     """Sets can only reach the threshold when their sizes are close."""
     return F.least("na", "nb") >= F.greatest("na", "nb") * threshold - 1e-6
