@@ -24,7 +24,7 @@ CODES = BASE**DIGITS
 GIVEN = [sum(BASE**k for k in range(digit)) for digit in range(DIGITS + 1)]
 #: Rows of WIDTH weights that each part of the network takes.  Code 0 stands for the world outside the text.
 PARTS = {"context": len(SIDES) * CODES, "given": GIVEN[-1], "out": DIGITS * BASE, "bias": DIGITS * BASE // WIDTH}
-BATCH, RATE = 1 << 14, 0.01
+BATCH, RATE = 1 << 12, 0.01
 
 
 def new_weights() -> np.ndarray:
