@@ -15,9 +15,9 @@ from graphfold import vocab
 
 # ISO-8601 date-time accepted by the feed: date, 'T', time, optional fraction,
 # then 'Z', an offset or nothing (read as UTC).
-_ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+_ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 # xsd:decimal lexical form: optional sign, digits, optional fraction.
-_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 DECIMAL_TYPE = "decimal(20,6)"
 EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
@@ -34,7 +34,7 @@ def iso_instant(text: Column | str, require_offset: bool = False) -> Column:
     offset.  Fractions beyond microseconds are truncated.
     """
     t = col(text)
-    has_zone = t.rlike(r"(Z|[+-]\d{2}:\d{2})$")
+    has_zone = t.rlike(r"(Z|[+-]\d{2}:\d{2})\z")
     with_zone = F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z")))
     ok = t.rlike(_ISO_DATETIME) & (has_zone if require_offset else F.lit(True))
     return F.when(ok, with_zone.try_cast("timestamp"))
@@ -89,7 +89,19 @@ def typed_value_is_invalid(o: Column | str = "o", datatype: Column | str = "data
 
 
 # Escapes of N-Triples string literals, decoded one token at a time.
-_NT_ESCAPE_TOKENS = r"(\\U[0-9A-Fa-f]{8}|\\u[0-9A-Fa-f]{4}|\\.|[^\\]+|\\$)"
+_PAIR = r"\\u[dD][89abAB][0-9A-Fa-f]{2}\\u[dD][c-fC-F][0-9A-Fa-f]{2}"
+_NT_ESCAPE_TOKENS = r"(" + _PAIR + r"|\\U[0-9A-Fa-f]{8}|\\u[0-9A-Fa-f]{4}|\\.|[^\\]+|\\$)"
+
+
+# What is left of the escapes that name no character, once pairs and escaped backslashes are gone.
+_NO_CHARACTER = r"\\u[dD][89a-fA-F]|\\U0000[dD][89a-fA-F]|\\U(?!00(0[0-9A-Fa-f]|10))[0-9A-Fa-f]{8}"
+
+
+def names_no_character(text: Column | str) -> Column:
+    """True for text with an escape of half a surrogate pair or beyond the last code point."""
+    t = col(text)
+    rest = F.regexp_replace(t, r"\\\\|" + _PAIR, "")
+    return (t.contains("\\u") | t.contains("\\U")) & rest.rlike(_NO_CHARACTER)
 
 
 def unescape_nt(text: Column | str) -> Column:
@@ -109,6 +121,8 @@ def unescape_nt(text: Column | str) -> Column:
             .when(tok == "\\\\", "\\")
             .when(tok.startswith("\\U") & (F.length(tok) == 10),
                   F.decode(F.unhex(F.substring(tok, 3, 8)), "UTF-32"))
+            .when(tok.startswith("\\u") & (F.length(tok) == 12),
+                  F.decode(F.unhex(F.concat(F.substring(tok, 3, 4), F.substring(tok, 9, 4))), "UTF-16BE"))
             .when(tok.startswith("\\u") & (F.length(tok) == 6),
                   F.decode(F.unhex(F.substring(tok, 3, 4)), "UTF-16BE"))
             .otherwise(tok)

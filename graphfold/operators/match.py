@@ -60,9 +60,9 @@ def nodes_of_type(g: DataFrame, cls: str) -> DataFrame:
 
 
 def edges(g: DataFrame, predicate: str, source: str = "node", target: str = "target") -> DataFrame:
-    """(batch, source, target) for every triple of one predicate, each pair once."""
+    """(batch, source, target) for every triple of one predicate that leads to a node, each pair once."""
     return (
-        g.filter(F.col("p") == predicate)
+        g.filter((F.col("p") == predicate) & (F.col("o_kind") != "literal"))
         .select("batch", F.col("s").alias(source), F.col("o").alias(target))
         .distinct()
     )

@@ -143,8 +143,9 @@ def graph_diff(g: DataFrame) -> DataFrame:
         F.regexp_extract("batch", pattern, 1).alias("feed"),
         F.regexp_extract("batch", pattern, 2).try_cast("date").alias("day"),
         *[c for c in TRIPLE if c != "batch"],
-    ).filter(F.col("day").isNotNull() & ~F.col("s").startswith("_:") & (F.col("o_kind") != "bnode")).distinct()
-    days = dated.select("feed", "day").distinct()
+    ).filter(F.col("day").isNotNull())
+    days = dated.select("feed", "day").distinct()  # also days with blank-node triples alone
+    dated = dated.filter(~F.col("s").startswith("_:") & (F.col("o_kind") != "bnode")).distinct()
     # Previous feed date by a self-join on the small (feed, day) table and a max.
     prev = (
         days.alias("d").join(days.alias("e"), (F.col("d.feed") == F.col("e.feed")) & (F.col("e.day") < F.col("d.day")))

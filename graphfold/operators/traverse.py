@@ -18,8 +18,6 @@ from graphfold.operators.holdings import portfolios
 from graphfold.operators.match import edges
 from graphfold.session import cut_lineage
 
-MAX_ROUNDS = 10_000
-
 
 def _reach(start: DataFrame, links: DataFrame, root: str = "root") -> DataFrame:
     """(batch, root, node, depth): nodes reachable from each root by one or more links.
@@ -39,8 +37,6 @@ def _reach(start: DataFrame, links: DataFrame, root: str = "root") -> DataFrame:
     rounds = [frontier]
     found = frontier
     while not frontier.isEmpty():
-        if len(rounds) > MAX_ROUNDS:
-            raise RuntimeError("traversal did not converge")
         frontier = cut_lineage(
             frontier.join(links.withColumnRenamed("src", "node"), ["batch", "node"])
             .select("batch", root, F.col("dst").alias("node"), (F.col("depth") + 1).alias("depth"))
@@ -121,11 +117,7 @@ def graph_components(g: DataFrame) -> DataFrame:
     )
     nodes = g.select("batch", F.col("s").alias("node")).unionByName(links.select("batch", F.col("a").alias("node"))).distinct()
     labels = cut_lineage(nodes.withColumn("component", F.col("node")))
-    rounds = 0
     while True:
-        rounds += 1
-        if rounds > MAX_ROUNDS:
-            raise RuntimeError("component labelling did not converge")
         offers = (
             links.join(labels.withColumnRenamed("node", "a"), ["batch", "a"])
             .groupBy("batch", F.col("b").alias("node")).agg(F.min("component").alias("offer"))

@@ -575,12 +575,19 @@ def graph_export_ntriples_job(spark, folder):
 
 # Streams -------------------------------------------------------------------------
 
+#: Files that one micro-batch reads at most.
+FILES_PER_BATCH = 1000
+
+
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A landed table read as a file stream: new Parquet files named like it arrive as micro-batches."""
+    """A landed table read as a file stream, be it one Parquet file or a folder of part files.
+
+    The name stands as a pattern, for a plain path to a stream must be a folder.
+    """
     schema = read(spark, folder, name).schema
     return (
-        spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
-        .option("maxFilesPerTrigger", 1).parquet(folder)
+        spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+        .parquet(f"{folder}/{name}.parque[t]")
     )
 
 

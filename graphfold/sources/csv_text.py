@@ -15,7 +15,8 @@ EXPECTED = ["name", "place", "age"]
 # One field after its comma: a double-quoted run (with "" for a quote) or text
 # up to the next comma.  The line gets a leading comma so that no field match
 # is empty, which keeps the scan from skipping a field that starts the line.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# Possessive, so that a field of any length needs no stack; text after a closing quote stays in its field.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"[^,]*|[^,]*)'
 
 
 def split_fields(text: Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphfold.functions.terms import unescape_nt
+from graphfold.functions.terms import names_no_character, unescape_nt
 from graphfold.session import spread
 
 _IRI = r'<([^ <>"]*)>'
@@ -46,12 +46,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     d = spread(lines).withColumn("_t", t)
     kind = (
         F.when((F.col("_t") == "") | F.col("_t").startswith("#"), "skip")
-        .when(F.col("_t").rlike(STATEMENT), "statement")
+        .when(F.col("_t").rlike(STATEMENT) & ~names_no_character("_t"), "statement")
         .otherwise("malformed")
     )
     d = d.withColumn("kind", kind)
     stmt = F.col("kind") == "statement"
-    packed = F.split(F.regexp_replace("_t", STATEMENT, _SEP.join(f"${i}" for i in _ORDER)), _SEP, len(_ORDER))
+    packed = F.split(F.regexp_replace("_t", STATEMENT, _SEP.join(f"${i}" for i in _ORDER)), _SEP)
     d = d.withColumn("_g", F.when(stmt, packed))
 
     def g(i: int):

@@ -20,6 +20,8 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 def spark():
     from pyspark.sql import SparkSession
 
+    root = str(Path(__file__).resolve().parents[1])  # for the Python workers
+    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [root, os.environ.get("PYTHONPATH")]))
     builder = (
         SparkSession.builder.master("local[4]")
         .appName("graphfold-tests")
