@@ -26,8 +26,9 @@ ASSIGN = re.compile(r"""(?:[pP][aA][sS][sS](?:[wW][oO][rR][dD]|[wW][dD])|[sS][eE
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 LEAST = {"assign": 8, "access": 16}
-URL = re.compile(r"[^\s\"'<>]*%[0-9A-Fa-f]{2}[^\s\"'<>]*")
-UNICODE = re.compile(r"(?:[\x21-\x7e]*?\\u[0-9A-Fa-f]{4})+[\x21-\x7e]*")
+#: Encoded runs are tried only where they begin, so that a long one without a code is read once.
+URL = re.compile(r"(?<![^\s\"'<>])[^\s\"'<>]*%[0-9A-Fa-f]{2}[^\s\"'<>]*")
+UNICODE = re.compile(r"(?<![\x21-\x7e])(?:[\x21-\x7e]*?\\u[0-9A-Fa-f]{4})+[\x21-\x7e]*")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}={0,2}")
 #: Bytes of a compressed run unfolded at a time; longer ones are scanned in several overlapping parts.
 WINDOW = 1 << 22

@@ -87,6 +87,7 @@ def test_secrets_behind_layers(spark, docs):
         row = spark.createDataFrame([(1, text)], "doc_id long, text string")
         assert mask_secrets(row).first()["text"] == "é start <assign> end"
     assert find_secrets(secret)[0] == [(0, len(secret) - 1, "assign")]
+    assert find_secrets("z" * 300_000 + " " + quote(secret) + r" \u0061")[1] == [(300_001, 300_001 + len(quote(secret)), "assign")]
     none = hashlib.sha256(b"").hexdigest()
     assert {r["base_sha256"] for r in scan_documents(docs).collect()} == {none}
 
