@@ -19,8 +19,7 @@ def components(links: DataFrame) -> DataFrame:
     key, so one id may have any number of links.
     """
     links = cut_lineage(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
-    while True:
+    while not _all_point_at_roots(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
@@ -28,9 +27,13 @@ def components(links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.greatest("b", "m").alias("a"), F.least("b", "m").alias("b"))
         links = cut_lineage(small.where("a != b").unionByName(least.select("a", F.col("m").alias("b"))).distinct())
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
     roots = links.select(F.col("b").alias("id"), F.col("b").alias("component_id")).distinct()
     return links.select(F.col("a").alias("id"), F.col("b").alias("component_id")).unionByName(roots)
+
+
+def _all_point_at_roots(links: DataFrame) -> bool:
+    """Whether every a has one smaller b that is itself no a, so that b is the smallest of its component."""
+    ends = links.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.unionByName(links.select(F.col("b").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    each = ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return each.where("up > 1 or (up = 1 and down = 1)").agg(F.count("*")).first()[0] == 0

@@ -130,7 +130,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Equal sets are first reduced to one representative, so copies cost one
     row each.  A band group is not expanded into pairs: its most central
     member (the one whose band groups are the largest) is compared with the
-    others, and groups that then form one component are finished.  After
+    others, and groups whose members are all linked to it are finished.  After
     CENTRE_ROUNDS such rounds the pairs left between different components are
     tried with the estimate inside the join, so only likely links leave it.
     """
@@ -148,40 +148,47 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     packed = cut_lineage(classes.select("id", "packed", "bands", "n_shingles").join(central, "id"))
     sets = docs.join(packed.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>")
     sets = cut_lineage(sets.select(F.col("doc_id").alias("id"), "shingles").distinct())
-    open_rows = cut_lineage(members.join(central, "id").select("band", "id", "weight", F.col("id").alias("component_id")))
-    labels = None
-    for step in range(CENTRE_ROUNDS + 1):
-        if step < CENTRE_ROUNDS:
-            centre = open_rows.groupBy("band").agg(F.max(F.struct("weight", (-F.col("id")).alias("id"), "component_id")).alias("c"))
-            centre = centre.select("band", (-F.col("c.id")).alias("a"), F.col("c.component_id").alias("ca"))
-            pairs = open_rows.join(centre, "band").where("component_id != ca").select("a", F.col("id").alias("b"))
-            pairs = _likely(pairs.distinct(), packed, threshold)
-            open_rows = open_rows.join(centre.select("band", F.col("a").alias("id")), ["band", "id"], "left_anti")
-        else:
-            shared = cut_lineage(_shared_shingles(open_rows, sets, threshold))
-            one = open_rows.join(packed, "id").join(shared, "id")
-            one = cut_lineage(one.select("band", F.col("id").alias("a"), F.col("component_id").alias("ca"), F.col("packed").alias("pa"), F.col("n_shingles").alias("na"), F.col("shared").alias("sa"), F.col("bands").alias("ba")))
-            two = one.select(*[F.col(c).alias(new) for c, new in {"band": "other", "a": "b", "ca": "cb", "pa": "pb", "na": "nb", "sa": "sb", "ba": "bb"}.items()])
-            most = F.least("sa", "sb")
-            possible = most >= (F.col("na") + F.col("nb") - most) * threshold - 1e-6
-            likely = (F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & possible & (estimate("pa", "pb") >= threshold - MARGIN)
-            likely = likely & (F.array_min(F.array_intersect("ba", "bb")) == F.col("band"))  # one group is enough
-            pairs = one.join(two, (F.col("band") == F.col("other")) & likely).select("a", "b").distinct()
-        found = _confirmed(pairs, sets, threshold)
-        labels = components(found if labels is None else found.unionByName(labels.toDF("a", "b")))
-        if step == CENTRE_ROUNDS:
-            break
-        open_rows = open_rows.select("band", "id", "weight").join(labels, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
-        mixed = open_rows.groupBy("band").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high")
-        open_rows = cut_lineage(open_rows.join(mixed.select("band"), "band", "left_semi"))
+    open_rows = cut_lineage(members.join(central, "id").select("band", "id", "weight"))
+    found = None
+    for _ in range(CENTRE_ROUNDS):
+        centre = open_rows.groupBy("band").agg(F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("c"))
+        centre = centre.select("band", (-F.col("c.id")).alias("a"))
+        tried = cut_lineage(open_rows.join(centre, "band").where("id != a").select("band", "a", F.col("id").alias("b"), "weight"))
+        links = cut_lineage(_confirmed(_likely(tried.select("a", "b").distinct(), packed, threshold), sets, threshold))
+        found = links if found is None else found.unionByName(links)
+        apart = tried.join(links, ["a", "b"], "left_anti").select("band").distinct()
+        open_rows = cut_lineage(tried.join(apart, "band", "left_semi").select("band", F.col("b").alias("id"), "weight"))
         if open_rows.isEmpty():
             break
+    labels = components(found)
+    open_rows = open_rows.select("band", "id").join(labels, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
+    mixed = open_rows.groupBy("band").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high")
+    open_rows = cut_lineage(open_rows.join(mixed.select("band"), "band", "left_semi"))
+    if not open_rows.isEmpty():
+        found = _confirmed(_likely_within_groups(open_rows, packed, sets, threshold), sets, threshold)
+        labels = components(found.unionByName(labels.toDF("a", "b")))
     named = classes.select(*by_set, "id").join(labels, "id", "left").select(*by_set, F.coalesce("component_id", "id").alias("component_id"))
     out = signed.select("doc_id", *by_set).join(named, by_set, "left")
     out = out.withColumn("component_id", F.coalesce("component_id", "doc_id"))
     return out.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
+def _likely_within_groups(open_rows: DataFrame, packed: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of one band group and different components that may reach the threshold.
+
+    open_rows has band, id and component_id.
+    """
+    shared = cut_lineage(_shared_shingles(open_rows, sets, threshold))
+    one = open_rows.join(packed, "id").join(shared, "id")
+    one = cut_lineage(one.select("band", F.col("id").alias("a"), F.col("component_id").alias("ca"), F.col("packed").alias("pa"), F.col("n_shingles").alias("na"), F.col("shared").alias("sa"), F.col("bands").alias("ba")))
+    two = one.select(*[F.col(c).alias(new) for c, new in {"band": "other", "a": "b", "ca": "cb", "pa": "pb", "na": "nb", "sa": "sb", "ba": "bb"}.items()])
+    most = F.least("sa", "sb")
+    possible = most >= (F.col("na") + F.col("nb") - most) * threshold - 1e-6
+    likely = (F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & possible & (estimate("pa", "pb") >= threshold - MARGIN)
+    likely = likely & (F.array_min(F.array_intersect("ba", "bb")) == F.col("band"))  # one group is enough
+    return one.join(two, (F.col("band") == F.col("other")) & likely).select("a", "b").distinct()
+
+
 def _shared_shingles(open_rows: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Rows (id, shared) of the documents that can have a link to another open one.
 
@@ -205,7 +212,7 @@ def _likely(pairs: DataFrame, packed: DataFrame, threshold: float) -> DataFrame:
     one = packed.select(F.col("id").alias("a"), F.col("packed").alias("pa"), F.col("n_shingles").alias("na"))
     two = packed.select(F.col("id").alias("b"), F.col("packed").alias("pb"), F.col("n_shingles").alias("nb"))
     close = _close_sizes(threshold) & (estimate("pa", "pb") >= threshold - MARGIN)
-    return pairs.join(one, "a").join(two, "b").where(close).select("a", "b").distinct()
+    return pairs.join(one, "a").join(two, "b").where(close).select("a", "b")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
