@@ -26,6 +26,8 @@ MINIMA, BITS, BANDS, BAND_ROWS, SHINGLE = 128, 2, 24, 4, 5
 LONGS = MINIMA * BITS // 64
 #: How far the estimate may lie below the threshold: about five standard deviations.
 MARGIN = 0.2
+#: Bits of the map that tells which shingles a set may hold, as long values.
+MAP_LONGS = 32
 #: Rounds in which each band group is compared with one central member; what is left then is compared pairwise.
 CENTRE_ROUNDS = 3
 _random = np.random.default_rng(8)
@@ -99,12 +101,20 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _bit_map(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each remainder that a shingle of the set leaves."""
+    bits = np.zeros(64 * MAP_LONGS, bool)
+    bits[(shingles % np.uint64(len(bits))).astype(np.int64)] = True
+    return np.packbits(bits).view(np.uint64)
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         sets = shingle_sets(batch.column("text"))
         ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
         values = np.concatenate(sets).view(np.int64)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(values))], ["doc_id", "shingles"])
+        maps = _signed(np.array([_bit_map(s) for s in sets]))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(values)), maps], ["doc_id", "shingles", "map"])
 
 
 def estimate(a: str, b: str) -> Column:
@@ -117,6 +127,14 @@ def estimate(a: str, b: str) -> Column:
     return ((1 - differ / MINIMA) - chance) / (1 - chance)
 
 
+def least_difference(a: str, b: str) -> Column:
+    """The least number of shingles that only one of two sets holds: one for each bit in which their maps differ."""
+    differ = F.lit(0)
+    for k in range(MAP_LONGS):
+        differ = differ + F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k]))
+    return differ
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Rows (doc_id, n_shingles, component_id, kept), one per row of docs (doc_id, text).
 
@@ -146,8 +164,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     members = cut_lineage(members.join(shared.select("band", "n"), "band").distinct())
     central = members.groupBy("id").agg(F.sum("n").alias("weight"))
     packed = cut_lineage(classes.select("id", "packed", "bands", "n_shingles").join(central, "id"))
-    sets = docs.join(packed.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>")
-    sets = cut_lineage(sets.select(F.col("doc_id").alias("id"), "shingles").distinct())
+    sets = docs.join(packed.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>, map array<long>")
+    sets = cut_lineage(sets.select(F.col("doc_id").alias("id"), "shingles", "map").distinct())
     open_rows = cut_lineage(members.join(central, "id").select("band", "id", "weight"))
     found = None
     for _ in range(CENTRE_ROUNDS):
@@ -179,12 +197,15 @@ def _likely_within_groups(open_rows: DataFrame, packed: DataFrame, sets: DataFra
     open_rows has band, id and component_id.
     """
     shared = cut_lineage(_shared_shingles(open_rows, sets, threshold))
-    one = open_rows.join(packed, "id").join(shared, "id")
-    one = cut_lineage(one.select("band", F.col("id").alias("a"), F.col("component_id").alias("ca"), F.col("packed").alias("pa"), F.col("n_shingles").alias("na"), F.col("shared").alias("sa"), F.col("bands").alias("ba")))
-    two = one.select(*[F.col(c).alias(new) for c, new in {"band": "other", "a": "b", "ca": "cb", "pa": "pb", "na": "nb", "sa": "sb", "ba": "bb"}.items()])
+    one = open_rows.join(packed, "id").join(shared, "id").join(sets.select("id", "map"), "id")
+    names = {"id": "", "component_id": "c", "packed": "p", "n_shingles": "n", "shared": "s", "bands": "b", "map": "m"}
+    one = cut_lineage(one.select("band", *[F.col(c).alias(f"{name}a") for c, name in names.items()]))
+    two = one.select(F.col("band").alias("other"), *[F.col(f"{name}a").alias(f"{name}b") for name in names.values()])
     most = F.least("sa", "sb")
     possible = most >= (F.col("na") + F.col("nb") - most) * threshold - 1e-6
     likely = (F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & possible & (estimate("pa", "pb") >= threshold - MARGIN)
+    whole, differ = F.col("na") + F.col("nb"), least_difference("ma", "mb")
+    likely = likely & (whole - differ >= (whole + differ) * threshold - 1e-6)  # twice the intersection, twice the union
     likely = likely & (F.array_min(F.array_intersect("ba", "bb")) == F.col("band"))  # one group is enough
     return one.join(two, (F.col("band") == F.col("other")) & likely).select("a", "b").distinct()
 

@@ -9,6 +9,7 @@ import os
 import re
 import zlib
 from collections import Counter
+from random import Random
 from urllib.parse import quote
 
 import pytest
@@ -78,6 +79,25 @@ def test_near_duplicates_equal_brute_force(docs, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_in_one_large_group(spark):
+    """Variants of one text, some of them too far apart to be linked with each other."""
+    random, texts = Random(5), []
+    for i in range(120):
+        text = WORDS[:150]
+        for at in random.sample(range(150), i % 12):
+            text[at] = f"own{i}at{at}"
+        texts.append(" ".join(text))
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(146)} for t in texts]
+    low = list(range(len(texts)))
+    for _ in texts:
+        new = [min(low[j] for j, b in enumerate(sets) if 100 * len(a & b) >= 85 * len(a | b)) for a in sets]
+        if new == low:
+            break
+        low = new
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 0.85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(low)) and len(set(low)) > 20
+
+
 def test_secrets_behind_layers(spark, docs):
     secret = 'password = "not-a-real-one"'  # made up for the test
     packed = base64.b64encode(gzip.compress(secret.encode())).decode()
