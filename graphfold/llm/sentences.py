@@ -1,7 +1,10 @@
-"""Removal of passages that repeat, within a text or between texts, by runs of sentences.
+"""Removal of passages that repeat, within a text or between texts, by runs of sentences and of words.
 
-Every run of SPAN consecutive sentences is hashed.  A run that occurs anywhere
-else before, in order of document and place, is a repeat, and the sentences it
+Every run of SPAN consecutive sentences is hashed, and so are runs of GRAM
+words that begin wherever the words themselves choose, so that a passage is
+found in the middle of a sentence as well.  A run that occurs anywhere else
+before, in order of document and place, is a repeat.  It is extended word by
+word to both sides as far as the first occurrence agrees, and the words it
 covers are removed; the first occurrence stays.
 """
 
@@ -11,19 +14,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphfold.llm.words import find_words, hash_words, mix, slices, text_bytes
+from graphfold.llm.words import PIECE, find_words, hash_words, mix, slices, text_bytes
 from graphfold.session import cut_lineage
 
-#: Sentences of a run, and words that a stretch of repeated sentences must have to be removed.
+#: Sentences of a run, and words that a repeated stretch must have to be removed.
 SPAN, MIN_WORDS = 2, 25
+#: Words of a run that begins within a sentence.  Of the runs that begin at any REACH + 1 words in a row one is
+#: hashed, so every passage of GRAM + REACH = MIN_WORDS words holds one, at most REACH words from either end.
+GRAM = 13
+REACH = MIN_WORDS - GRAM
 ENDS = np.zeros(256, bool)
 ENDS[list(b".!?")] = True
 CLOSERS = np.zeros(256, bool)
 CLOSERS[list(b"\"')]}")] = True
-_PLACES = np.random.default_rng(6).integers(0, 2**63, SPAN, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_PLACES = np.random.default_rng(6).integers(0, 2**63, GRAM, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def find_sentences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -48,71 +56,160 @@ def find_sentences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return raw, rows, first[words], np.searchsorted(words, before), np.append(words, len(first))
 
 
+def _chosen(hashes: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the chosen runs of GRAM words begin, and their hashes: the least of any REACH + 1 that follow each other."""
+    if len(hashes) < MIN_WORDS:
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    grams = np.zeros(len(hashes) - GRAM + 1, np.uint64)
+    for k in range(GRAM):
+        grams += hashes[k : k + len(grams)] * _PLACES[k]
+    grams = mix(grams)
+    least, at = grams[: len(grams) - REACH].copy(), np.arange(len(grams) - REACH)
+    for k in range(1, REACH + 1):
+        less = grams[k : k + len(least)] < least
+        least[less] = grams[k : k + len(least)][less]
+        at[less] = np.flatnonzero(less) + k
+    ends = np.repeat(before[1:], np.diff(before))[: len(at)]
+    at = np.unique(at[np.arange(len(at)) + MIN_WORDS <= ends])
+    return at, grams[at]
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         texts = batch.column("text")
         _, _, _, before, words = find_sentences(texts)
-        if len(words) < SPAN + 1:
-            continue
         raw, rows = text_bytes(texts)
-        first, last, _ = find_words(raw, rows)
-        place = np.arange(len(first)) - np.repeat(words[:-1], np.diff(words))
-        sentences = mix(np.add.reduceat(mix(hash_words(raw, first, last) + place.astype(np.uint64) * _PLACES[0]), words[:-1]))
-        runs = np.zeros(len(sentences) - SPAN + 1, np.uint64)
-        for k in range(SPAN):
-            runs += sentences[k : k + len(runs)] * _PLACES[k]
-        row = np.searchsorted(before, np.arange(len(runs)), "right") - 1
-        whole = np.flatnonzero(np.arange(len(runs)) + SPAN <= before[row + 1])
-        row = row[whole]
+        first, last, words_before = find_words(raw, rows)
+        if not len(first):
+            continue
+        hashes = hash_words(raw, first, last)
+        at, runs = _chosen(hashes, words_before)
+        sizes = np.full(len(at), GRAM)
+        if len(words) > SPAN:
+            place = np.arange(len(first)) - np.repeat(words[:-1], np.diff(words))
+            sentences = mix(np.add.reduceat(mix(hashes + place.astype(np.uint64) * _PLACES[0]), words[:-1]))
+            spans = np.zeros(len(sentences) - SPAN + 1, np.uint64)
+            for k in range(SPAN):
+                spans += sentences[k : k + len(spans)] * _PLACES[k]
+            row = np.searchsorted(before, np.arange(len(spans)), "right") - 1
+            short = words[SPAN:] - words[:-SPAN] < MIN_WORDS  # longer ones hold a run of words
+            whole = np.flatnonzero(short & (np.arange(len(spans)) + SPAN <= before[row + 1]))
+            at, runs = np.concatenate([at, words[whole]]), np.concatenate([runs, mix(spans[whole])])
+            sizes = np.concatenate([sizes, words[whole + SPAN] - words[whole]])
+        row = np.searchsorted(words_before, at, "right") - 1
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(pa.array(row)), batch.column("digest").take(pa.array(row)), pa.array((whole - before[row]).astype(np.int32)), pa.array(mix(runs[whole]).view(np.int64))],
-            ["doc_id", "digest", "place", "run"],
+            [batch.column("doc_id").take(pa.array(row)), batch.column("digest").take(pa.array(row)), pa.array((at - words_before[row]).astype(np.int32)), pa.array(sizes.astype(np.int32)), pa.array(runs.view(np.int64))],
+            ["doc_id", "digest", "place", "size", "run"],
         )
 
 
-def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed one by one, which makes shuffles of them a fraction of the size."""
     for batch in slices(batches):
-        raw, rows, opens, before, words = find_sentences(batch.column("text"))
-        texts, sizes, gone = [], [], []
+        texts = batch.column("text").cast(pa.binary())
+        packed = [pa.compress(t.as_buffer(), "zstd", asbytes=True) if t.is_valid else None for t in texts]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("digest"), pa.array(packed, pa.binary()), pc.binary_length(texts).cast(pa.int64())], ["doc_id", "digest", "packed", "n_bytes"])
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches with the texts that _pack compressed, of at most PIECE bytes of text or one row."""
+    for batch in batches:
+        sizes = pc.fill_null(batch.column("n_bytes"), 0).to_numpy()
+        ends, at = np.cumsum(sizes), 0
+        while at < batch.num_rows:
+            to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + PIECE, "right")))
+            part = batch.slice(at, to - at)
+            texts = [pa.decompress(t.as_buffer(), int(n), "zstd", asbytes=True) if t.is_valid else None for t, n in zip(part.column("packed"), sizes[at:to])]
+            yield part.append_column("text", pa.array(texts, pa.binary()).cast(pa.string()))
+            at = to
+
+
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word, and the words before each text."""
+    raw, rows = text_bytes(texts)
+    first, last, before = find_words(raw, rows)
+    return hash_words(raw, first, last) if len(first) else np.empty(0, np.uint64), before
+
+
+def _beside(hashes: np.ndarray, at: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each run in a text the REACH words before it, nearest first, and the REACH words after it; 0 is outside."""
+    steps = np.arange(REACH)
+    places = np.hstack([at[:, None] - 1 - steps, (at + sizes)[:, None] + steps])
+    inside = (places >= 0) & (places < len(hashes))
+    return np.where(inside, hashes[np.where(inside, places, 0)] | np.uint64(1), np.uint64(0))
+
+
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _unpack(batches):
+        hashes, before = _word_hashes(batch.column("text"))
+        for k, runs in enumerate(batch.column("runs")):
+            at, sizes, run = (runs.values.field(c) for c in ("place", "size", "run"))
+            beside = _beside(hashes[before[k] : before[k + 1]], at.to_numpy().astype(np.int64), sizes.to_numpy())
+            for a in range(0, len(run), 1 << 14):
+                part = beside[a : a + (1 << 14)]
+                yield pa.RecordBatch.from_arrays([run.slice(a, len(part)), pa.array([x.tobytes() for x in part], pa.binary())], ["run", "beside"])
+
+
+def _covered(hashes: np.ndarray, repeats: pa.StructArray) -> np.ndarray:
+    """Which words of a text its repeats cover, once extended, in stretches of MIN_WORDS or more."""
+    at, sizes = repeats.field("place").to_numpy().astype(np.int64), repeats.field("size").to_numpy()
+    there = np.frombuffer(b"".join(repeats.field("beside").to_pylist()), np.uint64).reshape(-1, 2, REACH)
+    same = (_beside(hashes, at, sizes).reshape(there.shape) == there) & (there != 0)
+    more = np.logical_and.accumulate(same, 2).sum(2)
+    edges = np.bincount(at - more[:, 0], minlength=len(hashes) + 1) - np.bincount(at + sizes + more[:, 1], minlength=len(hashes) + 1)
+    covered = np.cumsum(edges)[:-1] > 0
+    bounds = np.flatnonzero(np.diff(covered, prepend=False, append=False))
+    for a, b in zip(bounds[::2], bounds[1::2]):
+        covered[a:b] = b - a >= MIN_WORDS
+    return covered
+
+
+def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _unpack(batches):
+        raw, rows, _, before, words = find_sentences(batch.column("text"))
+        first, _, words_before = find_words(raw, rows)
+        hashes, _ = _word_hashes(batch.column("text"))
+        texts, gone = [], []
         for k, repeats in enumerate(batch.column("repeats")):
-            begin, end = before[k], before[k + 1]
-            covered = np.zeros(end - begin + 2, bool)
+            begin, end = words_before[k], words_before[k + 1]
+            at, kept, removed = rows[k], [], 0
             if repeats.is_valid:
-                at = np.array(repeats.values)
-                for j in range(SPAN):
-                    covered[np.minimum(at + j, end - begin) + 1] = True
-                covered[-1] = False
-            edges = np.flatnonzero(np.diff(covered))
-            cuts = [(begin + a, begin + b) for a, b in zip(edges[::2], edges[1::2]) if words[begin + b] - words[begin + a] >= MIN_WORDS]
-            at, kept = rows[k], []
-            for a, b in cuts:
-                kept.append(raw[at : opens[a]])
-                at = opens[b] if b < end else rows[k + 1]
+                covered = _covered(hashes[begin:end], repeats.values)
+                edges = begin + np.flatnonzero(np.diff(covered, prepend=False, append=False))
+                for a, b in zip(edges[::2], edges[1::2]):
+                    kept.append(raw[at : first[a]])
+                    at = first[b] if b < end else rows[k + 1]
+                if len(edges):
+                    removed = int(np.logical_and.reduceat(covered, words[before[k] : before[k + 1]] - begin).sum())
             kept.append(raw[at : rows[k + 1]])
             texts.append(b"".join(p.tobytes() for p in kept).decode())
-            sizes.append(end - begin)
-            gone.append(sum(b - a for a, b in cuts))
+            gone.append(removed)
         valid = batch.column("text").is_valid()
         text = pa.array(texts, pa.string(), mask=~np.array(valid))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), text, pa.array(sizes, pa.int64()), pa.array(gone, pa.int64())], ["doc_id", "text", "n_sentences", "n_removed"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), text, pa.array(np.diff(before).astype(np.int64)), pa.array(gone, pa.int64())], ["doc_id", "text", "n_sentences", "n_removed"])
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Rows (doc_id, text, n_sentences, n_removed): every text without the passages that stand somewhere before.
 
     docs has doc_id and text.  Order is that of doc_id (null first), then of
-    the place in the text.  Only stretches of repeated sentences with at least
-    MIN_WORDS words are removed, so set phrases stay.  Rows that repeat a
-    doc_id with its text count as one document; a null text stays null.
+    the place in the text.  Only repeated stretches with at least MIN_WORDS
+    words are removed, so set phrases stay; n_removed counts the sentences
+    that went whole.  Rows that repeat a doc_id with its text count as one
+    document; a null text stays null.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("digest"))
-    runs = cut_lineage(docs.mapInArrow(_runs, "doc_id long, digest long, place int, run long"))
-    here = F.struct("doc_id", "digest", "place")
-    repeated = runs.groupBy("run").agg(F.min(here).alias("first"), F.max(here).alias("last")).where("first != last")
-    found = runs.join(repeated.select("run", "first"), "run").where(here != F.col("first"))
-    places = found.groupBy(F.col("doc_id").alias("_doc_id"), F.col("digest").alias("_digest")).agg(F.collect_set("place").alias("repeats"))
     same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("digest") == F.col("_digest"))
-    marked = docs.join(places, same, "left").select("doc_id", "text", "repeats")
+    packed = docs.mapInArrow(_pack, "doc_id long, digest long, packed binary, n_bytes long")
+    runs = docs.mapInArrow(_runs, "doc_id long, digest long, place int, size int, run long")  # quicker to find twice than to store
+    here = F.struct("doc_id", "digest", "place", "size")
+    repeated = cut_lineage(runs.groupBy("run").agg(F.min(here).alias("first"), F.max(here).alias("last")).where("first != last").select("run", "first"))
+    hosts = repeated.groupBy(F.col("first.doc_id").alias("_doc_id"), F.col("first.digest").alias("_digest")).agg(
+        F.collect_list(F.struct("first.place", "first.size", "run")).alias("runs"))
+    beside = packed.join(hosts, same).select("packed", "n_bytes", "runs").mapInArrow(_surroundings, "run long, beside binary").dropDuplicates(["run"])
+    found = runs.join(repeated.join(beside, "run"), "run").where(here != F.col("first"))
+    places = found.groupBy(F.col("doc_id").alias("_doc_id"), F.col("digest").alias("_digest")).agg(F.collect_set(F.struct("place", "size", "beside")).alias("repeats"))
+    marked = packed.join(places, same, "left").select("doc_id", "packed", "n_bytes", "repeats")
     return marked.mapInArrow(_without, "doc_id long, text string, n_sentences long, n_removed long")
 
 

@@ -121,6 +121,20 @@ def test_repeats_leave_the_first(spark, empty):
     assert remove_repeats(empty).count() == 0
 
 
+def test_repeats_within_a_sentence(spark):
+    random = Random(8)
+    rows, expected = [], {}
+    for i in range(40):
+        passage = " ".join(random.choices(WORDS, k=25 + i))
+        rows += [(i, f"a{i} b{i} {passage} c{i} d{i}."), (100 + i, f"Say e{i} {passage} f{i} so.")]
+        expected |= {i: rows[-2][1], 100 + i: f"Say e{i} f{i} so."}
+    short = " ".join(WORDS[:24])
+    rows += [(200, f"One {short} two."), (201, f"Three {short} four.")]
+    expected |= dict(rows[-2:])
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == expected
+
+
 def test_packing_holds_every_token_once(docs, empty):
     from tokenizers import Tokenizer
 
