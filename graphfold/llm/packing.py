@@ -1,7 +1,10 @@
 """Packing tokenised documents into training sequences with related neighbours.
 
-Documents are gathered into shards of bounded size as they are read.  Each
-shard has an inverted index with BM25 weights.  A seed document asks it for
+Documents are tokenised once, and the documents that hold each token are
+counted over the whole corpus.  Documents are then sorted by their strongest
+tokens, so that related ones meet from anywhere in the corpus, and gathered
+into shards of bounded size in that order.  Each shard has an inverted index
+with the corpus's BM25 weights.  A seed document asks it for
 the unused documents most like it, and these fill the seed's window; the last
 one is cut where the window ends, and what is left of it is the next seed.
 """
@@ -19,9 +22,11 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from graphfold.llm.words import LOWER, find_words, hash_words, slices, text_bytes
+from graphfold.session import cut_lineage
 
 WINDOW = 4096
 END_ID = 2
@@ -30,6 +35,8 @@ SHARD_TOKENS = 1 << 20
 #: Words whose ids a task remembers.
 REMEMBERED = 1 << 20
 K1, B = 1.2, 0.75
+#: Strongest tokens by which documents are sorted; the later ones part the documents of a frequent one.
+STRONGEST = 4
 MARK = "\x1f"
 #: Words tokenised in one call; the tokenizer is slower on longer and on shorter texts.
 CALL = 100
@@ -131,18 +138,33 @@ def word_tokenizer(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
 
 
+class Corpus:
+    """What BM25 knows of the whole corpus: the weight of each token id, and the mean length of a document."""
+
+    def __init__(self, holders: np.ndarray, n_docs: int, n_tokens: int):
+        self.holders, self.mean = holders, n_tokens / max(n_docs, 1)
+        self.idf = np.log1p((n_docs - holders + 0.5) / (holders + 0.5))
+
+    def strongest(self, ids: np.ndarray) -> np.ndarray:
+        """The tokens with the most weight in a document, among those that other documents hold too; -1 fills up."""
+        terms, counts = np.unique(ids, return_counts=True)
+        shared = self.holders[terms] > 1
+        terms, weights = terms[shared], (counts * self.idf[terms])[shared]
+        top = terms[np.lexsort((terms, -weights))[:STRONGEST]]
+        return np.append(top.astype(np.int64), np.full(STRONGEST - len(top), -1))
+
+
 class Shard:
     """BM25 over the token ids of some documents: which of them are most like one of them."""
 
-    def __init__(self, texts: list[np.ndarray]):
+    def __init__(self, texts: list[np.ndarray], corpus: Corpus):
         sizes = np.array([len(t) for t in texts], np.int64)
         owner = np.repeat(np.arange(len(texts)), sizes)
         pairs, counts = np.unique(np.concatenate(texts).astype(np.int64) * len(texts) + owner, return_counts=True)
         terms, self.docs = np.divmod(pairs, len(texts))
         known, code, df = np.unique(terms, return_inverse=True, return_counts=True)
-        norm = K1 * (1 - B + B * sizes / sizes.mean())
-        idf = np.log1p((len(texts) - df + 0.5) / (df + 0.5))
-        self.weights = (idf[code] * counts * (K1 + 1) / (counts + norm[self.docs])).astype(np.float32)
+        norm = K1 * (1 - B + B * sizes / corpus.mean)
+        self.weights = (corpus.idf[terms] * counts * (K1 + 1) / (counts + norm[self.docs])).astype(np.float32)
         self.starts, self.sizes = np.cumsum(df) - df, df
         order = np.argsort(self.docs, kind="stable")
         self.terms = code[order]
@@ -155,7 +177,7 @@ class Shard:
         return np.bincount(self.docs[at], self.weights[at], len(self.bounds) - 1)
 
 
-def pack_shard(texts: list[np.ndarray], window: int = WINDOW) -> list[list[tuple[int, int, int]]]:
+def pack_shard(texts: list[np.ndarray], corpus: Corpus, window: int = WINDOW) -> list[list[tuple[int, int, int]]]:
     """Sequences of pieces (text, start, length) that hold every id of the texts once.
 
     All sequences are full, but for those of the last few tokens, whose lengths
@@ -169,7 +191,7 @@ def pack_shard(texts: list[np.ndarray], window: int = WINDOW) -> list[list[tuple
     open_texts = np.flatnonzero(left)
     if not len(open_texts):
         return sequences
-    index = Shard([texts[k][start[k] :] for k in open_texts])
+    index = Shard([texts[k][start[k] :] for k in open_texts], corpus)
     total, seed, turn = int(left.sum()), -1, 0
     while total:
         while seed < 0 or not left[open_texts[seed]]:
@@ -195,15 +217,65 @@ def pack_shard(texts: list[np.ndarray], window: int = WINDOW) -> list[list[tuple
     return sequences
 
 
-def _packed(definition: str, with_ids: bool) -> callable:
+def _tokenised(definition: str) -> callable:
+    """The ids of each text with END_ID, compressed."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = word_tokenizer(definition)
+        for batch in slices(batches):
+            texts = [np.append(ids, np.uint32(END_ID)).astype("<u4") for ids in tokenizer.encode(batch.column("text"))]
+            packed = pa.array([pa.compress(t.tobytes(), "zstd", asbytes=True) for t in texts], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), packed, pa.array([len(t) for t in texts], pa.int64())], ["doc_id", "packed", "n_tokens"])
+
+    return run
+
+
+def _ids(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    for packed, n in zip(batch.column("packed"), batch.column("n_tokens").to_pylist()):
+        yield np.frombuffer(pa.decompress(packed.as_buffer(), 4 * n, "zstd", asbytes=True), "<u4")
+
+
+def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many documents of a partition hold each token."""
+    counts = np.zeros(0, np.int64)
+    for batch in batches:
+        for ids in _ids(batch):
+            held = np.unique(ids)
+            if held[-1] >= len(counts):
+                counts = np.append(counts, np.zeros(held[-1] + 1, np.int64))
+            counts[held] += 1
+    at = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["token", "docs"])
+
+
+def corpus_of(tokenised: DataFrame, n_tokens: int) -> Corpus:
+    """Counts over all documents; only one number for each entry of the tokenizer's vocabulary comes to the driver."""
+    sums = tokenised.agg(F.count("*"), F.sum("n_tokens")).first()
+    held = tokenised.select("packed", "n_tokens").mapInArrow(_holders, "token long, docs long").groupBy("token").agg(F.sum("docs").alias("docs")).toPandas()
+    holders = np.zeros(n_tokens, np.int64)
+    holders[held["token"].to_numpy(np.int64)] = held["docs"].to_numpy(np.int64)
+    return Corpus(holders, sums[0], sums[1] or 0)
+
+
+def _with_strongest(corpus: Corpus) -> callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, context = word_tokenizer(definition), TaskContext.get()
+        for batch in batches:
+            top = np.array([corpus.strongest(ids) for ids in _ids(batch)]).reshape(-1, STRONGEST)
+            for k in range(STRONGEST):
+                batch = batch.append_column(f"top{k}", pa.array(top[:, k]))
+            yield batch
+
+    return run
+
+
+def _packed(corpus: Corpus, with_ids: bool) -> callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        context = TaskContext.get()
         following = (context.partitionId() if context else 0) << 33
         names, texts, tokens = [], [], 0
 
         def rows() -> pa.RecordBatch:
             nonlocal following
-            sequences = pack_shard(texts)
+            sequences = pack_shard(texts, corpus)
             flat = [(names[k], s, n, len(texts[k]), following + i) for i, q in enumerate(sequences) for k, s, n in q]
             offsets = [sum(p[2] for p in q[:j]) for q in sequences for j in range(len(q))]
             pieces = [texts[k][s : s + n] for q in sequences for k, s, n in q]
@@ -217,14 +289,14 @@ def _packed(definition: str, with_ids: bool) -> callable:
                 out["ids"] = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(pieces).astype(np.int32)))
             return pa.RecordBatch.from_pydict(out)
 
-        for batch in slices(batches):
-            for name, ids in zip(batch.column("doc_id").to_pylist(), tokenizer.encode(batch.column("text"))):
+        for batch in batches:
+            for name, ids in zip(batch.column("doc_id").to_pylist(), _ids(batch)):
                 names.append(name)
-                texts.append(np.append(ids, np.uint32(END_ID)))
-                tokens += len(ids) + 1
-            if tokens >= SHARD_TOKENS:
-                yield rows()
-                names, texts, tokens = [], [], 0
+                texts.append(ids)
+                tokens += len(ids)
+                if tokens >= SHARD_TOKENS:
+                    yield rows()
+                    names, texts, tokens = [], [], 0
         if names:
             yield rows()
 
@@ -238,13 +310,19 @@ def pack_documents(docs: DataFrame, tokenizer: str, with_ids: bool = True) -> Da
     words; the file is sent to the tasks.  Every row of docs (doc_id, text) is
     one document, ended by END_ID; a null text holds that id alone.  Sequences
     have WINDOW tokens, or fewer by a power of two at the end of a shard.
-    Nothing is shuffled: shards are made of rows that are stored together.
+    Documents are shuffled by range of their strongest tokens, so how they are
+    stored does not matter.
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
     numbers = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
     kinds = ", ".join(f"{c} long" for c in numbers) + (", ids array<int>" if with_ids else "")
-    return docs.select("doc_id", "text").mapInArrow(_packed(definition, with_ids), kinds)
+    tokenised = cut_lineage(docs.select("doc_id", "text").mapInArrow(_tokenised(definition), "doc_id long, packed binary, n_tokens long"))
+    corpus = corpus_of(tokenised, Tokenizer.from_str(definition).get_vocab_size())
+    tops = [f"top{k}" for k in range(STRONGEST)]
+    ranked = tokenised.mapInArrow(_with_strongest(corpus), "doc_id long, packed binary, n_tokens long, " + ", ".join(f"{t} long" for t in tops))
+    order = [*tops, F.xxhash64("doc_id")]
+    return ranked.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "packed", "n_tokens").mapInArrow(_packed(corpus, with_ids), kinds)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

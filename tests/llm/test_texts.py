@@ -151,6 +151,19 @@ def test_packing_holds_every_token_once(docs, empty):
     assert pack_documents(empty, path).count() == 0
 
 
+def test_packing_brings_related_documents_together(spark):
+    """Documents of a topic stand in different partitions, and each fills half a window."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    topics = ["river", "engine", "violin", "castle", "garden", "planet", "doctor", "market"]
+    rows = [(i, f"{topics[i % 8]} and the " * 682 + "it") for i in range(32)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(8, "doc_id")
+    windows = {}
+    for r in pack_documents(docs, path, with_ids=False).collect():
+        windows.setdefault(r["sequence_id"], Counter())[r["doc_id"] % 8] += r["length"]
+    alike = sum(max(w.values()) for w in windows.values())
+    assert alike >= 0.8 * sum(sum(w.values()) for w in windows.values())
+
+
 def test_mixing_keeps_all_and_meets_the_limit(spark, empty):
     rows = [(i, "a b c d " * 5, "large" if i % 10 else "small") for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
