@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from graphfold.llm.words import find_words, slices, text_bytes
 from graphfold.session import cut_lineage
 
-#: Parts of each source's permutation; passes end at a part's edge, so budgets hold to about a thousandth.
+#: Parts of each source's permutation, whose tokens are counted; within a part documents are placed by hash.
 PARTS = 1024
 BLOCK_TOKENS = 1 << 20
 #: Halvings of the exponent's range that one pass over the source shares looks ahead, and passes.
@@ -61,11 +61,11 @@ def find_exponent(shares: DataFrame, max_repeats: float, entropy: float | None =
 
 
 def mixing_plan(docs: DataFrame, max_repeats: float = 2.0, entropy: float | None = None) -> DataFrame:
-    """Rows (source, part, weight, repeats, start): how often each part of each source is read.
+    """Rows (source, part, weight, repeats, start, width): how often each part of each source is read.
 
     Every document is read at least once; the token budget is the smallest
     that allows it at the mixture's weights.  start is the share of the
-    source's tokens before the part.
+    source's tokens before the part, and width the share in it.
     """
     light = docs.select("doc_id", "source", "text").mapInArrow(_count_words, "doc_id long, source string, n_tokens long")
     parts = cut_lineage(light.groupBy("source", _part().alias("part")).agg(F.sum("n_tokens").alias("tokens")))
@@ -80,7 +80,7 @@ def mixing_plan(docs: DataFrame, max_repeats: float = 2.0, entropy: float | None
     planned = parts.withColumn("before", before).join(weights, F.col("source").eqNullSafe(F.col("_source")), "left")
     return planned.select(
         "source", "part", F.coalesce("weight", F.lit(0.0)).alias("weight"), F.coalesce("repeats", F.lit(1.0)).alias("repeats"),
-        F.coalesce(F.col("before") / F.col("total"), F.lit(0.0)).alias("start"),
+        F.coalesce(F.col("before") / F.col("total"), F.lit(0.0)).alias("start"), F.coalesce(F.col("tokens") / F.col("total"), F.lit(0.0)).alias("width"),
         F.lit(float(tokens)).alias("corpus_tokens"), F.coalesce(F.col("total") / F.lit(float(tokens or 1)), F.lit(0.0)).alias("share"),
     )
 
@@ -100,11 +100,13 @@ def mix_sources(docs: DataFrame, plan: DataFrame, block_tokens: int = BLOCK_TOKE
     """
     part = plan.select(*[F.col(c).alias(f"_{c}") for c in plan.columns])
     each = docs.withColumn("_at", _part()).join(part, (F.col("_at") == F.col("_part")) & F.col("source").eqNullSafe(F.col("_source")))
-    times = F.greatest(F.ceil(F.col("_repeats") - F.col("_start") - 1e-9), F.lit(1)).cast("int")
+    within = F.pmod(F.xxhash64("doc_id", F.lit("place")), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    each = each.withColumn("_place", F.col("_start") + F.col("_width") * within)
+    times = F.greatest(F.ceil(F.col("_repeats") - F.col("_place") - 1e-9), F.lit(1)).cast("int")
     budget = F.col("_corpus_tokens") * F.when(F.col("_weight") > 0, F.col("_share") * F.col("_repeats") / F.col("_weight")).otherwise(1.0)
     blocks = F.greatest(F.ceil(budget / block_tokens), F.lit(1))
     each = each.withColumn("copy", F.explode(F.sequence(F.lit(0), times - 1))).withColumn("weight", F.col("_weight"))
-    block = F.least(F.floor((F.col("copy") + F.col("_start")) / F.col("_repeats") * blocks), blocks - 1)
+    block = F.least(F.floor((F.col("copy") + F.col("_place")) / F.col("_repeats") * blocks), blocks - 1)
     return each.withColumn("block", block).select(*docs.columns, "weight", "copy", "block")
 
 

@@ -174,6 +174,13 @@ def test_mixing_keeps_all_and_meets_the_limit(spark, empty):
     assert mix_sources(empty, mixing_plan(empty)).count() == 0
 
 
+def test_mixing_reaches_every_block(spark):
+    docs = spark.range(30_000).selectExpr("id doc_id", "'a b c d' text", "'one' source")
+    mixed = mix_sources(docs, mixing_plan(docs), block_tokens=40)
+    sizes = [r["count"] for r in mixed.groupBy("block").count().collect()]
+    assert sum(sizes) == 30_000 and len(sizes) >= 2990 and max(sizes) < 40
+
+
 def test_likelihood_prefers_the_order_of_the_corpus(spark, empty):
     line = lambda i: " ".join(WORDS[(i * 7 + k) % 40] for k in range(200))
     docs = spark.createDataFrame([(i, line(i)) for i in range(4000)], "doc_id long, text string")
