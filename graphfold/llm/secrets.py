@@ -9,7 +9,6 @@ empty.  Each layer is scanned with the same patterns.
 from __future__ import annotations
 
 import base64
-import binascii
 import hashlib
 import re
 import zlib
@@ -30,6 +29,8 @@ LEAST = {"assign": 8, "access": 16}
 URL = re.compile(r"(?<![^\s\"'<>])[^\s\"'<>]*%[0-9A-Fa-f]{2}[^\s\"'<>]*")
 UNICODE = re.compile(r"(?<![\x21-\x7e])(?:[\x21-\x7e]*?\\u[0-9A-Fa-f]{4})+[\x21-\x7e]*")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}={0,2}")
+#: A base64 run wrapped over lines; each further line holds nothing else, or ends with padding or a closing mark.
+WRAPPED = re.compile(r"""(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}+(?:\r?\n[ \t]*[A-Za-z0-9+/_-]++(?=[="'<>,;)\]}]|[ \t]*(?:\r?\n|\Z)))+={0,2}""")
 #: Bytes of a compressed run unfolded at a time; longer ones are scanned in several overlapping parts.
 WINDOW = 1 << 22
 
@@ -62,19 +63,18 @@ def _inflate(data: bytes) -> Iterator[bytes]:
 
 
 def _from_base64(run: str) -> Iterator[str]:
-    """The readable texts a base64 run holds, also compressed ones; nothing for other runs."""
+    """What a base64 run holds, unfolded if compressed; bytes that are no text are replaced."""
     body = run.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(body) % 4 == 1:
-        return
-    try:
-        data = base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
-        packed = data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0
-        for part in _inflate(data) if packed else [data]:
-            text = part.decode("utf-8", "replace" if packed else "strict")
-            if all(c.isprintable() or c.isspace() for c in text[:200]):
-                yield text
-    except (binascii.Error, UnicodeDecodeError, zlib.error):
-        return
+    body = body[: len(body) - (len(body) % 4 == 1)]
+    data = base64.b64decode(body + "=" * (-len(body) % 4))
+    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0:
+        try:
+            for part in _inflate(data):
+                yield part.decode("utf-8", "replace")
+            return
+        except zlib.error:  # damaged, or not compressed after all
+            pass
+    yield data.decode("utf-8", "replace")
 
 
 def layers(text: str) -> Iterator[tuple[int, int, str]]:
@@ -85,6 +85,9 @@ def layers(text: str) -> Iterator[tuple[int, int, str]]:
     if "\\u" in text:
         for m in UNICODE.finditer(text):
             yield m.start(), m.end(), _unescape(m[0])
+    for m in WRAPPED.finditer(text):
+        for inner in _from_base64("".join(m[0].split())):
+            yield m.start(), m.end(), inner
     for m in BASE64.finditer(text):
         if not m[0].isalpha() or len(m[0]) >= 24 and not (m[0].islower() or m[0].isupper()):
             for inner in _from_base64(m[0]):

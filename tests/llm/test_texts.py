@@ -5,9 +5,11 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import math
 import os
 import re
+import tarfile
 import zlib
 from collections import Counter
 from random import Random
@@ -114,6 +116,21 @@ def test_secrets_behind_layers(spark, docs):
     assert {r["base_sha256"] for r in scan_documents(docs).collect()} == {none}
 
 
+def test_secrets_in_archives_and_wrapped_base64():
+    secret = b'password = "not-a-real-one"'  # made up for the test
+    noise = Random(4).randbytes(300)
+    file = io.BytesIO()
+    with tarfile.open(fileobj=file, mode="w:gz") as archive:
+        for name, data in (("noise", noise), ("settings", secret)):
+            entry = tarfile.TarInfo(name)
+            entry.size = len(data)
+            archive.addfile(entry, io.BytesIO(data))
+    for data in (file.getvalue(), b"\0" + secret, b"some words before it, so that a line ends in " + secret):
+        plain, wrapped = base64.b64encode(data).decode(), base64.encodebytes(data).decode().strip()
+        assert (4, 4 + len(plain), "assign") in find_secrets(f"see {plain} end")[1]
+        assert (4, 4 + len(wrapped), "assign") in find_secrets(f"see\n{wrapped}\nThe end.")[1]
+
+
 def test_repeats_leave_the_first(spark, empty):
     passage = " ".join(WORDS[:20]) + ". " + " ".join(WORDS[20:40]) + ". " + " ".join(WORDS[40:60]) + "."
     rows = [(2, f"Before this. {passage} After."), (1, passage), (3, None), (4, "Short one. Short two."), (5, "Short one. Short two.")]
