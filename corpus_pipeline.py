@@ -47,13 +47,15 @@ def secret_masking(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, those of small sources up to twice, so that sources come near to equal weights."""
-    return mix_sources(docs, mixing_plan(docs)).select(*docs.columns)
+    """All documents, those of small sources up to twice, so that sources come near to equal weights, with copy and block."""
+    return mix_sources(docs, mixing_plan(docs)).select(*docs.columns, "copy", "block")
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token pieces of all documents in sequences of 4096."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """The token pieces of all documents in sequences of 4096, which are stored in the order of their blocks."""
+    packed = cut_lineage(pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    order = ["block", F.xxhash64("sequence_id"), "sequence_id"]
+    return packed.repartitionByRange(*order).sortWithinPartitions(*order, "offset")
 
 
 STAGES = [

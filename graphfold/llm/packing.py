@@ -224,7 +224,7 @@ def _tokenised(definition: str) -> callable:
         for batch in slices(batches):
             texts = [np.append(ids, np.uint32(END_ID)).astype("<u4") for ids in tokenizer.encode(batch.column("text"))]
             packed = pa.array([pa.compress(t.tobytes(), "zstd", asbytes=True) for t in texts], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), packed, pa.array([len(t) for t in texts], pa.int64())], ["doc_id", "packed", "n_tokens"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), packed, pa.array([len(t) for t in texts], pa.int64()), batch.column("copy"), batch.column("block")], ["doc_id", "packed", "n_tokens", "copy", "block"])
 
     return run
 
@@ -271,7 +271,7 @@ def _packed(corpus: Corpus, with_ids: bool) -> callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         context = TaskContext.get()
         following = (context.partitionId() if context else 0) << 33
-        names, texts, tokens = [], [], 0
+        names, texts, blocks, tokens, copy = [], [], [], 0, None
 
         def rows() -> pa.RecordBatch:
             nonlocal following
@@ -283,6 +283,7 @@ def _packed(corpus: Corpus, with_ids: bool) -> callable:
             doc, start, size, whole, sequence = zip(*flat)
             crc = [zlib.crc32(np.ascontiguousarray(p, "<u4")) for p in pieces]
             columns = {"doc_id": doc, "start": start, "length": size, "ids_crc32": crc, "doc_tokens": whole, "sequence_id": sequence, "offset": offsets}
+            columns["block"] = [blocks[q[0][0]] for q in sequences for _ in q]
             out = {c: pa.array(v, pa.int64()) for c, v in columns.items()}
             if with_ids:
                 ends = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
@@ -290,13 +291,15 @@ def _packed(corpus: Corpus, with_ids: bool) -> callable:
             return pa.RecordBatch.from_pydict(out)
 
         for batch in batches:
-            for name, ids in zip(batch.column("doc_id").to_pylist(), _ids(batch)):
+            for name, ids, of, block in zip(batch.column("doc_id").to_pylist(), _ids(batch), batch.column("copy").to_pylist(), batch.column("block").to_pylist()):
+                if names and (tokens >= SHARD_TOKENS or of != copy):
+                    yield rows()
+                    names, texts, blocks, tokens = [], [], [], 0
+                copy = of
                 names.append(name)
                 texts.append(ids)
+                blocks.append(block)
                 tokens += len(ids)
-                if tokens >= SHARD_TOKENS:
-                    yield rows()
-                    names, texts, tokens = [], [], 0
         if names:
             yield rows()
 
@@ -311,18 +314,23 @@ def pack_documents(docs: DataFrame, tokenizer: str, with_ids: bool = True) -> Da
     one document, ended by END_ID; a null text holds that id alone.  Sequences
     have WINDOW tokens, or fewer by a power of two at the end of a shard.
     Documents are shuffled by range of their strongest tokens, so how they are
-    stored does not matter.
+    stored does not matter.  Where docs has copy and block, copies of one
+    document never share a sequence, and block is that of a sequence's first
+    document.
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
-    numbers = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    numbers = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "block")
     kinds = ", ".join(f"{c} long" for c in numbers) + (", ids array<int>" if with_ids else "")
-    tokenised = cut_lineage(docs.select("doc_id", "text").mapInArrow(_tokenised(definition), "doc_id long, packed binary, n_tokens long"))
+    given = [(F.col(c) if c in docs.columns else F.lit(0)).cast("long").alias(c) for c in ("copy", "block")]
+    stored = "doc_id long, packed binary, n_tokens long, copy long, block long"
+    tokenised = cut_lineage(docs.select("doc_id", "text", *given).mapInArrow(_tokenised(definition), stored))
     corpus = corpus_of(tokenised, Tokenizer.from_str(definition).get_vocab_size())
     tops = [f"top{k}" for k in range(STRONGEST)]
-    ranked = tokenised.mapInArrow(_with_strongest(corpus), "doc_id long, packed binary, n_tokens long, " + ", ".join(f"{t} long" for t in tops))
-    order = [*tops, F.xxhash64("doc_id")]
-    return ranked.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "packed", "n_tokens").mapInArrow(_packed(corpus, with_ids), kinds)
+    ranked = tokenised.mapInArrow(_with_strongest(corpus), stored + ", " + ", ".join(f"{t} long" for t in tops))
+    order = ["copy", *tops, F.xxhash64("doc_id")]
+    packed = ranked.repartitionByRange(*order).sortWithinPartitions(*order).drop(*tops).mapInArrow(_packed(corpus, with_ids), kinds)
+    return packed if "block" in docs.columns else packed.drop("block")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import sequence_packing
 from graphfold.llm.chat import escape, format_conversations, read_conversations, unescape
 from graphfold.llm.likelihood import score, train, word_codes
 from graphfold.llm.mixing import mix_sources, mixing_plan
@@ -183,6 +184,18 @@ def test_packing_brings_related_documents_together(spark):
     assert alike >= 0.8 * sum(sum(w.values()) for w in windows.values())
 
 
+def test_training_follows_blocks_and_parts_copies(spark):
+    rows = [(i, " ".join(WORDS[i : i + 90]), copy, (i * 7 + copy * 20) % 40) for i in range(300) for copy in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, copy int, block long")
+    packed = sequence_packing(spark, docs, "").collect()
+    assert [r["block"] for r in packed] == sorted(r["block"] for r in packed) and len({r["block"] for r in packed}) > 5
+    windows = {}
+    for r in packed:
+        windows.setdefault(r["sequence_id"], []).append(r["doc_id"])
+    assert all(len(set(w)) == len(w) for w in windows.values())
+    assert sum(r["length"] for r in packed if r["start"] + r["length"] <= r["doc_tokens"]) == 2 * sum({r["doc_id"]: r["doc_tokens"] for r in packed}.values())
+
+
 def test_mixing_keeps_all_and_meets_the_limit(spark, empty):
     rows = [(i, "a b c d " * 5, "large" if i % 10 else "small") for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
