@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphfold import vocab
-from graphfold.functions.terms import DECIMAL_TYPE, decimal_value, iso_instant
+from graphfold.functions.terms import DECIMAL_TYPE, decimal_value, iso_instant, utc_date
 from graphfold.operators.match import edges, node_attributes, nodes_of_type, required_property
 
 PORTFOLIO_TYPE = "struct<id:string,type:string,label:string>"
@@ -411,23 +411,26 @@ def position_valuation_history(flat: DataFrame) -> DataFrame:
     )
 
 
-_DATED_BATCH = r"^landing/jsonld/([^/]+)/(\d{4}-\d{2}-\d{2})/.*$"
+_FEED = r"^(?:landing/jsonld/)?([^/]*)"
+_DAY_IN_NAME = r"^landing/jsonld/[^/]+/(\d{4}-\d{2}-\d{2})/"
 
 
-def batch_changes(positions: DataFrame, flat: DataFrame) -> DataFrame:
+def batch_changes(positions: DataFrame, flat: DataFrame, docs: DataFrame | None = None) -> DataFrame:
     """Per custodian feed and business day, positions added, removed or revalued since the previous day.
 
-    Batches named landing/jsonld/<feed>/<yyyy-MM-dd>/... belong to a feed and
-    day; other batches are left out.  A day's state is the union of its
-    batches: each (portfolio, position) with the shares of its latest
+    A batch belongs to the feed in its name (landing/jsonld/<feed>/...) and to
+    the latest as_of day of its documents in docs (batch, as_of); the date in
+    its name counts only where there is none.  A day's state is the union of
+    its batches: each (portfolio, position) with the shares of its latest
     valuation that day.  'revalued' means present on both days with
     different shares.
     """
     def dated(df: DataFrame) -> DataFrame:
-        return df.filter(F.col("batch").rlike(_DATED_BATCH)).withColumns({
-            "feed": F.regexp_extract("batch", _DATED_BATCH, 1),
-            "day": F.regexp_extract("batch", _DATED_BATCH, 2).try_cast("date"),
-        }).filter(F.col("day").isNotNull())
+        day = F.regexp_extract("batch", _DAY_IN_NAME, 1).try_cast("date")
+        if docs is not None:
+            df = df.join(docs.groupBy("batch").agg(F.max(utc_date("as_of")).alias("_as_of")), "batch", "left")
+            day = F.coalesce("_as_of", day)
+        return df.withColumns({"feed": F.regexp_extract("batch", _FEED, 1), "day": day}).filter(F.col("day").isNotNull())
 
     held = dated(nested_select(positions)).select("feed", "day", "portfolio_id", "position_id").distinct()
     shares = (

@@ -975,19 +975,18 @@ FROM rows WINDOW w AS (PARTITION BY portfolio_id, position_id ORDER BY nav_time,
 ORACLES["position_valuation_history"] = POSITION_VALUATION_HISTORY_SQL
 
 BATCH_CHANGES_SQL = f"""WITH {_VALUATIONS_CTE},
+feeds AS (
+  SELECT batch, regexp_extract(batch, '^(?:landing/jsonld/)?([^/]*)', 1) AS feed,
+         coalesce(max(CAST(timezone('UTC', as_of) AS DATE)),
+           TRY_CAST(regexp_extract(batch, '^landing/jsonld/[^/]+/(\\d{{4}}-\\d{{2}}-\\d{{2}})/', 1) AS DATE)) AS day
+  FROM ld_documents GROUP BY batch),
 held AS (
-  SELECT DISTINCT regexp_extract(batch, '^landing/jsonld/([^/]+)/(\\d{{4}}-\\d{{2}}-\\d{{2}})/.*$', 1) AS feed,
-         TRY_CAST(regexp_extract(batch, '^landing/jsonld/([^/]+)/(\\d{{4}}-\\d{{2}}-\\d{{2}})/.*$', 2) AS DATE) AS day,
-         node AS portfolio_id, target AS position_id
-  FROM positions WHERE regexp_full_match(batch, 'landing/jsonld/([^/]+)/(\\d{{4}}-\\d{{2}}-\\d{{2}})/.*')),
+  SELECT DISTINCT feed, day, node AS portfolio_id, target AS position_id FROM positions JOIN feeds USING (batch)),
 ranked AS (
-  SELECT regexp_extract(batch, '^landing/jsonld/([^/]+)/(\\d{{4}}-\\d{{2}}-\\d{{2}})/.*$', 1) AS feed,
-         TRY_CAST(regexp_extract(batch, '^landing/jsonld/([^/]+)/(\\d{{4}}-\\d{{2}}-\\d{{2}})/.*$', 2) AS DATE) AS day,
-         portfolio_id, position_id, shares,
-         row_number() OVER (PARTITION BY regexp_extract(batch, '^landing/jsonld/([^/]+)/(\\d{{4}}-\\d{{2}}-\\d{{2}})/.*$', 1),
-           regexp_extract(batch, '^landing/jsonld/([^/]+)/(\\d{{4}}-\\d{{2}}-\\d{{2}})/.*$', 2), portfolio_id, position_id
+  SELECT feed, day, portfolio_id, position_id, shares,
+         row_number() OVER (PARTITION BY feed, day, portfolio_id, position_id
            ORDER BY nav_time DESC, valuation_id DESC, batch DESC) AS rn
-  FROM flat WHERE nav_time IS NOT NULL AND regexp_full_match(batch, 'landing/jsonld/([^/]+)/(\\d{{4}}-\\d{{2}}-\\d{{2}})/.*')),
+  FROM flat JOIN feeds USING (batch) WHERE nav_time IS NOT NULL),
 state AS (SELECT h.feed, h.day, h.portfolio_id, h.position_id, r.shares FROM held h
           LEFT JOIN ranked r ON r.rn = 1 AND r.feed = h.feed AND r.day = h.day
             AND r.portfolio_id = h.portfolio_id AND r.position_id = h.position_id

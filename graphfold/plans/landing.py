@@ -645,4 +645,4 @@ def batch_changes(spark, folder):
     g = ld_graph(spark, folder)
     positions = holdings.portfolio_positions(g)
     flat = holdings.position_valuations_flat(holdings.held_positions(g, positions))
-    return holdings.batch_changes(positions, flat)
+    return holdings.batch_changes(positions, flat, read(spark, folder, "ld_documents"))

@@ -213,3 +213,19 @@ def test_batch_changes_between_feed_days(spark):
         ("added", "P", "h3", "1.000000", "None"),
         ("added", "Q", "h9", "1.000000", "None"),
     }
+
+
+def test_batch_changes_of_batches_without_a_date_in_their_name(spark):
+    from graphfold.operators import holdings
+    from graphfold.sources.jsonld import jsonld_scan
+
+    rows = [
+        (1, "landing/jsonld/c1/2026-11-01/run-0/", "a", _valued_doc("P", {"h1": "10"}), "2026-11-01 12:00:00"),
+        (2, "landing/jsonld/c1/index-mandate/", "b", _valued_doc("P", {"h1": "12"}), "2026-11-02 12:00:00"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, batch string, path string, body string, at string").selectExpr("*", "timestamp(at) as_of")
+    g = jsonld_scan(docs)
+    positions = holdings.portfolio_positions(g)
+    flat = holdings.position_valuations_flat(holdings.held_positions(g, positions))
+    changes = holdings.batch_changes(positions, flat, docs).collect()
+    assert [(r.change, str(r.day), str(r.shares), str(r.prev_shares)) for r in changes] == [("revalued", "2026-11-02", "12.000000", "10.000000")]
