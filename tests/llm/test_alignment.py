@@ -92,9 +92,11 @@ def test_repeated_rows_and_no_rows(spark, files):
 def test_fragments_in_any_order(files):
     both, random = Tokenizers(*files), Random(2)
     text = next(t for t in reversed(made_up_texts()) if len(t) > 300)
-    cut = list(chunks(text, 3))
-    assert b"".join((" " + c).encode()[a:b] for c, a, b in cut) == (" " + text).encode()
-    parts = [chunk_fragment(both, a[0], b[0], s[0], begin, end) for c, begin, end in cut for a, b, s in [both.encode([c])]]
+    whole = (" " + text).encode()
+    for size in (3, 11, 100):
+        assert b"".join((" " + c).encode()[a:b] for c, a, b in chunks(text, size)) == whole
+    (a,), (b,), (spelt,) = both.encode([text])
+    parts = [chunk_fragment(both, a, b, spelt, at, at + 2) for at in range(0, len(whole), 2)]  # most of them within a word
     assert any(not p.cut for p in parts) and any(len(p.head[0]) + len(p.head[1]) for p in parts if p.cut)
     results = []
     for _ in range(5):
