@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graphfold.llm.packing import ragged
-from graphfold.llm.words import LOWER, PIECE, find_words, hash_words, mix, slices, text_bytes
+from graphfold.llm.words import LOWER, find_words, hash_words, mix, slices, text_bytes
 from graphfold.session import cut_lineage
 
 LONGEST = 4
@@ -32,8 +32,10 @@ UNKNOWN = "und"
 BREAKS = np.zeros(256, bool)
 BREAKS[list(b".,;:!?\n\x0b\x0c\r")] = True
 PLAIN = np.where(BREAKS, 32, LOWER).astype(np.uint8)
+#: Bytes of text whose phrases are found at once; the arrays made for them take about 100 times as much.
+PIECE = 1 << 19
 #: Phrases a task holds before it passes them on, and in one row of what it passes on.
-HELD, IN_ROW = 1 << 22, 2048
+HELD, IN_ROW = 1 << 21, 2048
 #: Bytes of text for each partition of summaries.
 PARTITION_BYTES = 1 << 25
 #: The bit map takes 64 MB at most; with more survivors it only lets more phrases through to the second pass.
@@ -81,7 +83,7 @@ def _lang_hash(lang: str) -> int:
 
 def read_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Phrases, list[str]]]:
     """The phrases of all texts, some MB of text at a time, with the language of each row; a long text is cut at breaks."""
-    for batch in slices(batches):
+    for batch in slices(batches, most=PIECE):
         raw, rows = text_bytes(batch.column("text"))
         langs = batch.column("lang").to_pylist()
         hashes = np.array([_lang_hash(lang) for lang in langs], np.uint64)
@@ -160,7 +162,7 @@ class MisraGries:
     def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
         self.waiting.append((keys, counts))
         self.size += len(keys)
-        if self.size > max(self.capacity, HELD // 4):
+        if self.size > max(self.capacity, HELD // 2):
             self.merge()
 
     def merge(self) -> None:
@@ -243,7 +245,7 @@ def count_survivors(bit_map, total_bits: int):
             place = np.insert(place, where[new], np.arange(len(counts), len(counts) + len(which)))
             known = np.insert(known, where[new], hashes[new])
             counts = np.concatenate([counts, n[new]])
-            if len(known) > HELD // 4:
+            if len(known) > HELD // 2:
                 yield from counted()
                 known, place, counts, kept = known[:0], place[:0], counts[:0], []
         yield from counted()
