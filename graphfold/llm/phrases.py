@@ -37,7 +37,7 @@ PIECE = 1 << 19
 #: Phrases a task holds before it passes them on, and in one row of what it passes on.
 HELD, IN_ROW = 1 << 21, 2048
 #: Bytes of text for each partition of summaries.
-PARTITION_BYTES = 1 << 25
+PARTITION_BYTES = 1 << 23
 #: The bit map takes 64 MB at most; with more survivors it only lets more phrases through to the second pass.
 MOST_BITS = 29
 
