@@ -59,18 +59,19 @@ def nodes_of_type(g: DataFrame, cls: str) -> DataFrame:
     )
 
 
-def edges(g: DataFrame, predicate: str, source: str = "node", target: str = "target") -> DataFrame:
-    """(batch, source, target) for every triple of one predicate that leads to a node, each pair once."""
+def edges(g: DataFrame, predicate: str, source: str = "node", target: str = "target", to_nodes: bool = False) -> DataFrame:
+    """(batch, source, target) for every triple of one predicate, each pair once; with to_nodes, literals are no targets."""
+    wanted = F.col("p") == predicate
     return (
-        g.filter((F.col("p") == predicate) & (F.col("o_kind") != "literal"))
+        g.filter(wanted & (F.col("o_kind") != "literal") if to_nodes else wanted)
         .select("batch", F.col("s").alias(source), F.col("o").alias(target))
         .distinct()
     )
 
 
 def follow_edge(g: DataFrame, nodes: DataFrame, predicate: str) -> DataFrame:
-    """(batch, node, target) for each edge of predicate leaving a node of the same batch."""
-    return edges(g, predicate).join(nodes.select("batch", "node").distinct(), ["batch", "node"], "left_semi")
+    """(batch, node, target) for each edge of predicate from one of the nodes to a node of the same batch."""
+    return edges(g, predicate, to_nodes=True).join(nodes.select("batch", "node").distinct(), ["batch", "node"], "left_semi")
 
 
 def describe_nodes(g: DataFrame, nodes: DataFrame) -> DataFrame:

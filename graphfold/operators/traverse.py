@@ -51,7 +51,7 @@ def _reach(start: DataFrame, links: DataFrame, root: str = "root") -> DataFrame:
 def portfolio_links(g: DataFrame) -> DataFrame:
     """(batch, src, dst) hasConstituent edges between two portfolios of the same batch."""
     ports = portfolios(g)
-    e = edges(g, vocab.HAS_CONSTITUENT, "src", "dst")
+    e = edges(g, vocab.HAS_CONSTITUENT, "src", "dst", to_nodes=True)
     return (
         e.join(ports.withColumnRenamed("node", "src"), ["batch", "src"], "left_semi")
         .join(ports.withColumnRenamed("node", "dst"), ["batch", "dst"], "left_semi")

@@ -151,7 +151,8 @@ def follow_edge(spark, folder):
 
 
 def _targets(g):
-    return holdings.constituent_edges(g).select("batch", F.col("target").alias("node")).distinct()
+    edges = match.follow_edge(g, holdings.portfolios(g), vocab.HAS_CONSTITUENT)
+    return edges.select("batch", F.col("target").alias("node")).distinct()
 
 
 def describe_nodes(spark, folder):

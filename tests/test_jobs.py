@@ -229,3 +229,51 @@ def test_batch_changes_of_batches_without_a_date_in_their_name(spark):
     flat = holdings.position_valuations_flat(holdings.held_positions(g, positions))
     changes = holdings.batch_changes(positions, flat, docs).collect()
     assert [(r.change, str(r.day), str(r.shares), str(r.prev_shares)) for r in changes] == [("revalued", "2026-11-02", "12.000000", "10.000000")]
+
+
+def _nt(pid, tag, *held):
+    # Made-up statements for the test.
+    s, typed = f"<https://custody.example.test/{pid}>", "<http://www.w3.org/1999/02/22-rdf-syntax-ns#type>"
+    lines = [f"{s} {typed} <{FUND}> ."] + [f"{s} <{CTX['fibo-fnd-arr-arr']}hasConstituent> {h} ." for h in held]
+    return "\n".join(lines + [f'{s} <{CTX["lcc-lr"]}hasTag> "{tag}" .'] * bool(tag))
+
+
+def test_folder_job_reads_both_syntaxes_and_transforms(spark, tmp_path):
+    texts = {
+        "day 1+2/a.jsonld": _doc("P1", "Alpha", ["h1"]), "day 1+2/b.nt": _nt("P2", "Beta", "_:x", "<http://h2>"),
+        "day 1+2/c.nt": _nt("P2", "Beta", "_:x"), "day 1+2/notes.txt": "not read",
+        "single.nt": _nt("P3", "Gamma", "<http://h3>") + "\njunk", "other.nt": _nt("P9", "Other", "<http://h9>"),
+        "bad/a.jsonld": "{", "bad/b.jsonld": _doc("P4", "Delta", ["h4"]), "empty/a.nt": "# nothing\n", "untagged.nt": _nt("P5", None, "<http://h5>"),
+    }
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text.replace('"@graph"', '\n"@graph"'))  # documents of several lines
+    t = job_tables(spark, "foldertest")
+    runs = {b: f"r-{b}" for b in ("day 1+2/", "single.nt", "bad", "empty", "untagged.nt", "nowhere")}
+    rows = holdings_job.run_holdings_job_folder(spark, str(tmp_path), runs, t, transform=lambda d: d.withColumn("env", F.lit("x")))
+    got = {(r.run_id, r.Portfolio.id[-2:], r.Position.id[-2:], r.env) for r in rows.collect()}
+    assert got == {("r-day 1+2/", "P1", "h1", "x"), ("r-day 1+2/", "P2", "h2", "x"), ("r-day 1+2/", "P2", "_x", "x"), ("r-single.nt", "P3", "h3", "x")}
+    assert rows.count() == 5  # the blank nodes of b.nt and c.nt differ
+    assert spark.table(t.positions).where("env = 'x'").count() == 5
+    assert {(r.batch, r.code) for r in spark.table(t.failures).collect()} == {
+        ("bad", "unreadable"), ("empty", "empty"), ("untagged.nt", "missing_tag"), ("nowhere", "missing")}
+    assert {r.batch for r in spark.table(t.manifest).where("processState = 'complete'").collect()} == {"day 1+2/", "single.nt"}
+    assert {(r.batch, r.malformed) for r in spark.table(t.line_counts).collect()} == {("day 1+2/", 0), ("single.nt", 1), ("untagged.nt", 0)}
+
+
+def test_ntriples_job_keeps_literal_constituents(spark):
+    lines = spark.createDataFrame([("f", x) for x in _nt("P1", "A", '"a literal"', '"a literal"@en', "<http://h>").split("\n")], "batch string, line string")
+    t = job_tables(spark, "nttest")
+    runs = spark.createDataFrame([("f", "r"), ("g", "r")], "batch string, run_id string")
+    rows = holdings_job.run_holdings_job_ntriples(lines, runs, t).collect()
+    assert sorted(r.Position.id for r in rows) == ["a literal", "http://h"]
+    assert [(r.batch, r.code) for r in spark.table(t.failures).collect()] == [("g", "empty")]
+
+
+def test_follow_edge_leads_to_nodes_only(spark):
+    from graphfold.operators.holdings import portfolios
+    from graphfold.operators.match import follow_edge
+    from graphfold.sources.ntriples import ntriples_scan
+
+    g = ntriples_scan(spark.createDataFrame([("f", x) for x in _nt("P1", "A", '"a literal"', "<http://h>").split("\n")], "batch string, line string"))
+    assert [r.target for r in follow_edge(g, portfolios(g), CTX["fibo-fnd-arr-arr"] + "hasConstituent").collect()] == ["http://h"]
