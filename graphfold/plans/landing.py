@@ -609,12 +609,11 @@ def nt_stream_ingest(spark, folder):
 
 
 def positions_stream(spark, folder):
-    """Streams documents and manifest rows; a batch's positions are rebuilt when it completes."""
+    """Streams documents and manifest rows; completed batches hold the positions of all their documents so far."""
     from graphfold.streaming import ingest
     base = scratch_path(spark, "positions_stream")
-    ingest.land_documents(stream_table(spark, folder, "ld_documents"), f"{base}/documents", f"{base}/cp-docs")
     return ingest.positions_stream(
-        stream_table(spark, folder, "manifest_log"), f"{base}/documents", f"{base}/positions", f"{base}/cp-manifest")
+        stream_table(spark, folder, "ld_documents"), stream_table(spark, folder, "manifest_log"), base, f"{base}/checkpoint")
 
 
 def manifest_stream_status(spark, folder):

@@ -78,13 +78,13 @@ def test_reload_replaces_a_batch_and_keeps_it_when_a_load_fails(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "positions")
     for run in ("a", "b"):
         rows = holdings_job.run_holdings_job(docs, run_ids(good, run), job_tables(spark, "reload"))
-        holdings_job.replace_batches(spark, rows, path)
+        holdings_job.replace_batches(rows, path)
     table = spark.read.parquet(path)
     assert table.count() == 3
     assert {r.run_id.split("-")[0] for r in table.collect()} == {"b"}
     failed = holdings_job.run_holdings_job(docs, run_ids(spark.createDataFrame([("untagged/",)], "batch string"), "c"),
                                            job_tables(spark, "reload"))
-    holdings_job.replace_batches(spark, failed, path)
+    holdings_job.replace_batches(failed, path)
     assert spark.read.parquet(path).count() == 3
 
 
