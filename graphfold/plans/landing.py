@@ -113,6 +113,11 @@ def csv_header_drift(spark, folder):
     return csv_text.csv_header_drift(read(spark, folder, "csv_lines"))
 
 
+def csv_schema_infer(spark, folder):
+    """Each extract's columns and the narrowest type that all their values fit."""
+    return csv_text.csv_schema_infer(read(spark, folder, "csv_lines"))
+
+
 def iri_expand(spark, folder):
     """Every property key and node type used in each document, with its expansion."""
     return jsonld.document_terms(read(spark, folder, "ld_documents")).select("doc_id", "term", "iri")
