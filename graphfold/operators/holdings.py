@@ -7,6 +7,9 @@ object text, which makes results independent of partitioning.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -219,13 +222,11 @@ def latest_position_valuation(flat: DataFrame) -> DataFrame:
     )
 
 
-def position_assets(g: DataFrame, positions: DataFrame) -> DataFrame:
-    """The instrument each position owns, with names, issuer, country, identifiers, classes and ratings."""
-    owned = (
-        edges(g, vocab.HAS_OWNED_ASSET, "position", "asset")
-        .join(_position_ids(positions), ["batch", "position"], "left_semi")
-        .groupBy("batch", "position").agg(F.min("asset").alias("asset"))
-    )
+def asset_attributes(g: DataFrame) -> DataFrame:
+    """(batch, asset) with the short name, issuer, country, identifiers, classes and ratings that its triples state.
+
+    A text is null and an array empty where nothing is stated.
+    """
     links = (
         g.filter(F.col("p").isin(vocab.HAS_SHORT_NAME, vocab.IS_ISSUED_BY, vocab.HAS_COUNTRY_OF_RISK,
                                  vocab.IS_IDENTIFIED_BY, vocab.IS_CLASSIFIED_BY, vocab.HAS_RATING_SCORE))
@@ -236,7 +237,7 @@ def position_assets(g: DataFrame, positions: DataFrame) -> DataFrame:
         .select("batch", F.col("s").alias("target"), F.col("o").alias("tag"))
     )
     tagged = links.join(tags, ["batch", "target"], "left")
-    per_asset = tagged.groupBy("batch", "asset").agg(
+    return tagged.groupBy("batch", "asset").agg(
         F.min(F.when(F.col("p") == vocab.HAS_SHORT_NAME, F.col("tag"))).alias("short_name"),
         F.min(F.when(F.col("p") == vocab.IS_ISSUED_BY, F.col("target"))).alias("issuer"),
         F.min(F.when(F.col("p") == vocab.HAS_COUNTRY_OF_RISK, F.col("target"))).alias("country"),
@@ -244,8 +245,17 @@ def position_assets(g: DataFrame, positions: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set(F.when(F.col("p") == vocab.IS_CLASSIFIED_BY, F.col("target")))).alias("classifications"),
         F.sort_array(F.collect_set(F.when(F.col("p") == vocab.HAS_RATING_SCORE, F.col("tag")))).alias("ratings"),
     )
+
+
+def position_assets(g: DataFrame, positions: DataFrame) -> DataFrame:
+    """The instrument each position owns, with names, issuer, country, identifiers, classes and ratings."""
+    owned = (
+        edges(g, vocab.HAS_OWNED_ASSET, "position", "asset")
+        .join(_position_ids(positions), ["batch", "position"], "left_semi")
+        .groupBy("batch", "position").agg(F.min("asset").alias("asset"))
+    )
     empty = F.array().cast("array<string>")
-    return owned.join(per_asset, ["batch", "asset"], "left").select(
+    return owned.join(asset_attributes(g), ["batch", "asset"], "left").select(
         "batch", "position", "asset", "short_name", "issuer", "country",
         F.coalesce("identifiers", empty).alias("identifiers"),
         F.coalesce("classifications", empty).alias("classifications"),
@@ -253,6 +263,31 @@ def position_assets(g: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
+ATTRIBUTES = ["short_name", "issuer", "country", "identifiers", "classifications", "ratings"]
+
+
+def instrument_master(g: DataFrame, docs: DataFrame) -> DataFrame:
+    """One record per owned instrument: of each attribute the value that the latest batch stating it gives.
+
+    docs: (batch, as_of).  Batches are in the order of their greatest as_of,
+    then of their names.  disputed names the attributes for which batches
+    state different values, batches counts those that state any.  All
+    attributes come from one aggregation that combines before the shuffle.
+    """
+    owned = g.filter((F.col("p") == vocab.HAS_OWNED_ASSET) & (F.col("o_kind") == "iri")).select(F.col("o").alias("asset")).distinct()
+    delivered = docs.groupBy("batch").agg(F.max("as_of").alias("as_of"))
+    stated = asset_attributes(g).join(owned, "asset", "left_semi").join(delivered, "batch")
+    values = {a: F.when(F.size(a) > 0, F.col(a)) if a in ATTRIBUTES[3:] else F.col(a) for a in ATTRIBUTES}
+    seen = stated.groupBy("asset").agg(
+        *(F.max(F.when(v.isNotNull(), F.struct("as_of", "batch", v.alias("value")))).alias(a) for a, v in values.items()),
+        *((F.min(v) != F.max(v)).alias(f"{a}_differs") for a, v in values.items()),
+        F.count(F.when(reduce(or_, (v.isNotNull() for v in values.values())), 1)).alias("batches"))
+    disputed = F.array_sort(F.array_compact(F.array(*(F.when(F.col(f"{a}_differs"), F.lit(a)) for a in ATTRIBUTES))))
+    return owned.join(seen, "asset", "left").select(
+        F.col("asset").alias("instrument"), *(F.col(a)["value"].alias(a) for a in ATTRIBUTES),
+        F.coalesce(disputed, F.array().cast("array<string>")).alias("disputed"), F.coalesce("batches", F.lit(0)).cast("bigint").alias("batches"))
+
+
 def cost_valuations(g: DataFrame, positions: DataFrame) -> DataFrame:
     """One row per (batch, position, cost valuation, acquisition price)."""
     costs = edges(g, vocab.HAS_COST_VALUATION, "position", "cost_valuation").join(

@@ -170,3 +170,25 @@ def null_safe_equal(left: DataFrame, right: DataFrame, columns) -> "F.Column":
         term = left[c].eqNullSafe(right[c])
         cond = term if cond is None else cond & term
     return cond
+
+
+def graph_schema_summary(g: DataFrame) -> DataFrame:
+    """Which classes link to which classes and datatypes, by which predicate, over all batches.
+
+    A node has all its stated classes, or the one class null.  Links are
+    counted per subject before the subject's classes are looked up, and both
+    joins go by node, never by class, so a class may hold most of the graph.
+    links counts triples so linked, subjects the nodes they leave.
+    """
+    typed = (F.col("p") == vocab.RDF_TYPE) & (F.col("o_kind") == "iri")
+    classes = g.filter(typed).groupBy("batch", F.col("s").alias("node")).agg(F.collect_set("o").alias("classes"))
+    links = g.filter(F.col("p") != vocab.RDF_TYPE)
+
+    datatype = F.coalesce("datatype", F.when(F.col("lang").isNotNull(), vocab.RDF_LANG_STRING).otherwise(vocab.XSD_STRING))
+    to_literals = links.filter("o_kind = 'literal'").select("batch", "s", "p", F.lit("datatype").alias("target_kind"), datatype.alias("target"))
+    to_nodes = links.filter("o_kind != 'literal'").withColumnRenamed("o", "node").join(classes, ["batch", "node"], "left").select(
+        "batch", "s", "p", F.lit("class").alias("target_kind"), F.explode_outer("classes").alias("target"))
+    per_subject = to_literals.unionByName(to_nodes).groupBy("batch", F.col("s").alias("node"), "p", "target_kind", "target").agg(F.count(F.lit(1)).alias("links"))
+    return per_subject.join(classes, ["batch", "node"], "left").select(
+        F.explode_outer("classes").alias("subject_class"), F.col("p").alias("predicate"), "target_kind", "target", "links",
+    ).groupBy("subject_class", "predicate", "target_kind", "target").agg(F.sum("links").alias("links"), F.count(F.lit(1)).alias("subjects"))

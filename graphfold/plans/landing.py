@@ -13,11 +13,12 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphfold import vocab
-from graphfold.operators import build, compact, exposure, holdings, match, profile, reports, traverse
+from graphfold.operators import build, compact, exposure, holdings, match, profile, reports, traverse, valuation
 from graphfold.plans import exports, holdings_job, manifest
 from graphfold.session import scratch_path, write_and_read
 from graphfold.sources import csv_text, jsonld, ntriples
@@ -29,43 +30,41 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-# Parsed graphs already stored in this application, by source table and file listing.
-_STORED_GRAPHS: dict[tuple, str] = {}
+# Tables already derived and stored in this application, by name and state of the landed table.
+_STORED: dict[tuple, str] = {}
 
 
-def _fingerprint(spark: SparkSession, path: str) -> tuple:
-    """Names, sizes and modification times of the files under path."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+def _state(spark: SparkSession, path: str) -> tuple:
+    """Size, number of files and modification time of a landed table."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = fs.listFiles(hpath, True)
-    out = []
-    while files.hasNext():
-        f = files.next()
-        out.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
-    return tuple(sorted(out))
+    size = fs.getContentSummary(hpath)
+    return path, size.getLength(), size.getFileCount(), fs.getFileStatus(hpath).getModificationTime()
 
 
-def stored_graph(spark: SparkSession, folder: str, table: str, scan) -> DataFrame:
-    """The parsed triple table of a landed table, written once as Parquet and reused.
+def stored(spark: SparkSession, folder: str, table: str, name: str, build, sort_by: list[str] | None = None) -> DataFrame:
+    """What build() derives from a landed table, written once as Parquet and reused.
 
-    Reports read the graph in several branches and many reports read the
-    same graph, so it is parsed once per application and stored sorted by
-    predicate below the checkpoint folder; later filters on p skip row
-    groups.  A change to the landed files (name, size or time) parses again.
+    Many reports read the same graph or the same valuations, some of them in
+    several branches, so these are computed once per application and stored
+    below the checkpoint folder.  A change to the landed table computes them
+    again.
     """
-    path = f"{folder.rstrip('/')}/{table}.parquet"
-    key = (spark.sparkContext.applicationId, table, _fingerprint(spark, path))
-    stored = _STORED_GRAPHS.get(key)
-    if stored is not None:
+    key = (spark.sparkContext.applicationId, name, _state(spark, f"{folder.rstrip('/')}/{table}.parquet"))
+    if key in _STORED:
         try:
-            return spark.read.parquet(stored)
-        except Exception:
-            _STORED_GRAPHS.pop(key, None)
-    target = scratch_path(spark, f"{table}_graph")
-    g = write_and_read(scan(spark.read.parquet(path)), target, ["p", "batch", "s"])
-    _STORED_GRAPHS[key] = target
-    return g
+            return spark.read.parquet(_STORED[key])
+        except AnalysisException:  # the stored files are gone
+            del _STORED[key]
+    target = scratch_path(spark, name)
+    result = write_and_read(build(), target, sort_by)
+    _STORED[key] = target
+    return result
+
+
+def stored_graph(spark: SparkSession, folder: str, table: str, scan) -> DataFrame:
+    """The distinct triples of a landed table, sorted by predicate so that filters on p skip row groups."""
+    return stored(spark, folder, table, f"{table}_graph", lambda: scan(read(spark, folder, table)), ["p", "batch", "s"])
 
 
 def ld_graph(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,8 +230,9 @@ def held_positions(spark, folder):
 
 
 def position_valuations_flat(spark, folder):
-    """One row per price of each held valuation, for tabular reporting."""
-    return holdings.position_valuations_flat(held_positions(spark, folder))
+    """One row per price of each held valuation, stored once for all reports on values."""
+    return stored(spark, folder, "ld_documents", "valuations",
+                  lambda: holdings.position_valuations_flat(held_positions(spark, folder)))
 
 
 def latest_position_valuation(spark, folder):
@@ -243,7 +243,8 @@ def latest_position_valuation(spark, folder):
 def position_assets(spark, folder):
     """The instrument each position owns, with names, issuer, country, identifiers, classes and ratings."""
     g = ld_graph(spark, folder)
-    return holdings.position_assets(g, holdings.portfolio_positions(g))
+    return stored(spark, folder, "ld_documents", "position_assets",
+                  lambda: holdings.position_assets(g, holdings.portfolio_positions(g)))
 
 
 def cost_valuations(spark, folder):
@@ -278,23 +279,53 @@ def portfolio_market_value(spark, folder):
     return exposure.portfolio_market_value(position_valuations_flat(spark, folder))
 
 
-def _latest_and_assets(spark, folder):
-    g = ld_graph(spark, folder)
-    positions = holdings.portfolio_positions(g)
-    flat = holdings.position_valuations_flat(holdings.held_positions(g, positions))
-    return flat, holdings.latest_position_valuation(flat), holdings.position_assets(g, positions)
-
-
 def issuer_exposure(spark, folder):
     """Latest base-currency market value of positions by issuer."""
-    _, latest, assets = _latest_and_assets(spark, folder)
-    return exposure.issuer_exposure(latest, assets)
+    return exposure.issuer_exposure(latest_position_valuation(spark, folder), position_assets(spark, folder))
 
 
 def country_exposure(spark, folder):
     """Latest base-currency market value by portfolio and country of risk, with shares."""
-    _, latest, assets = _latest_and_assets(spark, folder)
-    return exposure.country_exposure(latest, assets)
+    return exposure.country_exposure(latest_position_valuation(spark, folder), position_assets(spark, folder))
+
+
+def valuation_price_check(spark, folder):
+    """Each position's stated market value against its shares at the instrument's closing price."""
+    return valuation.valuation_price_check(
+        position_valuations_flat(spark, folder), position_assets(spark, folder), instrument_closing_prices(spark, folder))
+
+
+def unrealised_gains(spark, folder):
+    """Each position's latest market value less its cost."""
+    return valuation.unrealised_gains(latest_position_valuation(spark, folder), cost_valuations(spark, folder))
+
+
+def portfolio_top_holdings(spark, folder):
+    """Each portfolio's ten largest holdings with their share of the portfolio."""
+    return valuation.portfolio_top_holdings(latest_position_valuation(spark, folder), position_assets(spark, folder))
+
+
+def _held_shares(spark, folder):
+    return valuation.held_shares(latest_position_valuation(spark, folder), position_assets(spark, folder))
+
+
+def portfolio_value_history(spark, folder):
+    """Today's holdings of every portfolio at each past day's closing prices."""
+    return valuation.portfolio_value_history(_held_shares(spark, folder), read(spark, folder, "price_quotes"))
+
+
+def late_delivery_restatement(spark, folder):
+    """Portfolio values that change once documents that landed late are counted."""
+    docs = read(spark, folder, "ld_documents")
+    late = reports.late_documents(docs).select("doc_id").distinct()
+    in_time = jsonld.jsonld_scan(docs.join(late, "doc_id", "left_anti"))
+    reported = exposure.portfolio_market_value(holdings.position_valuations_flat(holdings.held_positions(write_and_read(in_time, scratch_path(spark, "in_time")))))
+    return valuation.restatement(reported, portfolio_market_value(spark, folder))
+
+
+def instrument_master(spark, folder):
+    """One record per instrument: the latest stated value of each attribute, and those in dispute."""
+    return holdings.instrument_master(ld_graph(spark, folder), read(spark, folder, "ld_documents"))
 
 
 def currency_exposure(spark, folder):
@@ -317,7 +348,7 @@ def approx_distinct_instruments(spark, folder):
     """Distinct instruments each portfolio holds over all batches."""
     g = ld_graph(spark, folder)
     positions = holdings.portfolio_positions(g)
-    return exposure.distinct_instruments(holdings.position_assets(g, positions), positions)
+    return exposure.distinct_instruments(position_assets(spark, folder), positions)
 
 
 # Profiles and checks ---------------------------------------------------------
@@ -392,6 +423,11 @@ def graph_diff(spark, folder):
     return profile.graph_diff(nt_graph(spark, folder))
 
 
+def graph_schema_summary(spark, folder):
+    """Which classes link to which classes and datatypes in the N-Triples graphs, and how often."""
+    return profile.graph_schema_summary(nt_graph(spark, folder))
+
+
 def batch_profile(spark, folder):
     """Per JSON-LD batch: documents, bytes, rejected documents, triples, portfolios, positions, arrivals."""
     return reports.batch_profile(read(spark, folder, "ld_documents"), ld_graph(spark, folder))
@@ -621,6 +657,13 @@ def positions_stream(spark, folder):
         stream_table(spark, folder, "ld_documents"), stream_table(spark, folder, "manifest_log"), base, f"{base}/checkpoint")
 
 
+def live_position_values(spark, folder):
+    """Streams price quotes into a table of position values at each instrument's latest closing quote."""
+    from graphfold.streaming.values import live_position_values as follow
+    base = scratch_path(spark, "live_values")
+    return follow(stream_table(spark, folder, "price_quotes"), _held_shares(spark, folder), f"{base}/values", f"{base}/checkpoint")
+
+
 def manifest_stream_status(spark, folder):
     """Streams manifest rows into a latest-state-per-batch table."""
     from graphfold.streaming import ingest
@@ -648,6 +691,4 @@ def position_valuation_history(spark, folder):
 def batch_changes(spark, folder):
     """Positions added, removed or revalued between a feed's consecutive business days."""
     g = ld_graph(spark, folder)
-    positions = holdings.portfolio_positions(g)
-    flat = holdings.position_valuations_flat(holdings.held_positions(g, positions))
-    return holdings.batch_changes(positions, flat, read(spark, folder, "ld_documents"))
+    return holdings.batch_changes(holdings.portfolio_positions(g), position_valuations_flat(spark, folder), read(spark, folder, "ld_documents"))

@@ -10,6 +10,7 @@ RDF = "http://www.w3.org/1999/02/22-rdf-syntax-ns#"
 XSD = "http://www.w3.org/2001/XMLSchema#"
 RDF_TYPE = RDF + "type"
 XSD_STRING = XSD + "string"
+RDF_LANG_STRING = RDF + "langString"
 XSD_DECIMAL = XSD + "decimal"
 XSD_DATETIME = XSD + "dateTime"
 XSD_INTEGER = XSD + "integer"
@@ -54,6 +55,7 @@ HAS_TEMPORAL_VERSION = HX + "hasTemporalVersion"
 
 MARKET_VALUE_BASE = HX_CMN + "MarketValueBaseCurrency"
 MARKET_VALUE_LOCAL = HX_CMN + "MarketValueLocalCurrency"
+COST_VALUE_BASE = HX_CMN + "CostValueBaseCurrency"
 
 INDICATES_NUMBER_OF_SHARES = FIBO_EQ + "indicatesNumberOfShares"
 HAS_PRICE_DETERMINATION_METHOD = FIBO_IP + "hasPriceDeterminationMethod"
