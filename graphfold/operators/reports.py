@@ -31,7 +31,7 @@ def batch_profile(docs: DataFrame, g: DataFrame | None = None) -> DataFrame:
     parsed = parse_documents(
         docs.select("doc_id", "batch", "body", "received_at").withColumn("bytes", F.octet_length("body"))
     )
-    per_doc = parsed.drop("body", "triples", "node_ids").groupBy("batch", "doc_id").agg(
+    per_doc = parsed.drop("triples").groupBy("batch", "doc_id").agg(
         F.first("status").alias("status"), F.first("bytes").alias("bytes"),
         F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"),
     )

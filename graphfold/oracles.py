@@ -217,7 +217,7 @@ expanded AS (
   JOIN dctx d ON d.doc_id = t.doc_id),
 subjects AS (
   SELECT n.doc_id, n.batch, n.i,
-         coalesce(coalesce(e.scoped, e.prefixed), '_:d' || n.doc_id || '_node' || n.i) AS s
+         coalesce(coalesce(e.scoped, e.prefixed), '_:n' || n.doc_id || '_' || n.i) AS s
   FROM node_ids n LEFT JOIN expanded e ON e.doc_id = n.doc_id AND e.term = n.raw_id),
 raw_triples AS (
   SELECT s.batch, s.doc_id, s.s, 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type' AS p,

@@ -1,12 +1,12 @@
 """Read JSON-LD holdings documents into the triple table.
 
-Each row of the input carries one document (doc_id, batch, body).  The body
-is parsed once into a VARIANT and turned into an array of triples with
-higher-order functions, so a document never leaves the task that read it and
-no Python code runs per row.  A document is rejected as a whole when it is
-not valid JSON ('unreadable') or uses JSON-LD features this reader does not
-support ('unsupported': @list, @set, @reverse, nested objects that are
-neither a reference nor a value, non-object nodes).
+Each row of the input carries one document (doc_id, batch, body).  Spark hands
+documents to Python in Arrow batches of bounded size, and each is parsed once,
+in the task that read it.  A document is rejected as a whole when it is not
+valid JSON ('unreadable') or uses JSON-LD features this reader does not support
+('unsupported': @list, @set, @reverse, nested objects that are neither a
+reference nor a value, nodes that are no objects, and a @context other than one
+object of texts).
 
 Term expansion follows the document's own @context:
   * 'pfx:local' with pfx bound gives namespace + local (plain concatenation);
@@ -14,226 +14,228 @@ Term expansion follows the document's own @context:
   * bare names in property keys and @type get @vocab prepended;
   * @id values never take @vocab;
   * blank labels '_:x' become '_:d<doc_id>_x', so labels stay local to their
-    document.
+    document; nodes without an @id get '_:n<doc_id>_<place>'.
+
+Numbers keep the text they are written in.  Of a repeated key the last counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphfold import vocab
 from graphfold.session import spread
 
-TRIPLE_STRUCT = (
-    "struct<s:string,p:string,o:string,o_kind:string,datatype:string,lang:string,bad:boolean>"
-)
+TRIPLES = "array<struct<s:string,p:string,o:string,o_kind:string,datatype:string,lang:string>>"
+TERMS = "array<struct<term:string,iri:string,prefix:string,bound:boolean>>"
+UNREADABLE, UNSUPPORTED, OK = "unreadable", "unsupported", "ok"
+
+
+class Unsupported(ValueError):
+    """A valid JSON document that this reader does not take."""
+
 
+class Number(str):
+    """A JSON number as written."""
 
-def _vget(v: Column, typ: str, path: str = "$") -> Column:
-    return F.try_variant_get(v, path, typ)
 
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is no JSON value")
 
-def _has(m: Column, key: str) -> Column:
-    return F.coalesce(F.map_contains_key(m, F.lit(key)), F.lit(False))
 
+def load(body: str | None) -> object:
+    """The JSON value of a text; ValueError if it is none."""
+    if body is None:
+        raise ValueError("no text")
+    try:
+        return json.loads(body, parse_int=Number, parse_float=Number, parse_constant=_no_constant)
+    except RecursionError:
+        raise Unsupported("nested too deeply") from None
 
-def _at(m: Column, key: str) -> Column:
-    return F.try_element_at(m, F.lit(key))
 
+def as_text(value: object) -> str | None:
+    """A scalar as text, null as None; objects and arrays have none."""
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if value is None or isinstance(value, str):
+        return value
+    raise Unsupported("an object or array in place of a text")
 
-class _Context:
+
+def as_list(value: object) -> list:
+    return value if isinstance(value, list) else [value]
+
+
+class Context:
     """Expansion rules of one document's @context."""
 
-    def __init__(self, ctx: Column, doc_id: Column):
-        self.ctx = ctx
-        self.doc_id = doc_id
-        self.vocab = _at(ctx, "@vocab")
-        self.language = F.lower(_at(ctx, "@language"))
-
-    def prefixed(self, term: Column) -> Column:
-        pfx = F.substring_index(term, ":", 1)
-        rest = F.substring(term, F.length(pfx) + 2, 1 << 30)
-        usable = term.contains(":") & (pfx != "_") & ~rest.startswith("//") & ~pfx.startswith("@")
-        # One lookup: an unbound prefix gives null, and the term stays as written.
-        return F.when(usable, F.coalesce(F.concat(F.try_element_at(self.ctx, pfx), rest), term)).otherwise(term)
-
-    def vocab_term(self, term: Column) -> Column:
-        """Expansion of a property key, @type value or value datatype."""
-        return F.when(term.contains(":"), self.prefixed(term)).otherwise(F.concat(self.vocab, term))
-
-    def node_id(self, term: Column) -> Column:
-        """Expansion of an @id value: blank labels are scoped to the document."""
-        scoped = F.concat(F.lit("_:d"), self.doc_id.cast("string"), F.lit("_"), F.substring(term, 3, 1 << 30))
-        return F.when(term.startswith("_:"), scoped).otherwise(self.prefixed(term))
-
-
-def _document_columns(docs: DataFrame) -> DataFrame:
-    v = F.try_parse_json(F.col("body"))
-    return docs.withColumn("_v", v).withColumns({
-        "_top": _vget(F.col("_v"), "map<string,variant>"),
-    }).withColumns({
-        "_ctx": F.coalesce(
-            F.transform_values(
-                _vget(F.col("_v"), "map<string,variant>", '$["@context"]'),
-                lambda k, x: _vget(x, "string"),
-            ),
-            F.create_map().cast("map<string,string>"),
-        ),
-        "_nodes": F.when(
-            _has(F.col("_top"), "@graph"),
-            F.coalesce(
-                _vget(_at(F.col("_top"), "@graph"), "array<variant>"),
-                F.array(_at(F.col("_top"), "@graph")),
-            ),
-        ).otherwise(F.array(F.col("_v"))),
-    })
-
-
-def _null_str() -> Column:
-    return F.lit(None).cast("string")
-
-
-_VALUE_OBJECT = (
-    "struct<`@id`:variant,`@value`:variant,`@type`:variant,`@language`:variant,"
-    "`@list`:variant,`@set`:variant,`@reverse`:variant>"
-)
-
-
-def _value_triple(cx: _Context, s: Column, p: Column, y: Column) -> Column:
-    """One triple for a prepared property value y (see _prepare_value)."""
-    is_obj, is_arr, has_id, has_val = y["obj"], y["arr"], y["has_id"], y["has_val"]
-    scalar = ~is_obj & ~is_arr
-    scalar_type = (
-        F.when(y["sk"] == "STRING", _null_str())
-        .when(y["sk"] == "BOOLEAN", F.lit(vocab.XSD_BOOLEAN))
-        .when(y["text"].rlike(r"^-?[0-9]+$"), F.lit(vocab.XSD_INTEGER))
-        .otherwise(F.lit(vocab.XSD_DOUBLE))
-    )
-    o = F.when(has_id, y["ref"]).when(has_val, y["val"]).when(scalar, y["text"])
-    o_kind = F.when(has_id, F.when(y["ref"].startswith("_:"), "bnode").otherwise("iri")).otherwise("literal")
-    datatype = (
-        F.when(has_id, _null_str())
-        .when(has_val, cx.vocab_term(_vget(y["xs"]["@type"], "string")))
-        .when(scalar, scalar_type)
-    )
-    lang = (
-        F.when(has_id, _null_str())
-        .when(has_val, F.lower(_vget(y["xs"]["@language"], "string")))
-        .when(scalar & (y["sk"] == "STRING"), cx.language)
-    )
-    return F.struct(
-        s.alias("s"), p.alias("p"), o.alias("o"), o_kind.alias("o_kind"),
-        datatype.alias("datatype"), lang.alias("lang"), y["bad"].alias("bad"),
-    )
-
-
-def _prepare_value(cx: _Context, x: Column) -> Column:
-    """Decode a property value once: one cast reads every keyword of a value object."""
-    xs = _vget(x, _VALUE_OBJECT)
-    is_obj = xs.isNotNull()
-    arr = ~is_obj & _vget(x, "array<variant>").isNotNull()
-    has_id = is_obj & xs["@id"].isNotNull()
-    has_val = is_obj & ~has_id & xs["@value"].isNotNull()
-    special = xs["@list"].isNotNull() | xs["@set"].isNotNull() | xs["@reverse"].isNotNull()
-    return F.struct(
-        xs.alias("xs"),
-        is_obj.alias("obj"),
-        arr.alias("arr"),
-        has_id.alias("has_id"),
-        has_val.alias("has_val"),
-        (arr | (is_obj & (special | (~has_id & ~has_val)))).alias("bad"),
-        F.when(has_id, cx.node_id(_vget(xs["@id"], "string"))).alias("ref"),
-        F.when(has_val, _vget(xs["@value"], "string")).alias("val"),
-        F.when(~is_obj & ~arr & ~F.is_variant_null(x), _vget(x, "string")).alias("text"),
-        F.when(~is_obj & ~arr, F.schema_of_variant(x)).alias("sk"),
-    )
-
-
-def _prepare_node(cx: _Context, n: Column, i: Column) -> Column:
-    """Decode a node once: its property map, subject and whether it is supported."""
-    nm = _vget(n, "map<string,variant>")
-    minted = F.concat(F.lit("_:d"), cx.doc_id.cast("string"), F.lit("_node"), i.cast("string"))
-    return F.struct(
-        nm.alias("nm"),
-        F.coalesce(cx.node_id(_vget(_at(nm, "@id"), "string")), minted).alias("s"),
-        (nm.isNull() | _has(nm, "@reverse") | _has(nm, "@list") | _has(nm, "@set")).alias("bad"),
-    )
-
-
-def _empty_triples() -> Column:
-    return F.array().cast(f"array<{TRIPLE_STRUCT}>")
-
-
-def _node_triples(cx: _Context, r: Column) -> Column:
-    """All triples of a prepared node r, or one marker with bad=true."""
-    s, nm = r["s"], r["nm"]
-    type_v = _at(nm, "@type")
-    types = F.coalesce(_vget(type_v, "array<string>"), F.array(_vget(type_v, "string")))
-    type_triples = F.transform(
-        F.filter(types, lambda t: t.isNotNull()),
-        lambda t: F.struct(
-            s.alias("s"), F.lit(vocab.RDF_TYPE).alias("p"), cx.vocab_term(t).alias("o"),
-            F.lit("iri").alias("o_kind"), _null_str().alias("datatype"),
-            _null_str().alias("lang"), F.lit(False).alias("bad"),
-        ),
-    )
-    props = F.transform(
-        F.filter(F.map_entries(nm), lambda e: ~e["key"].startswith("@")),
-        lambda e: F.struct(
-            cx.vocab_term(e["key"]).alias("p"),
-            F.transform(
-                F.coalesce(_vget(e["value"], "array<variant>"), F.array(e["value"])),
-                lambda x: _prepare_value(cx, x),
-            ).alias("vals"),
-        ),
-    )
-    prop_triples = F.flatten(F.transform(
-        props, lambda q: F.transform(q["vals"], lambda y: _value_triple(cx, s, q["p"], y))
-    ))
-    bad_marker = F.array(F.struct(
-        _null_str().alias("s"), _null_str().alias("p"), _null_str().alias("o"), _null_str().alias("o_kind"),
-        _null_str().alias("datatype"), _null_str().alias("lang"), F.lit(True).alias("bad"),
-    ))
-    return F.when(r["bad"], bad_marker).otherwise(
-        F.concat(F.coalesce(type_triples, _empty_triples()), F.coalesce(prop_triples, _empty_triples()))
-    )
+    def __init__(self, context: object, doc_id: object):
+        if not isinstance(context, dict) or not all(v is None or isinstance(v, str) for v in context.values()):
+            raise Unsupported("a @context other than one object of texts")
+        self.names, self.doc_id = context, doc_id
+        self.vocab = context.get("@vocab")
+        self.language = context["@language"].lower() if context.get("@language") else None
+
+    def prefixed(self, term: str) -> str:
+        prefix, colon, rest = term.partition(":")
+        if not colon or prefix == "_" or prefix.startswith("@") or rest.startswith("//") or self.names.get(prefix) is None:
+            return term
+        return self.names[prefix] + rest
+
+    def name(self, term: str | None) -> str | None:
+        """Expansion of a property key, type or datatype; None for a bare name without @vocab."""
+        if term is None or ":" in term:
+            return term and self.prefixed(term)
+        return None if self.vocab is None else self.vocab + term
+
+    def node(self, term: str) -> str:
+        """Expansion of an @id."""
+        return f"_:d{self.doc_id}_{term[2:]}" if term.startswith("_:") else self.prefixed(term)
+
+
+def nodes_of(document: object, doc_id: object) -> tuple[Context, list]:
+    """The context and the top-level nodes of a document."""
+    if not isinstance(document, dict):
+        raise Unsupported("no object")
+    return Context(document.get("@context") or {}, doc_id), as_list(document.get("@graph", document))
+
+
+def value_triple(context: Context, value: object) -> tuple:
+    """(o, o_kind, datatype, lang) of one property value."""
+    if isinstance(value, dict):
+        if "@list" in value or "@set" in value or "@reverse" in value:
+            raise Unsupported("@list, @set or @reverse")
+        if "@id" in value:
+            target = as_text(value["@id"])
+            o = target and context.node(target)
+            return o, "bnode" if o and o.startswith("_:") else "iri", None, None
+        if "@value" in value:
+            language = as_text(value.get("@language"))
+            return as_text(value["@value"]), "literal", context.name(as_text(value.get("@type"))), language and language.lower()
+        raise Unsupported("an object that is neither a reference nor a value")
+    text = as_text(value)
+    if isinstance(value, bool):
+        return text, "literal", vocab.XSD_BOOLEAN, None
+    if isinstance(value, Number):
+        return text, "literal", vocab.XSD_INTEGER if text.lstrip("-").isdigit() else vocab.XSD_DOUBLE, None
+    return text, "literal", None, context.language
+
+
+def triples_of(document: object, doc_id: object) -> Iterator[tuple]:
+    """All triples (s, p, o, o_kind, datatype, lang) of a document; those without a name or value are left out."""
+    context, nodes = nodes_of(document, doc_id)
+    for place, node in enumerate(nodes):
+        if not isinstance(node, dict) or "@reverse" in node or "@list" in node or "@set" in node:
+            raise Unsupported("a node that is no plain object")
+        name = as_text(node.get("@id"))
+        s = f"_:n{doc_id}_{place}" if name is None else context.node(name)
+        for kind in as_list(node.get("@type")):
+            kind = context.name(as_text(kind))
+            if kind is not None:
+                yield s, vocab.RDF_TYPE, kind, "iri", None, None
+        for key, values in node.items():
+            if key.startswith("@"):
+                continue
+            p = context.name(key)
+            for value in as_list(values):
+                triple = value_triple(context, value)
+                if p is not None and triple[0] is not None:
+                    yield s, p, *triple
+
+
+def terms_of(document: object, doc_id: object) -> list[tuple]:
+    """Each property key and node type of a document as (term, iri, prefix, bound)."""
+    context, nodes = nodes_of(document, doc_id)
+    terms: dict[str, None] = {}
+    for node in nodes:
+        if isinstance(node, dict):
+            terms |= dict.fromkeys(k for k in node if not k.startswith("@"))
+            terms |= dict.fromkeys(k for k in as_list(node.get("@type")) if isinstance(k, str))
+    return [(t, context.name(t), t.partition(":")[0] if ":" in t else None, t.partition(":")[0] in context.names) for t in terms]
+
+
+def _strings(values: list) -> pa.Array:
+    try:
+        return pa.array(values, pa.string())
+    except UnicodeEncodeError:  # half a surrogate pair, which JSON can write and UTF-8 cannot
+        return pa.array([v and v.encode("utf-8", "replace").decode() for v in values], pa.string())
+
+
+def _lists(rows: list[list[tuple]], names: list[str]) -> pa.Array:
+    """Lists of tuples as an Arrow list of structs; columns are text but for bound."""
+    ends = [0]
+    for row in rows:
+        ends.append(ends[-1] + len(row))
+    columns = list(zip(*(t for row in rows for t in row))) or [()] * len(names)
+    fields = [pa.array(c, pa.bool_()) if name == "bound" else _strings(c) for c, name in zip(columns, names)]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(fields, names))
+
+
+def _per_document(docs: DataFrame, keep: list[str], read: Callable[[list, list], dict[str, pa.Array]], added: str) -> DataFrame:
+    """The columns keep of docs, and what read makes of a batch's bodies and ids."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = read(batch.column("body").to_pylist(), batch.column("doc_id").to_pylist())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), *made.values()], [*keep, *made])
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name in keep)
+    return spread(docs).mapInArrow(run, f"{schema}, {added}")
+
+
+def _read_triples(bodies: list, ids: list) -> dict[str, pa.Array]:
+    statuses, triples = [], []
+    for body, doc_id in zip(bodies, ids):
+        try:
+            found, status = list(triples_of(load(body), doc_id)), OK
+        except Unsupported:
+            found, status = [], UNSUPPORTED
+        except ValueError:
+            found, status = [], UNREADABLE
+        statuses.append(status)
+        triples.append(found)
+    return {"status": pa.array(statuses, pa.string()), "triples": _lists(triples, ["s", "p", "o", "o_kind", "datatype", "lang"])}
+
+
+def _read_terms(bodies: list, ids: list) -> dict[str, pa.Array]:
+    terms = []
+    for body, doc_id in zip(bodies, ids):
+        try:
+            terms.append(terms_of(load(body), doc_id))
+        except ValueError:
+            terms.append([])
+    return {"terms": _lists(terms, ["term", "iri", "prefix", "bound"])}
+
+
+def _read_labels(bodies: list, ids: list) -> dict[str, pa.Array]:
+    labels = []
+    for body, doc_id in zip(bodies, ids):
+        found = set()
+        try:
+            document = load(body)
+            mark = f"_:d{doc_id}_"
+            for s, _, o, kind, _, _ in triples_of(document, doc_id):
+                found |= {x for x in (s, o if kind == "bnode" else "") if x.startswith(mark)}
+            context, nodes = nodes_of(document, doc_id)
+            found |= {context.node(n["@id"]) for n in nodes if str(n.get("@id")).startswith("_:")}
+        except ValueError:
+            found = set()
+        labels.append([(f"_:{x[len(mark):]}", x) for x in found])
+    return {"labels": _lists(labels, ["label", "scoped"])}
 
 
 def parse_documents(docs: DataFrame) -> DataFrame:
     """Parse each document row into its status and an array of triples.
 
-    Input columns: doc_id, batch, body (others are kept).  Adds
+    Input columns: doc_id, batch, body; all but body are kept.  Adds
       status   'ok', 'unreadable' or 'unsupported'
       triples  array of (s, p, o, o_kind, datatype, lang); empty unless ok
-      node_ids the raw @id text of every top-level node
     """
-    cx = _Context(F.col("_ctx"), F.col("doc_id"))
-    d = _document_columns(spread(docs))
-    d = d.withColumn("_prepared", F.transform(F.col("_nodes"), lambda n, i: _prepare_node(cx, n, i)))
-    d = d.withColumn("_all", F.flatten(F.transform(F.col("_prepared"), lambda r: _node_triples(cx, r))))
-    kept = F.transform(
-        F.filter("_all", lambda t: t["s"].isNotNull() & t["p"].isNotNull() & t["o"].isNotNull()),
-        lambda t: F.struct(*[t[c].alias(c) for c in ("s", "p", "o", "o_kind", "datatype", "lang")]),
-    )
-    status = (
-        F.when(F.col("_v").isNull(), "unreadable")
-        .when(F.col("_top").isNull(), "unsupported")
-        .when(F.exists("_all", lambda t: t["bad"]), "unsupported")
-        .otherwise("ok")
-    )
-    empty = F.array().cast("array<struct<s:string,p:string,o:string,o_kind:string,datatype:string,lang:string>>")
-    node_ids = F.transform(F.col("_nodes"), lambda n: _vget(n, "string", '$["@id"]'))
-    result = F.struct(
-        status.alias("status"),
-        F.when(status == "ok", kept).otherwise(empty).alias("triples"),
-        F.when(F.col("_v").isNotNull(), node_ids).alias("node_ids"),
-    )
-    # The result leaves through a generator: filters on status or triples
-    # then stay above it instead of being pushed (with a copy of the whole
-    # parse) below the repartition.
-    keep = [c for c in docs.columns]
-    return d.select(*keep, F.inline_outer(F.array(result)))
+    return _per_document(docs, [c for c in docs.columns if c != "body"], _read_triples, f"status string, triples {TRIPLES}")
 
 
 def jsonld_scan(docs: DataFrame) -> DataFrame:
@@ -243,21 +245,12 @@ def jsonld_scan(docs: DataFrame) -> DataFrame:
     scoped by doc_id), so the final distinct removes them without a separate
     shuffle of the document bodies.
     """
-    parsed = parse_documents(docs.select("doc_id", "batch", "body"))
-    return explode_triples(parsed, "batch").distinct()
+    return explode_triples(parse_documents(docs.select("doc_id", "batch", "body")), "batch").distinct()
 
 
 def explode_triples(parsed: DataFrame, *keep: str) -> DataFrame:
-    """One row per element of the triples array, with the given columns kept.
-
-    inline_outer keeps the optimizer from inferring a non-empty-array filter
-    and pushing the whole parse below the repartition, where it would run
-    with fewer tasks; the null rows it adds for empty arrays are dropped.
-    """
-    return (
-        parsed.select(*keep, F.inline_outer("triples"))
-        .filter(F.col("s").isNotNull())
-    )
+    """One row per element of the triples array, with the given columns kept."""
+    return parsed.select(*keep, F.inline("triples"))
 
 
 def document_terms(docs: DataFrame) -> DataFrame:
@@ -267,47 +260,13 @@ def document_terms(docs: DataFrame) -> DataFrame:
     columns doc_id, batch, term, iri, prefix (the text before ':' or null),
     bound (whether that prefix is bound in the document's context).
     """
-    d = _document_columns(spread(docs.select("doc_id", "batch", "body"))).filter(F.col("_v").isNotNull())
-    cx = _Context(F.col("_ctx"), F.col("doc_id"))
-
-    def node_terms(n: Column) -> Column:
-        nm = _vget(n, "map<string,variant>")
-        keys = F.filter(F.map_keys(nm), lambda k: ~k.startswith("@"))
-        type_v = _at(nm, "@type")
-        types = F.coalesce(_vget(type_v, "array<string>"), F.array(_vget(type_v, "string")))
-        return F.concat(F.coalesce(keys, F.array().cast("array<string>")),
-                        F.filter(types, lambda t: t.isNotNull()))
-
-    terms = d.select(
-        "doc_id", "batch", "_ctx",
-        F.explode(F.array_distinct(F.flatten(F.transform("_nodes", node_terms)))).alias("term"),
-    )
-    pfx = F.substring_index(F.col("term"), ":", 1)
-    return terms.select(
-        "doc_id", "batch", "term",
-        cx.vocab_term(F.col("term")).alias("iri"),
-        F.when(F.col("term").contains(":"), pfx).alias("prefix"),
-        F.coalesce(F.map_contains_key("_ctx", pfx), F.lit(False)).alias("bound"),
-    ).dropDuplicates(["doc_id", "term"])
+    docs = docs.select("doc_id", "batch", "body")
+    return _per_document(docs, ["doc_id", "batch"], _read_terms, f"terms {TERMS}").select(
+        "doc_id", "batch", F.inline("terms")).dropDuplicates(["doc_id", "term"])
 
 
 def blank_labels(docs: DataFrame) -> DataFrame:
     """Blank labels used as @id in each readable document, with their scoped form."""
-    parsed = parse_documents(docs.select("doc_id", "batch", "body")).filter(F.col("status") == "ok")
-    prefix = F.concat(F.lit("_:d"), F.col("doc_id").cast("string"), F.lit("_"))
-    from_triples = explode_triples(parsed, "doc_id").select(
-        "doc_id", F.explode(F.array(
-            F.when(F.col("s").startswith("_:"), F.col("s")),
-            F.when(F.col("o_kind") == "bnode", F.col("o")),
-        )).alias("scoped"),
-    ).filter(F.col("scoped").isNotNull())
-    from_nodes = parsed.select("doc_id", F.explode("node_ids").alias("label")).filter(
-        F.col("label").startswith("_:")
-    ).select("doc_id", F.concat(F.lit("_:d"), F.col("doc_id").cast("string"), F.lit("_"),
-                                F.substring("label", 3, 1 << 30)).alias("scoped"))
-    both = from_triples.unionByName(from_nodes).filter(F.col("scoped").startswith(prefix))
-    return both.select(
-        "doc_id",
-        F.concat(F.lit("_:"), F.expr("substring(scoped, length(concat('_:d', cast(doc_id as string), '_')) + 1)")).alias("label"),
-        "scoped",
-    ).distinct()
+    docs = docs.select("doc_id", "body")
+    labels = _per_document(docs, ["doc_id"], _read_labels, "labels array<struct<label:string,scoped:string>>")
+    return labels.select("doc_id", F.inline("labels")).distinct()

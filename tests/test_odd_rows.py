@@ -51,8 +51,8 @@ def test_empty_first_loads(spark):
         add_new_triples(table, path)
     assert spark.read.parquet(path).select(*TRIPLE).count() == 1
     path = scratch_path(spark, "test-batches")
-    replace_batches(spark, g.where("false"), path)
-    replace_batches(spark, g, path)
+    replace_batches(g.where("false"), path)
+    replace_batches(g, path)
     assert spark.read.parquet(path).count() == 1
 
 

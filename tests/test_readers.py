@@ -128,3 +128,52 @@ def test_jsonld_export_job_writes_the_export_bodies(spark, small):
     assert written == bodies
     for body in bodies.values():
         json.loads(body)
+
+
+def _objects(spark, *bodies):
+    return {(r.s, r.p.rpartition("/")[2], r.o, r.datatype and r.datatype.rpartition("#")[2]) for r in jsonld.jsonld_scan(_docs(spark, *bodies)).collect()}
+
+
+def test_jsonld_keeps_text_and_takes_valid_json(spark):
+    body = '''{"@context": {"x": "http://x/"}, "@graph": [{"@id": "x:a", "x:n": [1.50, 1E3, -07, true, null], "x:m": 0}]}'''
+    assert _objects(spark, body) == set()  # -07 is no JSON number
+    assert _objects(spark, body.replace("-07", "-7"), '{"@id": "http://x/b", "http://x/k": "old", "http://x/k": "new"}') == {
+        ("http://x/a", "n", "1.50", "double"), ("http://x/a", "n", "1E3", "double"), ("http://x/a", "n", "-7", "integer"),
+        ("http://x/a", "n", "true", "boolean"), ("http://x/a", "m", "0", "integer"), ("http://x/b", "k", "new", None)}
+    value = '{"@id": "http://x/a", "http://x/k": {"@value": 1.50}, "http://x/half": "\\ud800x", "http://x/none": {"@value": null}}'
+    assert _objects(spark, value) == {("http://x/a", "k", "1.50", None), ("http://x/a", "half", "?x", None)}
+
+
+def test_jsonld_nodes_without_id_stay_apart(spark):
+    graph = [{"http://x/k": "1"}, {"http://x/k": "2"}, {"@id": "_:node0", "http://x/k": "3"}, {"@id": "_:n1_0", "http://x/k": "4"}]
+    assert len({s for s, *_ in _objects(spark, {"@graph": graph}, {"@graph": graph})}) == 8
+
+
+def test_jsonld_reports_what_it_does_not_support(spark):
+    node = {"@id": "x:a", "x:k": "v"}
+    contexts = [[{"x": "http://x/"}], "http://remote/context", {"x": {"@id": "http://x/", "@type": "@id"}}, None, {}]
+    df = _docs(spark, *({"@context": c, "@graph": [node]} for c in contexts), "[1]", "[" * 100_000, "NaN", "", '{"@graph": ["text"]}')
+    status = {r.doc_id: r.status for r in jsonld.parse_documents(df).collect()}
+    assert list(status.values()) == ["unsupported"] * 3 + ["ok"] * 2 + ["unsupported"] * 2 + ["unreadable"] * 2 + ["unsupported"]
+
+
+def test_jsonld_export_keeps_names_schemes_and_blank_nodes(spark):
+    rows = [
+        ("b", "urn:x:1", "plain", "v", "literal", "kind", None), ("b", "_:a", "http://x/p", "_:b", "bnode", None, None),
+        ("b", "_:b", "http://x/p", "_:a", "bnode", None, None), ("b", "_:b", "http:q", "urn:y", "iri", None, None),
+        ("b", "_:b", "http://x/p", "1.50", "literal", "x:dec", None), ("b", "_:c", "h://p", "a\n\"é", "literal", None, "de"),
+    ]
+    g = spark.createDataFrame(rows, "batch string, s string, p string, o string, o_kind string, datatype string, lang string")
+    bindings = [("urn", "http://urn/"), ("x", "http://x/"), ("h", "http:"), ("_", "http://x"), ("http", "http://other/")]
+    body = exports.jsonld_export(g, spark.createDataFrame(bindings, "prefix string, namespace string"))
+    back = jsonld.jsonld_scan(body.selectExpr("7L as doc_id", "batch", "body")).collect()
+    plain = lambda x: x and x.replace("_:d7_", "_:")
+    assert sorted(((r.batch, plain(r.s), r.p, plain(r.o), *r[4:]) for r in back), key=str) == sorted(rows, key=str)
+
+
+def test_many_bindings_shorten_alike(spark, small, monkeypatch):
+    from graphfold.operators import compact
+
+    few = spark_rows(landing.iri_compact(spark, small))
+    monkeypatch.setattr(compact, "MAX_INLINE_BINDINGS", 0)
+    assert spark_rows(landing.iri_compact(spark, small)) == few
