@@ -115,7 +115,9 @@ def clean_documents(docs: DataFrame) -> DataFrame:
     counted = with_word_counts(with_clean_text(docs))
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * int(100 * MAX_REPEATED))
     left = F.length("clean_text") >= F.length("text") * (1 - MAX_LOSS)
-    return counted.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & F.coalesce(left, F.lit(False)))
+    judged = counted.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & F.coalesce(left, F.lit(False)))
+    # The rows leave through a generator, so that filters on them stay above it and do not repeat all that is counted.
+    return judged.select(F.inline(F.array(F.struct("*"))))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

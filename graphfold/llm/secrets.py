@@ -13,7 +13,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
-from urllib.parse import unquote
+from urllib.parse import unquote, unquote_plus
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +31,8 @@ UNICODE = re.compile(r"(?<![\x21-\x7e])(?:[\x21-\x7e]*?\\u[0-9A-Fa-f]{4})+[\x21-
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}={0,2}")
 #: A base64 run wrapped over lines; each further line holds nothing else, or ends with padding or a closing mark.
 WRAPPED = re.compile(r"""(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}+(?:\r?\n[ \t]*[A-Za-z0-9+/_-]++(?=[="'<>,;)\]}]|[ \t]*(?:\r?\n|\Z)))+={0,2}""")
+#: Where gzip (H4sI) or zlib data may begin within a base64 run.
+COMPRESSED = re.compile(r"[/+](?=H4sI|e[AFJN])")
 #: Bytes of a compressed run unfolded at a time; longer ones are scanned in several overlapping parts.
 WINDOW = 1 << 22
 
@@ -50,31 +52,63 @@ def _unescape(run: str) -> str:
 
 
 def _inflate(data: bytes) -> Iterator[bytes]:
-    """The parts of a gzip or zlib stream, each of bounded size and overlapping the one before."""
-    reader, tail = zlib.decompressobj(47), b""
-    while data and not reader.eof:
-        part = reader.decompress(data, WINDOW)
-        data = reader.unconsumed_tail
-        if part:
-            yield tail + part
-        tail = (tail + part)[-4096:]
-        if not part and not data:
-            break
+    """What gzip members or a zlib stream unfold to, in parts of bounded size.
+
+    A part repeats the end of the one before, from its last space and by 4096
+    bytes at least, so that no run of up to WINDOW bytes is seen only in pieces.
+    """
+    tail = b""
+    while data:
+        reader = zlib.decompressobj(47)
+        while data and not reader.eof:
+            part = reader.decompress(data, WINDOW)
+            data = reader.unconsumed_tail
+            if part:
+                part = tail + part
+                yield part
+                tail = part[max(0, min(part.rfind(b" ") + 1, len(part) - 4096), len(part) - WINDOW) :]
+            elif not data:
+                break
+        data = reader.unused_data.lstrip(b"\0")  # the next member, if there is one
+
+
+def _texts(data: bytes) -> Iterator[str]:
+    """Bytes as text: UTF-8, and UTF-16 if every other byte is mostly zero."""
+    yield data.decode("utf-8", "replace")
+    for first, code in ((1, "utf-16-le"), (0, "utf-16-be")):
+        if data[first::2].count(0) * 4 > len(data):
+            yield data.decode(code, "replace")
+
+
+def _is_compressed(data: bytes) -> bool:
+    return data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0
 
 
 def _from_base64(run: str) -> Iterator[str]:
-    """What a base64 run holds, unfolded if compressed; bytes that are no text are replaced."""
+    """What a base64 run holds, unfolded if compressed; bytes that are no text are replaced.
+
+    In a path such as /files/cGFzc3dvcmQ the run has other characters before
+    the encoded ones.  So it is also read from its second, third and fourth
+    character on, one of which falls into step with what follows, and from
+    every mark after which compressed data seem to begin.
+    """
     body = run.rstrip("=").replace("-", "+").replace("_", "/")
-    body = body[: len(body) - (len(body) % 4 == 1)]
-    data = base64.b64decode(body + "=" * (-len(body) % 4))
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0:
-        try:
-            for part in _inflate(data):
-                yield part.decode("utf-8", "replace")
-            return
-        except zlib.error:  # damaged, or not compressed after all
-            pass
-    yield data.decode("utf-8", "replace")
+    starts = [0]
+    if "/" in body or "+" in body:
+        starts += [1, 2, 3, *(m.end() for m in COMPRESSED.finditer(body))]
+    for start in starts:
+        part = body[start:]
+        part = part[: len(part) - (len(part) % 4 == 1)]
+        data = base64.b64decode(part + "=" * (-len(part) % 4))
+        if _is_compressed(data):
+            try:
+                for unfolded in _inflate(data):
+                    yield from _texts(unfolded)
+                continue
+            except zlib.error:  # damaged, or not compressed after all
+                pass
+        if start < 4:
+            yield from _texts(data)
 
 
 def layers(text: str) -> Iterator[tuple[int, int, str]]:
@@ -82,6 +116,8 @@ def layers(text: str) -> Iterator[tuple[int, int, str]]:
     if "%" in text:
         for m in URL.finditer(text):
             yield m.start(), m.end(), unquote(m[0], errors="replace")
+            if "+" in m[0]:  # forms write a space so
+                yield m.start(), m.end(), unquote_plus(m[0], errors="replace")
     if "\\u" in text:
         for m in UNICODE.finditer(text):
             yield m.start(), m.end(), _unescape(m[0])
@@ -101,7 +137,8 @@ def find_secrets(text: str) -> tuple[list[tuple[int, int, str]], list[tuple[int,
     original text.  Each distinct layer text is opened once for each place.
     """
     base = base_spans(text)
-    found, seen, work = set(base), {(0, len(text), text)}, [((0, len(text)), layers(text))]
+    mark = lambda layer: hashlib.blake2b(layer.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+    found, seen, work = set(base), {(0, len(text), mark(text))}, [((0, len(text)), layers(text))]
     while work:
         place, inside = work[-1]
         layer = next(inside, None)
@@ -109,8 +146,9 @@ def find_secrets(text: str) -> tuple[list[tuple[int, int, str]], list[tuple[int,
             work.pop()
             continue
         start, end = layer[:2] if len(work) == 1 else place
-        if (start, end, layer[2]) not in seen:
-            seen.add((start, end, layer[2]))
+        key = (start, end, mark(layer[2]))
+        if key not in seen:
+            seen.add(key)
             found.update((start, end, kind) for _, _, kind in base_spans(layer[2]))
             work.append(((start, end), layers(layer[2])))
     order = lambda spans: sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))

@@ -132,6 +132,34 @@ def test_secrets_in_archives_and_wrapped_base64():
         assert (4, 4 + len(wrapped), "assign") in find_secrets(f"see\n{wrapped}\nThe end.")[1]
 
 
+def test_secrets_in_paths_members_and_other_codes():
+    secret = b'password = "not-a-real-one"'  # made up for the test
+    code = lambda data: base64.b64encode(data).decode()
+    long = code(b"x" * 22_000 + secret)  # lies across the end of the first part unfolded
+    for hidden in (
+        *("https://x.example/" + "a" * n + "/" + code(data) for n in range(4) for data in (secret, gzip.compress(secret), zlib.compress(secret))),
+        code(gzip.compress(b"first") + gzip.compress(secret)), code(gzip.compress(b"a " * ((1 << 21) - 5000) + long.encode() + b" end")),
+        code(secret.decode().encode("utf-16")), code(secret.decode().encode("utf-16-be")), "a=%31&text=password+%3D+not-a-real-one",
+    ):
+        found = find_secrets(f"see {hidden} end")[1]
+        assert any(kind == "assign" and 4 <= start < end <= 4 + len(hidden) for start, end, kind in found), hidden[:80]
+
+
+def test_a_compressed_bomb_stays_small():
+    import tracemalloc
+
+    bomb = base64.b64encode(gzip.compress(gzip.compress(b"0 " * (1 << 27)))).decode()
+    tracemalloc.start()
+    assert find_secrets(f"see {bomb} end") == ([], [])
+    assert tracemalloc.get_traced_memory()[1] < 1 << 27
+    tracemalloc.stop()
+
+
+def test_clean_documents_can_be_filtered(spark, docs):
+    plan = clean_documents(docs).where("kept and n_words > 10").select("doc_id")
+    assert {r[0] for r in plan.collect()} == {r["doc_id"] for r in clean_documents(docs).collect() if r["kept"] and r["n_words"] > 10}
+
+
 def test_repeats_leave_the_first(spark, empty):
     passage = " ".join(WORDS[:20]) + ". " + " ".join(WORDS[20:40]) + ". " + " ".join(WORDS[40:60]) + "."
     rows = [(2, f"Before this. {passage} After."), (1, passage), (3, None), (4, "Short one. Short two."), (5, "Short one. Short two.")]
