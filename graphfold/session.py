@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,7 +53,32 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Written as Parquet: columnar files are quicker to write and read than
     serialised checkpoint rows, and scans of them prune columns.
     """
-    return write_and_read(df, scratch_path(df.sparkSession, "lineage"))
+    path = scratch_path(df.sparkSession, "lineage")
+    made = _copies.get()
+    if made is not None:
+        made.append(path)
+    return write_and_read(df, path)
+
+
+_copies: ContextVar[list[str] | None] = ContextVar("copies", default=None)
+
+
+@contextmanager
+def copies_dropped(spark: SparkSession) -> Iterator[None]:
+    """Delete, at the end of the block, the copies that cut_lineage made in it.
+
+    For steps whose result is written before the block ends; nothing read
+    later may depend on the copies.
+    """
+    made: list[str] = []
+    token = _copies.set(made)
+    try:
+        yield
+    finally:
+        _copies.reset(token)
+        for name in made:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 from graphfold.plans.updates import apply_delivery
 from graphfold.streaming.ingest import positions_stream
@@ -53,3 +54,15 @@ def test_positions_stream_takes_late_documents(spark, tmp_path):
         streams = [spark.readStream.schema(s).parquet(str(tmp_path / name / "*")) for s, name in ((docs_schema, "docs"), (log_schema, "log"))]
         table = positions_stream(*streams, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
         assert sorted(r.Position.id[-2:] for r in table.collect()) == sorted(expected), n
+
+
+def test_copies_are_dropped_and_results_stay(spark):
+    from graphfold.session import copies_dropped, cut_lineage, scratch_path, write_and_read
+
+    before = cut_lineage(spark.range(3))
+    with copies_dropped(spark):
+        copy = cut_lineage(spark.range(5))
+        result = write_and_read(copy.where("id > 1"), scratch_path(spark, "result"))
+        files = copy.inputFiles()
+    assert result.count() == before.count() == 3
+    assert files and not any(Path(f.removeprefix("file://")).exists() for f in files)
