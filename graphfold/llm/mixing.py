@@ -93,8 +93,8 @@ def _part() -> Column:
 def mix_sources(docs: DataFrame, plan: DataFrame, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """docs, each row as often as the plan reads it, with weight, copy and block.
 
-    Blocks follow each other in training; each holds every source at its
-    weight.  A row whose source is null belongs to the source of nulls, and
+    Columns of docs with one of these three names are replaced.  Blocks follow
+    each other in training; each holds every source at its weight.  A row whose source is null belongs to the source of nulls, and
     one without a doc_id to one part of it.  Sources without words are read
     once.
     """
@@ -107,7 +107,8 @@ def mix_sources(docs: DataFrame, plan: DataFrame, block_tokens: int = BLOCK_TOKE
     blocks = F.greatest(F.ceil(budget / block_tokens), F.lit(1))
     each = each.withColumn("copy", F.explode(F.sequence(F.lit(0), times - 1))).withColumn("weight", F.col("_weight"))
     block = F.least(F.floor((F.col("copy") + F.col("_place")) / F.col("_repeats") * blocks), blocks - 1)
-    return each.withColumn("block", block).select(*docs.columns, "weight", "copy", "block")
+    added = ["weight", "copy", "block"]
+    return each.withColumn("block", block).select(*(c for c in docs.columns if c not in added), *added)
 
 
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -306,7 +306,7 @@ def _packed(corpus: Corpus, with_ids: bool) -> callable:
     return run
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, with_ids: bool = True) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, with_ids: bool = True, mixed: bool = False) -> DataFrame:
     """Pieces (doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset[, ids]) of all documents.
 
     tokenizer is the path of a tokenizer definition whose tokens lie within
@@ -314,15 +314,16 @@ def pack_documents(docs: DataFrame, tokenizer: str, with_ids: bool = True) -> Da
     one document, ended by END_ID; a null text holds that id alone.  Sequences
     have WINDOW tokens, or fewer by a power of two at the end of a shard.
     Documents are shuffled by range of their strongest tokens, so how they are
-    stored does not matter.  Where docs has copy and block, copies of one
-    document never share a sequence, and block is that of a sequence's first
-    document.
+    stored does not matter.  With mixed, docs has the copy and block of each
+    row: copies of one document then never share a sequence, and a column
+    block holds that of a sequence's first document.  Else such columns, like
+    all others, are not read.
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
     numbers = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "block")
     kinds = ", ".join(f"{c} long" for c in numbers) + (", ids array<int>" if with_ids else "")
-    given = [(F.col(c) if c in docs.columns else F.lit(0)).cast("long").alias(c) for c in ("copy", "block")]
+    given = [(F.col(c) if mixed else F.lit(0)).cast("long").alias(c) for c in ("copy", "block")]
     stored = "doc_id long, packed binary, n_tokens long, copy long, block long"
     tokenised = cut_lineage(docs.select("doc_id", "text", *given).mapInArrow(_tokenised(definition), stored))
     corpus = corpus_of(tokenised, Tokenizer.from_str(definition).get_vocab_size())
@@ -330,7 +331,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, with_ids: bool = True) -> Da
     ranked = tokenised.mapInArrow(_with_strongest(corpus), stored + ", " + ", ".join(f"{t} long" for t in tops))
     order = ["copy", *tops, F.xxhash64("doc_id")]
     packed = ranked.repartitionByRange(*order).sortWithinPartitions(*order).drop(*tops).mapInArrow(_packed(corpus, with_ids), kinds)
-    return packed if "block" in docs.columns else packed.drop("block")
+    return packed if mixed else packed.drop("block")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,6 +28,7 @@ from graphfold.llm.packing import END_ID, pack_documents
 from graphfold.llm.quality import clean_documents
 from graphfold.llm.secrets import find_secrets, mask_secrets, scan_documents
 from graphfold.llm.sentences import remove_repeats
+from graphfold.session import cut_lineage
 
 WORDS = [f"word{i}" for i in range(400)]
 TEXTS = [
@@ -224,6 +225,24 @@ def test_training_follows_blocks_and_parts_copies(spark):
     assert sum(r["length"] for r in packed if r["start"] + r["length"] <= r["doc_tokens"]) == 2 * sum({r["doc_id"]: r["doc_tokens"] for r in packed}.values())
 
 
+def test_columns_of_other_meaning_pass_through(spark):
+    """Documents with columns named like those that the stages add give the same as without them."""
+    import corpus_pipeline
+
+    rows = [(i, " ".join(Random(i).choices(WORDS, k=90)), "en", f"s{i % 3}", 5) for i in range(200)]
+    plain = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    clash = plain.selectExpr("*", "'x' as kept", "'y' as copy", "'z' as block", "'w' as weight", "'v' as clean_text", "'u' as _lines", "'t' as _row")
+    results = []
+    for docs in (plain, clash):
+        for name, stage in corpus_pipeline.STAGES:
+            before, docs = docs.columns, cut_lineage(stage(spark, docs, ""))
+            assert name == "sequence packing" or set(before) <= set(docs.columns)
+        results.append(sorted((r["doc_id"], r["start"], r["length"], r["ids_crc32"], r["block"]) for r in docs.collect()))
+    assert results[0] == results[1] and len(results[0]) > 50
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    assert "block" not in pack_documents(clash, path).columns
+
+
 def test_mixing_keeps_all_and_meets_the_limit(spark, empty):
     rows = [(i, "a b c d " * 5, "large" if i % 10 else "small") for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
