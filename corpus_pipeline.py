@@ -16,39 +16,50 @@ from graphfold.llm.near_duplicates import near_duplicates
 from graphfold.llm.packing import pack_documents
 from graphfold.llm.quality import clean_documents
 from graphfold.llm.secrets import mask_secrets
-from graphfold.session import cut_lineage, scratch_path, write_and_read
+from graphfold.session import copies_dropped, scratch_path, write_and_read
 
 
 def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
-    """docs with another text, and n_chars to match where there is such a column."""
-    docs = docs.withColumn("text", text)
-    return (docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in columns else docs).select(*columns)
+    """The columns that docs holds in _row, with another text, and n_chars to match where there is such a column."""
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
+    return docs.select(*(new.get(c, F.col("_row")[c]).alias(c) for c in columns))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep, without their failing lines."""
-    return _with_text(clean_documents(docs).where("kept"), F.col("clean_text"), docs.columns)
+    kept = clean_documents(docs.select("text", F.struct("*").alias("_row"))).where("kept")
+    return _with_text(kept, F.col("clean_text"), docs.columns)
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest doc_id; rows that repeat go too."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
+    with copies_dropped(spark):
+        kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
+        kept = write_and_read(kept, scratch_path(spark, "kept-documents"))
     return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def secret_masking(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with their secrets replaced by marks."""
-    return _with_text(mask_secrets(docs), F.col("text"), docs.columns)
+    masked = mask_secrets(docs.select("text", F.struct("*").alias("_row")))
+    return _with_text(masked, F.col("text"), docs.columns)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, those of small sources up to twice, so that sources come near to equal weights, with copy and block."""
-    return mix_sources(docs, mixing_plan(docs)).select(*docs.columns, "copy", "block")
+    """All documents, those of small sources up to twice, so that sources come near to equal weights, with copy and block.
+
+    These two replace columns of the same names.
+    """
+    mixed = mix_sources(docs.select("doc_id", "source", F.struct("*").alias("_row")), mixing_plan(docs))
+    own = [F.col("_row")[c].alias(c) for c in docs.columns if c not in ("copy", "block")]
+    return mixed.select(*own, "copy", "block")
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token pieces of all documents in sequences of 4096, which are stored in the order of their blocks."""
-    packed = cut_lineage(pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    with copies_dropped(spark):
+        packed = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), mixed=True)
+        packed = write_and_read(packed, scratch_path(spark, "packed"))
     order = ["block", F.xxhash64("sequence_id"), "sequence_id"]
     return packed.repartitionByRange(*order).sortWithinPartitions(*order, "offset")
 
