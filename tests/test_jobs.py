@@ -277,3 +277,16 @@ def test_follow_edge_leads_to_nodes_only(spark):
 
     g = ntriples_scan(spark.createDataFrame([("f", x) for x in _nt("P1", "A", '"a literal"', "<http://h>").split("\n")], "batch string, line string"))
     assert [r.target for r in follow_edge(g, portfolios(g), CTX["fibo-fnd-arr-arr"] + "hasConstituent").collect()] == ["http://h"]
+
+
+def test_command_line(spark, tmp_path):
+    from graphfold.plans.cli import main
+    from graphfold.plans.landing import scratch_database
+
+    (tmp_path / "files" / "day").mkdir(parents=True)
+    (tmp_path / "files" / "day" / "a.jsonld").write_text(_doc("P1", "Alpha", ["h1"]))
+    _landing(spark).write.parquet(str(tmp_path / "ld_documents.parquet"))
+    folder, table = ["--folder", str(tmp_path / "files")], ["--landing", str(tmp_path)]
+    for source, status, rows in ((folder + ["--batches", "day"], 0, 1), (folder + ["--batches", "day", "none"], 1, 1), (table + ["--batches", "good/"], 0, 3), (table + ["--all"], 1, 3)):
+        db = scratch_database(spark, "clitest")
+        assert (main([*source, "--database", db]), spark.table(f"{db}.positions").count()) == (status, rows)
