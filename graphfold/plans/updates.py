@@ -35,4 +35,4 @@ def apply_delivery(rows: DataFrame, number: int, path: str) -> DataFrame:
     """
     new = rows.select(*KEYS, "valuation_id", "shares", F.lit(number).alias("delivery"))
     replace_rows(new, path, KEYS, "nav_date")
-    return rows.sparkSession.read.schema(new.schema).parquet(path)
+    return rows.sparkSession.read.schema(new.schema).parquet(path).select(*new.columns)

@@ -28,7 +28,7 @@ def test_deliveries_replace_and_add_by_day(spark, tmp_path):
         expected |= {r[:3]: (*r[3:], number) for r in rows}
         for _ in range(2):  # again without effect
             table = apply_delivery(spark.createDataFrame(rows, schema), number, path)
-            got = [(r.portfolio_id, r.position_id, r.nav_date, r.valuation_id, r.shares, r.delivery) for r in table.collect()]
+            got = [tuple(r) for r in table.collect()]
             assert sorted(got, key=str) == sorted((k + v for k, v in expected.items()), key=str)
 
 
