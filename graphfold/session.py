@@ -10,6 +10,9 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Setting by which Spark deletes a query's shuffle files at its end.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     """Give CPU-heavy per-row work at least one task per core.
@@ -102,7 +105,17 @@ def materialize(df: DataFrame, name: str, sort_by: list[str] | None = None) -> D
 
 
 def write_and_read(df: DataFrame, path: str, sort_by: list[str] | None = None) -> DataFrame:
-    """Write df as Parquet at a new path and return a DataFrame reading it."""
+    """Write df as Parquet at a new path and return a DataFrame reading it.
+
+    The shuffle files of the write are deleted once it has ended, since
+    nothing reads them again.
+    """
     out = df.sortWithinPartitions(*sort_by) if sort_by else df
-    out.write.mode("errorifexists").parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(DROP_SHUFFLES, "false")
+    conf.set(DROP_SHUFFLES, "true")
+    try:
+        out.write.mode("errorifexists").parquet(path)
+    finally:
+        conf.set(DROP_SHUFFLES, before)
     return df.sparkSession.read.parquet(path)
