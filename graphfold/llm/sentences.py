@@ -3,7 +3,8 @@
 Every run of SPAN consecutive sentences is hashed, and so are runs of GRAM
 words that begin wherever the words themselves choose, so that a passage is
 found in the middle of a sentence as well.  A run that occurs anywhere else
-before, in order of document and place, is a repeat.  It is extended word by
+before, in order of document and place, is a repeat.  Repeats that follow each
+other as in one earlier document are one stretch.  A stretch is extended word by
 word to both sides as far as the first occurrence agrees, and the words it
 covers are removed; the first occurrence stays.
 """
@@ -74,32 +75,71 @@ def _chosen(hashes: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndar
     return at, grams[at]
 
 
+def _runs_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row, place, words and hash of every run, and whether the same run stands earlier in its text."""
+    raw, rows, _, before, words = find_sentences(texts)
+    first, last, words_before = find_words(raw, rows)
+    if not len(first):
+        return (first,) * 3 + (first.astype(np.uint64), first.astype(bool))
+    hashes = hash_words(raw, first, last)
+    at, runs = _chosen(hashes, words_before)
+    sizes = np.full(len(at), GRAM)
+    if len(words) > SPAN:
+        place = np.arange(len(first)) - np.repeat(words[:-1], np.diff(words))
+        sentences = mix(np.add.reduceat(mix(hashes + place.astype(np.uint64) * _PLACES[0]), words[:-1]))
+        spans = np.zeros(len(sentences) - SPAN + 1, np.uint64)
+        for k in range(SPAN):
+            spans += sentences[k : k + len(spans)] * _PLACES[k]
+        row = np.searchsorted(before, np.arange(len(spans)), "right") - 1
+        short = words[SPAN:] - words[:-SPAN] < MIN_WORDS  # longer ones hold a run of words
+        whole = np.flatnonzero(short & (np.arange(len(spans)) + SPAN <= before[row + 1]))
+        at, runs = np.concatenate([at, words[whole]]), np.concatenate([runs, mix(spans[whole])])
+        sizes = np.concatenate([sizes, words[whole + SPAN] - words[whole]])
+    row = np.searchsorted(words_before, at, "right") - 1
+    again = np.ones(len(at), bool)
+    again[np.unique(mix(runs + row.astype(np.uint64) * _PLACES[0]), return_index=True)[1]] = False
+    return row, at - words_before[row], sizes, runs, again
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of each document, without their places."""
+    for batch in slices(batches):
+        row, _, _, runs, again = _runs_of(batch.column("text"))
+        yield pa.RecordBatch.from_arrays([batch.column("doc").take(pa.array(row)), pa.array(runs.view(np.int64)), pa.array(again)], ["doc", "run", "again"])
+
+
+def _placed_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        texts = batch.column("text")
-        _, _, _, before, words = find_sentences(texts)
-        raw, rows = text_bytes(texts)
-        first, last, words_before = find_words(raw, rows)
-        if not len(first):
-            continue
-        hashes = hash_words(raw, first, last)
-        at, runs = _chosen(hashes, words_before)
-        sizes = np.full(len(at), GRAM)
-        if len(words) > SPAN:
-            place = np.arange(len(first)) - np.repeat(words[:-1], np.diff(words))
-            sentences = mix(np.add.reduceat(mix(hashes + place.astype(np.uint64) * _PLACES[0]), words[:-1]))
-            spans = np.zeros(len(sentences) - SPAN + 1, np.uint64)
-            for k in range(SPAN):
-                spans += sentences[k : k + len(spans)] * _PLACES[k]
-            row = np.searchsorted(before, np.arange(len(spans)), "right") - 1
-            short = words[SPAN:] - words[:-SPAN] < MIN_WORDS  # longer ones hold a run of words
-            whole = np.flatnonzero(short & (np.arange(len(spans)) + SPAN <= before[row + 1]))
-            at, runs = np.concatenate([at, words[whole]]), np.concatenate([runs, mix(spans[whole])])
-            sizes = np.concatenate([sizes, words[whole + SPAN] - words[whole]])
-        row = np.searchsorted(words_before, at, "right") - 1
+        row, at, sizes, runs, again = _runs_of(batch.column("text"))
+        doc, digest = (batch.column(c).take(pa.array(row)) for c in ("doc", "digest"))
+        yield pa.RecordBatch.from_arrays(
+            [doc, digest, pa.array(at.astype(np.int32)), pa.array(sizes.astype(np.int32)), pa.array(runs.view(np.int64)), pa.array(again)],
+            ["doc", "digest", "place", "size", "run", "again"],
+        )
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Joins the repeated runs of a document that touch each other, here and in the document where they stand first."""
+    for batch in batches:
+        lists = batch.column("matches")
+        row = pc.list_parent_indices(lists).to_numpy()
+        place, size, origin, o_digest, o_place = (pc.struct_field(lists.flatten(), c).to_numpy().astype(np.int64) for c in ("place", "size", "origin", "o_digest", "o_place"))
+        shift = place - o_place
+        order = np.lexsort((place, shift, o_digest, origin, row))
+        row, place, size, origin, o_digest, shift = (x[order] for x in (row, place, size, origin, o_digest, shift))
+        other = np.ones(len(row), bool)
+        other[1:] = (np.diff(row) != 0) | (np.diff(shift) != 0) | (origin[1:] != origin[:-1]) | (o_digest[1:] != o_digest[:-1])
+        lift = np.cumsum(other) << 32  # keeps the ends of one group below those of the next
+        ends = np.maximum.accumulate(place + size + lift) - lift
+        opens = other.copy()
+        opens[1:] |= place[1:] > ends[:-1]
+        start = np.flatnonzero(opens)
+        end = np.append(start[1:], len(row)) - 1
+        doc, digest = (batch.column(c).take(pa.array(row[start])) for c in ("doc", "digest"))
+        numbers = (place[start], ends[end] - place[start], place[start] - shift[start])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(pa.array(row)), batch.column("digest").take(pa.array(row)), pa.array((at - words_before[row]).astype(np.int32)), pa.array(sizes.astype(np.int32)), pa.array(runs.view(np.int64))],
-            ["doc_id", "digest", "place", "size", "run"],
+            [doc, digest, *(pa.array(x.astype(np.int32)) for x in numbers), pa.array(origin[start]), pa.array(o_digest[start])],
+            ["doc", "digest", "place", "size", "o_place", "origin", "o_digest"],
         )
 
 
@@ -108,7 +148,8 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         texts = batch.column("text").cast(pa.binary())
         packed = [pa.compress(t.as_buffer(), "zstd", asbytes=True) if t.is_valid else None for t in texts]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("digest"), pa.array(packed, pa.binary()), pc.binary_length(texts).cast(pa.int64())], ["doc_id", "digest", "packed", "n_bytes"])
+        columns = [batch.column(c) for c in ("doc_id", "doc", "digest")]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(packed, pa.binary()), pc.binary_length(texts).cast(pa.int64())], ["doc_id", "doc", "digest", "packed", "n_bytes"])
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +173,7 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _beside(hashes: np.ndarray, at: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For each run in a text the REACH words before it, nearest first, and the REACH words after it; 0 is outside."""
+    """For each stretch of a text the REACH words before it, nearest first, and the REACH words after it; 0 is outside."""
     steps = np.arange(REACH)
     places = np.hstack([at[:, None] - 1 - steps, (at + sizes)[:, None] + steps])
     inside = (places >= 0) & (places < len(hashes))
@@ -142,12 +183,13 @@ def _beside(hashes: np.ndarray, at: np.ndarray, sizes: np.ndarray) -> np.ndarray
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _unpack(batches):
         hashes, before = _word_hashes(batch.column("text"))
-        for k, runs in enumerate(batch.column("runs")):
-            at, sizes, run = (runs.values.field(c) for c in ("place", "size", "run"))
+        for k, asked in enumerate(batch.column("asked")):
+            at, sizes = (asked.values.field(c) for c in ("o_place", "size"))
             beside = _beside(hashes[before[k] : before[k + 1]], at.to_numpy().astype(np.int64), sizes.to_numpy())
-            for a in range(0, len(run), 1 << 14):
+            for a in range(0, len(at), 1 << 14):
                 part = beside[a : a + (1 << 14)]
-                yield pa.RecordBatch.from_arrays([run.slice(a, len(part)), pa.array([x.tobytes() for x in part], pa.binary())], ["run", "beside"])
+                text = [pa.repeat(batch.column(c)[k], len(part)) for c in ("doc", "digest")]
+                yield pa.RecordBatch.from_arrays([*text, at.slice(a, len(part)), sizes.slice(a, len(part)), pa.array([x.tobytes() for x in part], pa.binary())], ["origin", "o_digest", "o_place", "size", "beside"])
 
 
 def _covered(hashes: np.ndarray, repeats: pa.StructArray) -> np.ndarray:
@@ -192,24 +234,32 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Rows (doc_id, text, n_sentences, n_removed): every text without the passages that stand somewhere before.
 
-    docs has doc_id and text.  Order is that of doc_id (null first), then of
-    the place in the text.  Only repeated stretches with at least MIN_WORDS
-    words are removed, so set phrases stay; n_removed counts the sentences
-    that went whole.  Rows that repeat a doc_id with its text count as one
-    document; a null text stays null.
+    docs has doc_id and text; other columns are not read.  Order is that of
+    doc_id (null first), then of the place in the text.  Only repeated
+    stretches with at least MIN_WORDS words are removed, so set phrases stay;
+    n_removed counts the sentences that went whole.  Where the first occurrence
+    of a run breaks off before a later one does, up to REACH words at that edge
+    of a passage may stay.  Rows that share a doc_id
+    are not compared with each other; a null text stays null.
     """
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("digest"))
-    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("digest") == F.col("_digest"))
-    packed = docs.mapInArrow(_pack, "doc_id long, digest long, packed binary, n_bytes long")
-    runs = docs.mapInArrow(_runs, "doc_id long, digest long, place int, size int, run long")  # quicker to find twice than to store
-    here = F.struct("doc_id", "digest", "place", "size")
-    repeated = cut_lineage(runs.groupBy("run").agg(F.min(here).alias("first"), F.max(here).alias("last")).where("first != last").select("run", "first"))
-    hosts = repeated.groupBy(F.col("first.doc_id").alias("_doc_id"), F.col("first.digest").alias("_digest")).agg(
-        F.collect_list(F.struct("first.place", "first.size", "run")).alias("runs"))
-    beside = packed.join(hosts, same).select("packed", "n_bytes", "runs").mapInArrow(_surroundings, "run long, beside binary").dropDuplicates(["run"])
-    found = runs.join(repeated.join(beside, "run"), "run").where(here != F.col("first"))
-    places = found.groupBy(F.col("doc_id").alias("_doc_id"), F.col("digest").alias("_digest")).agg(F.collect_set(F.struct("place", "size", "beside")).alias("repeats"))
-    marked = packed.join(places, same, "left").select("doc_id", "packed", "n_bytes", "repeats")
+    docs = docs.select("doc_id", F.coalesce("doc_id", F.lit(-(2**63))).alias("doc"), "text", F.xxhash64("text").alias("digest"))
+    runs = docs.select("doc", "text").mapInArrow(_runs, "doc long, run long, again boolean")
+    ends = runs.groupBy("run").agg(F.min("doc").alias("origin"), F.max("doc").alias("last"), F.max("again").alias("twice"))
+    repeated = cut_lineage(ends.where("origin < last or twice").select("run", "origin"))
+    placed = docs.drop("doc_id").mapInArrow(_placed_runs, "doc long, digest long, place int, size int, run long, again boolean")  # quicker to find twice than to store
+    found = cut_lineage(placed.join(repeated, "run"))
+    first = (F.col("doc") == F.col("origin")) & ~F.col("again")
+    firsts = found.where(first).groupBy("run").agg(F.min(F.struct("digest", "place")).alias("o")).select("run", F.col("o.digest").alias("o_digest"), F.col("o.place").alias("o_place"))
+    matches = found.where(~first).join(firsts, "run").groupBy("doc", "digest").agg(F.collect_set(F.struct("place", "size", "origin", "o_digest", "o_place")).alias("matches"))
+    stretches = cut_lineage(matches.mapInArrow(_stretches, "doc long, digest long, place int, size int, o_place int, origin long, o_digest long"))
+
+    packed = docs.mapInArrow(_pack, "doc_id long, doc long, digest long, packed binary, n_bytes long")
+    there = ["origin", "o_digest", "o_place", "size"]
+    asked = stretches.select(there).distinct().groupBy(F.col("origin").alias("doc"), F.col("o_digest").alias("digest")).agg(F.collect_list(F.struct("o_place", "size")).alias("asked"))
+    beside = packed.join(asked, ["doc", "digest"]).select("doc", "digest", "packed", "n_bytes", "asked").mapInArrow(_surroundings, "origin long, o_digest long, o_place int, size int, beside binary")
+    extended = stretches.join(cut_lineage(beside).dropDuplicates(there), there)
+    repeats = extended.groupBy("doc", "digest").agg(F.collect_set(F.struct("place", "size", "beside")).alias("repeats"))
+    marked = packed.join(repeats, ["doc", "digest"], "left").select("doc_id", "packed", "n_bytes", "repeats")
     return marked.mapInArrow(_without, "doc_id long, text string, n_sentences long, n_removed long")
 
 

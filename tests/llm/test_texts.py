@@ -27,7 +27,7 @@ from graphfold.llm.near_duplicates import near_duplicates
 from graphfold.llm.packing import END_ID, pack_documents
 from graphfold.llm.quality import clean_documents
 from graphfold.llm.secrets import find_secrets, mask_secrets, scan_documents
-from graphfold.llm.sentences import remove_repeats
+from graphfold.llm.sentences import REACH, remove_repeats
 from graphfold.session import cut_lineage
 
 WORDS = [f"word{i}" for i in range(400)]
@@ -184,6 +184,38 @@ def test_repeats_within_a_sentence(spark):
     assert {r["doc_id"]: r["text"] for r in found} == expected
 
 
+def test_repeats_against_all_windows(spark):
+    """Of 50 words that stand earlier all go but for REACH at the edges, and none go outside of 13 that do."""
+    random = Random(5)
+    long_texts = [random.choices(WORDS, k=300) for _ in range(3)]
+    texts = {}
+    for i in range(60):
+        words = []
+        for j in range(3):
+            words += [f"own{i}_{j}_{k}" for k in range(random.randint(0, 30))]
+            begin = random.randrange(280)
+            words += random.choice(long_texts)[begin : begin + random.randint(10, 120)]
+        texts[i] = words
+
+    def covered(size: int, edge: int) -> dict[int, set[int]]:
+        seen, out = set(), {}
+        for i, words in texts.items():
+            out[i] = set()
+            for k in range(len(words) - size + 1):
+                window = tuple(words[k : k + size])
+                if window in seen:
+                    out[i] |= set(range(k + edge, k + size - edge))
+                seen.add(window)
+        return out
+
+    surely, at_most = covered(50, REACH), covered(13, 0)
+    rows = [(i, " ".join(words)) for i, words in texts.items()]
+    for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        words, left = texts[r["doc_id"]], r["text"].split()
+        assert not Counter(left) - Counter(w for k, w in enumerate(words) if k not in surely[r["doc_id"]])
+        assert not Counter(w for k, w in enumerate(words) if k not in at_most[r["doc_id"]]) - Counter(left)
+
+
 def test_packing_holds_every_token_once(docs, empty):
     from tokenizers import Tokenizer
 
