@@ -102,43 +102,43 @@ def predict(weights: np.ndarray, near: np.ndarray, codes: np.ndarray, gradient:
             g["out"][digit] += p.T @ hidden
             g["bias"][digit] += p.sum(0)
             own = (p @ w["out"][digit]) * (1 - hidden**2)
-            _add_rows(g["given"], known, _columns(own))
+            _add_rows(g["given"], known, own)
             back = back + own
     if g:
-        columns = _columns(back)
+        back = back.astype(np.float64)
         for k in near:
-            _add_rows(g["context"], k, columns)
+            _add_rows(g["context"], k, back)
     return logs
 
 
-def _columns(rows: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(rows.T, np.float64)
-
-
-def _add_rows(table: np.ndarray, at: np.ndarray, columns: np.ndarray) -> None:
-    """Add to the table's row that each `at` names the row given by columns; many may name the same."""
+def _add_rows(table: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    """Add each of the rows to the table's row that `at` names; many may name the same."""
     low = at.min()
-    at = at - low
-    for j, column in enumerate(columns):
-        sums = np.bincount(at, column)
-        table[low : low + len(sums), j] += sums
+    cells = ((at - low) * WIDTH)[:, None] + np.arange(WIDTH)
+    sums = np.bincount(cells.ravel(), rows.ravel()).reshape(-1, WIDTH)
+    table[low : low + len(sums)] += sums
 
 
 def _trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Train on all texts of a partition, by Adam, and emit the weights times the number of words."""
     weights = new_weights()
-    mean, square, steps, seen = np.zeros_like(weights), np.zeros_like(weights), 0, 0
+    mean, square, gradient, step = (np.zeros_like(weights) for _ in range(4))
+    steps = seen = 0
     for batch in slices(batches):
         codes, before, _ = word_codes(batch.column("text"))
         near = contexts(codes, before)
         for at in range(0, len(codes), BATCH):
-            gradient = np.zeros_like(weights)
+            gradient[:] = 0
             part = codes[at : at + BATCH]
             predict(weights, near[:, at : at + BATCH], part, gradient)
             steps, seen = steps + 1, seen + len(part)
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
-            weights -= RATE * (mean / (1 - 0.9**steps)) / (np.sqrt(square / (1 - 0.99**steps)) + 1e-6)
+            mean *= 0.9
+            mean += np.multiply(gradient, 0.1, out=step)
+            square *= 0.99
+            square += np.multiply(np.square(gradient, out=gradient), 0.01, out=step)
+            np.sqrt(np.multiply(square, 1 / (1 - 0.99**steps), out=step), out=step)
+            step += 1e-6
+            weights -= np.multiply(np.divide(mean, step, out=step), RATE / (1 - 0.9**steps), out=step)
     if seen:
         columns = [pa.array(np.arange(len(weights), dtype=np.int32)), pa.array(np.full(len(weights), float(seen)))]
         columns += [pa.array(weights[:, j].astype(np.float64) * seen) for j in range(WIDTH)]
