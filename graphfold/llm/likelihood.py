@@ -56,13 +56,18 @@ def _split(weights: np.ndarray) -> dict[str, np.ndarray]:
     return views | {"out": views["out"].reshape(DIGITS, BASE, WIDTH), "bias": views["bias"].reshape(DIGITS, BASE)}
 
 
+def _code(words: np.ndarray) -> np.ndarray:
+    """The code of each word's hash; 0 is not among them."""
+    return (words.view(np.uint64) % np.uint64(CODES - 1)).astype(np.int64) + 1
+
+
 def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The code of each word of all texts, the words before each text, and the words' hashes; A-Z count as a-z."""
     raw, rows = text_bytes(texts)
     raw = LOWER[raw]
     first, last, before = find_words(raw, rows)
     words = hash_words(raw, first, last) if len(first) else np.empty(0, np.uint64)
-    return (words % np.uint64(CODES - 1)).astype(np.int64) + 1, before, words.view(np.int64)
+    return _code(words), before, words.view(np.int64)
 
 
 def contexts(codes: np.ndarray, before: np.ndarray) -> np.ndarray:
@@ -76,14 +81,13 @@ def contexts(codes: np.ndarray, before: np.ndarray) -> np.ndarray:
     return out
 
 
-def _softmax(scores: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probabilities of all choices, and the log-probability of the one at hand."""
+def _softmax(scores: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Weights of all choices, what makes them probabilities, and the log-probability of the one at hand."""
     np.clip(scores, -60, 60, out=scores)  # far beyond what training reaches, and safe to exponentiate
     chosen = scores[np.arange(len(at)), at]
     np.exp(scores, out=scores)
     total = scores @ np.ones(scores.shape[1], scores.dtype)
-    scores *= (1 / total)[:, None]
-    return scores, chosen - np.log(total)
+    return scores, 1 / total, chosen - np.log(total)
 
 
 def predict(weights: np.ndarray, near: np.ndarray, codes: np.ndarray, gradient: np.ndarray | None = None) -> np.ndarray:
@@ -94,11 +98,11 @@ def predict(weights: np.ndarray, near: np.ndarray, codes: np.ndarray, gradient:
         known, at = np.divmod(codes // BASE ** (DIGITS - 1 - digit), BASE)
         known += GIVEN[digit]
         hidden = np.tanh(inner + w["given"].take(known, 0))
-        p, log = _softmax(hidden @ w["out"][digit].T + w["bias"][digit], at)
+        p, share, log = _softmax(hidden @ w["out"][digit].T + w["bias"][digit], at)
         logs = logs + log
         if g:
-            p[rows, at] -= 1
-            p /= len(codes)
+            p *= (share / len(codes))[:, None]
+            p[rows, at] -= 1 / len(codes)
             g["out"][digit] += p.T @ hidden
             g["bias"][digit] += p.sum(0)
             own = (p @ w["out"][digit]) * (1 - hidden**2)
@@ -147,9 +151,8 @@ def _trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        codes, _, words = word_codes(batch.column("text"))
-        words, at, counts = np.unique(words, return_index=True, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(codes[at]), pa.array(counts)], ["word", "code", "n"])
+        words, counts = np.unique(word_codes(batch.column("text"))[2], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(_code(words)), pa.array(counts)], ["word", "code", "n"])
 
 
 def train(docs: DataFrame, frequent: int = FREQUENT) -> Model:
