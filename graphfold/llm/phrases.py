@@ -2,11 +2,12 @@
 
 All phrases of one to four words are counted over the whole corpus in two
 passes.  The first deals the 64-bit hashes of the phrases to partitions by
-their leading bits and keeps a Misra-Gries summary of each.  Its capacity
-exceeds the partition's phrases divided by the least count asked for, so every
-phrase that reaches the count survives.  The survivors become a bit map of
-bounded size.  The second pass counts, by their text, the phrases that the map
-lets through; what it lets through in error falls below the least count.
+their leading bits and counts them there.  A Misra-Gries summary whose capacity
+exceeds the partition's phrases divided by the least count asked for finds the
+few that can reach it, and only these get exact counters.  With each goes the
+tag of one text that holds it.  Phrases and tags become a bit map of bounded
+size.  The second pass reads the words of a phrase only in texts with its tag,
+so that a phrase is passed on a few times and not once by every task.
 """
 
 from __future__ import annotations
@@ -35,9 +36,9 @@ PLAIN = np.where(BREAKS, 32, LOWER).astype(np.uint8)
 #: Bytes of text whose phrases are found at once; the arrays made for them take about 100 times as much.
 PIECE = 1 << 19
 #: Phrases a task holds before it passes them on, and in one row of what it passes on.
-HELD, IN_ROW = 1 << 21, 2048
-#: Bytes of text for each partition of summaries.
-PARTITION_BYTES = 1 << 23
+HELD, IN_ROW = 1 << 21, 1024
+#: Bytes of text for each partition of counts.
+PARTITION_BYTES = 1 << 22
 #: The bit map takes 64 MB at most; with more survivors it only lets more phrases through to the second pass.
 MOST_BITS = 29
 
@@ -45,7 +46,7 @@ MOST_BITS = 29
 class Phrases:
     """The words of a stretch of texts and the hashes of its phrases, which never run over a break or the end of a text."""
 
-    def __init__(self, raw: np.ndarray, rows: np.ndarray, langs: np.ndarray):
+    def __init__(self, raw: np.ndarray, rows: np.ndarray, langs: np.ndarray, tags: np.ndarray):
         self.plain = PLAIN[raw]
         self.first, self.last, before = find_words(self.plain, rows)
         self.sizes = np.diff(before)  # words of each row
@@ -62,6 +63,7 @@ class Phrases:
             lengths.append(np.full(len(whole), n, np.int8))
         self.hashes, self.starts, self.lengths = map(np.concatenate, (hashes, starts, lengths))
         self.row = row
+        self.tags = tags[row][self.starts]
 
     def texts(self, which: np.ndarray) -> pa.Array:
         """The chosen phrases, their words parted by one space."""
@@ -87,8 +89,9 @@ def read_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Phrases, l
         raw, rows = text_bytes(batch.column("text"))
         langs = batch.column("lang").to_pylist()
         hashes = np.array([_lang_hash(lang) for lang in langs], np.uint64)
+        tags = batch.column("tag").to_numpy().astype(np.uint16)
         if batch.num_rows > 1 or len(raw) <= PIECE:
-            yield Phrases(raw, rows, hashes), langs
+            yield Phrases(raw, rows, hashes, tags), langs
             continue
         cuts = np.flatnonzero(BREAKS[raw]) + 1
         at = 0
@@ -96,50 +99,54 @@ def read_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Phrases, l
             k = np.searchsorted(cuts, at + PIECE, "right")
             to = cuts[k - 1] if k and cuts[k - 1] > at else cuts[k] if k < len(cuts) else len(raw)
             to = len(raw) if len(raw) - at <= PIECE else int(to)
-            yield Phrases(raw[at:to], np.array([0, to - at]), hashes), langs
+            yield Phrases(raw[at:to], np.array([0, to - at]), hashes, tags), langs
             at = to
 
 
+def tagged(hashes: np.ndarray, tags: np.ndarray, bucket_bits: int) -> np.ndarray:
+    """Hashes whose leading bits, the bucket, gave way to as many bits of a tag at the end."""
+    return hashes << np.uint64(bucket_bits) | (tags & np.uint16((1 << bucket_bits) - 1))
+
+
+def slots(keys: np.ndarray, slice_bits: int) -> np.ndarray:
+    """The place of each tagged hash in its bucket's slice of the bit map."""
+    return keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - slice_bits)
+
+
 def summarise(bucket_bits: int):
-    """Arrow function: texts to rows (bucket, mass, once, more).
+    """Arrow function: texts to rows (bucket, keys, counts) of tagged hashes.
 
-    A hash's leading bits are its bucket, the next 32 stand for it there.
-    once holds those counted once, more the others, each followed by its
-    count.  A row with mass tells how many phrases were counted for a bucket.
+    No hash stands twice in a row.  Keys counted once come first; counts holds
+    those of the others.
     """
-    def rows_of(hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.unique(hashes >> np.uint64(32 - bucket_bits), return_counts=True)
-        edges = np.searchsorted(keys, np.arange((1 << bucket_bits) + 1, dtype=np.uint64) << np.uint64(32))
-        short = keys.astype(np.uint32)
-        buckets, masses, once, more = [], [], [], []
-        for bucket, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
-            if a == b:
-                continue
-            buckets.append(bucket)
-            masses.append(int(counts[a:b].sum()))
-            once.append(None)
-            more.append(None)
+    def rows_of(hashes: np.ndarray, tags: np.ndarray) -> Iterator[pa.RecordBatch]:
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        starts = np.flatnonzero(np.diff(hashes, prepend=hashes[0] ^ np.uint64(1)))
+        counts = np.minimum(np.diff(starts, append=len(hashes)), 2**32 - 1).astype(np.uint32)
+        hashes = hashes[starts]
+        keys = tagged(hashes, tags[order[starts]], bucket_bits)
+        edges = np.searchsorted(hashes, np.arange(1 << bucket_bits, dtype=np.uint64) << np.uint64(64 - bucket_bits))
+        buckets, packed, more = [], [], []
+        for bucket, (a, b) in enumerate(zip(edges, [*edges[1:], len(hashes)])):
             for at in range(a, b, IN_ROW):
-                key, count = short[at : min(b, at + IN_ROW)], counts[at : min(b, at + IN_ROW)]
+                key, count = keys[at : min(b, at + IN_ROW)], counts[at : min(b, at + IN_ROW)]
                 often = count > 1
                 buckets.append(bucket)
-                masses.append(None)
-                once.append(key[~often].tobytes())
-                more.append(np.stack([key[often], np.minimum(count[often], 2**32 - 1).astype(np.uint32)], 1).tobytes())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(buckets, pa.int32()), pa.array(masses, pa.int64()), pa.array(once, pa.binary()), pa.array(more, pa.binary())],
-            ["bucket", "mass", "once", "more"])
+                packed.append(np.concatenate([key[~often], key[often]]).tobytes())
+                more.append(count[often].tobytes())
+        yield pa.RecordBatch.from_arrays([pa.array(buckets, pa.int32()), pa.array(packed, pa.binary()), pa.array(more, pa.binary())], ["bucket", "keys", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for phrases, _ in read_phrases(batches):
-            held.append(phrases.hashes)
+            held.append((phrases.hashes, phrases.tags))
             size += len(phrases.hashes)
             if size >= HELD:
-                yield from rows_of(np.concatenate(held))
+                yield from rows_of(*map(np.concatenate, zip(*held)))
                 held, size = [], 0
         if size:
-            yield from rows_of(np.concatenate(held))
+            yield from rows_of(*map(np.concatenate, zip(*held)))
 
     return run
 
@@ -185,96 +192,115 @@ class MisraGries:
         return self.keys[self.counts + self.fallen >= least]
 
 
-def survivors(least: int, slice_bits: int):
-    """Arrow function: rows of summarise, sorted by bucket with the masses first, to (bucket, bits) with a bit set for each survivor."""
-    def finish(bucket: int, summary: MisraGries) -> pa.RecordBatch:
+def survivors(least: int, bucket_bits: int, slice_bits: int):
+    """Arrow function: rows of summarise, sorted by bucket, to (bucket, bits, hashes, counts).
+
+    hashes and counts hold every phrase found least times or more; bits has a
+    bit set for each of them with the tag of one of its texts.
+    """
+    shift = np.uint64(bucket_bits)
+
+    def unpack(keys: bytes, more: bytes) -> tuple[np.ndarray, np.ndarray]:
+        keys, more = np.frombuffer(keys, np.uint64), np.frombuffer(more, np.uint32)
+        return keys, np.concatenate([np.ones(len(keys) - len(more), np.int64), more.astype(np.int64)])
+
+    def finish(bucket: int, rows: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
+        mass = sum(int(unpack(*row)[1].sum()) for row in rows)
+        summary = MisraGries(2 * mass // least + 1)
+        for row in rows:
+            keys, counts = unpack(*row)
+            summary.add(keys >> shift, counts)
+        often = summary.frequent(least)
+        total, tag = np.zeros(len(often) + 1, np.int64), np.zeros(len(often) + 1, np.uint64)
+        known = np.append(often, np.uint64(2**64 - 1))
+        for row in rows:
+            keys, counts = unpack(*row)
+            where = np.searchsorted(often, keys >> shift)
+            hit = known[where] == keys >> shift
+            total[where[hit]] += counts[hit]
+            tag[where[hit]] = keys[hit]
+        enough = np.flatnonzero(total >= least)
         bits = np.zeros(1 << slice_bits, bool)
-        bits[summary.frequent(least) >> np.uint32(32 - slice_bits)] = True
-        return pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([np.packbits(bits).tobytes()], pa.binary())], ["bucket", "bits"])
+        bits[slots(tag[enough], slice_bits)] = True
+        hashes = known[enough] | np.uint64(bucket << 64 - bucket_bits)
+        ends = pa.array([0, len(enough)], pa.int32())
+        return pa.RecordBatch.from_arrays(
+            [pa.array([bucket], pa.int32()), pa.array([np.packbits(bits).tobytes()], pa.binary()),
+             pa.ListArray.from_arrays(ends, pa.array(hashes.view(np.int64))), pa.ListArray.from_arrays(ends, pa.array(total[enough]))],
+            ["bucket", "bits", "hashes", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, mass, summary = None, 0, None
+        current, rows = None, []
         for batch in batches:
-            for bucket, more_mass, once, more in zip(*(c.to_pylist() for c in batch.columns)):
-                if bucket != current:
-                    if summary:
-                        yield finish(current, summary)
-                    current, mass, summary = bucket, 0, None
-                if more_mass is not None:
-                    mass += more_mass
-                    continue
-                summary = summary or MisraGries(2 * mass // least + 1)
-                once, more = np.frombuffer(once, np.uint32), np.frombuffer(more, np.uint32).reshape(-1, 2)
-                summary.add(np.concatenate([once, more[:, 0]]), np.concatenate([np.ones(len(once), np.int64), more[:, 1].astype(np.int64)]))
-        if summary:
-            yield finish(current, summary)
+            for bucket, *row in zip(*(c.to_pylist() for c in batch.columns)):
+                if bucket != current and rows:
+                    yield finish(current, rows)
+                    rows = []
+                current = bucket
+                rows.append(row)
+        if rows:
+            yield finish(current, rows)
 
     return run
 
 
-def count_survivors(bit_map, total_bits: int):
-    """Arrow function: texts to rows (lang, phrase, words, n) of phrases in the bit map; phrase is null where n counts all words of lang."""
+def name_survivors(bit_map, bucket_bits: int, total_bits: int):
+    """Arrow function: texts to rows (hash, lang, phrase, words, n) of phrases in the bit map; phrase is null where n counts all words of lang."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.frombuffer(bit_map.value, np.uint8)
-        names = ["lang", "phrase", "words", "n"]
-        known, place = np.empty(0, np.uint64), np.empty(0, np.int64)
-        counts, kept = np.empty(0, np.int64), []
+        slice_bits = total_bits - bucket_bits
+        names = ["hash", "lang", "phrase", "words", "n"]
         words: dict[str, int] = {}
-
-        def counted() -> Iterator[pa.RecordBatch]:
-            at = 0
-            for lang, phrase, size in kept:
-                yield pa.RecordBatch.from_arrays([lang, phrase, size, pa.array(counts[at : at + len(lang)])], names)
-                at += len(lang)
-
         for phrases, langs in read_phrases(batches):
             for lang, size in zip(langs, phrases.sizes.tolist()):
                 words[lang] = words.get(lang, 0) + size
-            at = phrases.hashes >> np.uint64(64 - total_bits)
+            at = phrases.hashes >> np.uint64(64 - bucket_bits) << np.uint64(slice_bits)
+            at |= slots(tagged(phrases.hashes, phrases.tags, bucket_bits), slice_bits)
             through = np.flatnonzero(bits[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8) & 1)
-            hashes, first, n = np.unique(phrases.hashes[through], return_index=True, return_counts=True)
+            hashes, first = np.unique(phrases.hashes[through], return_index=True)
             if not len(hashes):
                 continue
-            where = np.searchsorted(known, hashes)
-            new = np.append(known, np.uint64(0))[where] != hashes
-            new |= where == len(known)
-            counts[place[where[~new]]] += n[~new]
-            which = through[first[new]]
+            which = through[first]
             lang = pa.array(langs, pa.string()).take(pa.array(phrases.row[phrases.starts[which]]))
-            kept.append((lang, phrases.texts(which).cast(pa.string()), pa.array(phrases.lengths[which].astype(np.int32))))
-            place = np.insert(place, where[new], np.arange(len(counts), len(counts) + len(which)))
-            known = np.insert(known, where[new], hashes[new])
-            counts = np.concatenate([counts, n[new]])
-            if len(known) > HELD // 2:
-                yield from counted()
-                known, place, counts, kept = known[:0], place[:0], counts[:0], []
-        yield from counted()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes.view(np.int64)), lang, phrases.texts(which).cast(pa.string()), pa.array(phrases.lengths[which].astype(np.int32)),
+                 pa.nulls(len(which), pa.int64())], names)
         if words:
+            none = len(words)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(list(words), pa.string()), pa.nulls(len(words), pa.string()), pa.nulls(len(words), pa.int32()), pa.array(list(words.values()), pa.int64())], names)
+                [pa.nulls(none, pa.int64()), pa.array(list(words), pa.string()), pa.nulls(none, pa.string()), pa.nulls(none, pa.int32()),
+                 pa.array(list(words.values()), pa.int64())], names)
 
     return run
 
 
-def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
+def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, key: str = "text") -> DataFrame:
     """Rows (lang, phrase, words, n): every phrase of one to four words found least times or more in a language.
 
     A row with phrase null holds the number of all words of the language.
+    The column key tells the texts apart; with copies of many texts, one that
+    differs between copies saves work.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
+    tag = F.xxhash64(key).bitwiseAND(0xFFFF).cast("int").alias("tag")
+    texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text", tag)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bucket_bits = min(16, max(2, (size // PARTITION_BYTES).bit_length()))
     total_bits = min(MOST_BITS, max(bucket_bits + 3, (size * 16 // least).bit_length()))
-    parts = texts.mapInArrow(summarise(bucket_bits), "bucket int, mass bigint, once binary, more binary")
-    parts = parts.repartition(1 << bucket_bits, "bucket").sortWithinPartitions("bucket", F.col("mass").desc_nulls_last())
-    found = parts.mapInArrow(survivors(least, total_bits - bucket_bits), "bucket int, bits binary").collect()
+    parts = texts.mapInArrow(summarise(bucket_bits), "bucket int, keys binary, counts binary")
+    parts = parts.repartition(1 << bucket_bits, "bucket").sortWithinPartitions("bucket")
+    found = cut_lineage(parts.mapInArrow(
+        survivors(least, bucket_bits, total_bits - bucket_bits), "bucket int, bits binary, hashes array<bigint>, counts array<bigint>"))
     bit_map = bytearray(1 << total_bits >> 3)
     part = len(bit_map) >> bucket_bits
-    for bucket, bits in found:
+    for bucket, bits in found.select("bucket", "bits").collect():
         bit_map[bucket * part : (bucket + 1) * part] = bits
-    counts = texts.mapInArrow(count_survivors(spark.sparkContext.broadcast(bytes(bit_map)), total_bits), "lang string, phrase string, words int, n bigint")
-    return counts.groupBy("lang", "phrase").agg(F.first("words").alias("words"), F.sum("n").alias("n")).where(f"phrase is null or n >= {least}")
+    named = cut_lineage(texts.mapInArrow(
+        name_survivors(spark.sparkContext.broadcast(bytes(bit_map)), bucket_bits, total_bits), "hash bigint, lang string, phrase string, words int, n bigint"))
+    counts = found.select(F.inline(F.arrays_zip(F.col("hashes").alias("hash"), F.col("counts").alias("n"))))
+    phrases = named.where("phrase is not null").drop("n").dropDuplicates(["hash"]).join(counts, "hash")
+    words = named.where("phrase is null").groupBy("lang").agg(F.sum("n").alias("n"))
+    return phrases.select("lang", "phrase", "words", "n").unionByName(words, allowMissingColumns=True)
 
 
 def _whole(column: str | Column) -> Column:
@@ -282,11 +308,11 @@ def _whole(column: str | Column) -> Column:
     return (F.col(column) if isinstance(column, str) else column).cast("decimal(18,0)")
 
 
-def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP) -> DataFrame:
+def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP, key: str = "text") -> DataFrame:
     """The phrases of two to four words that belong together most, ranked per language.
 
-    docs: text and lang (null text: empty, null lang: "und"); other columns
-    are not read.  Words are parted by spaces and tabs, their A to Z in lower
+    docs: text and lang (null text: empty, null lang: "und"), and key, a column
+    that tells the texts apart (see frequent_phrases); others are not read.  Words are parted by spaces and tabs, their A to Z in lower
     case; phrases end at . , ; : ! ? and line ends.  a counts a phrase found
     least times or more.  Cut in two, its parts are found l and r times, and
     2,000,000 a / (l + r), rounded down, is its score at the cut where this is
@@ -295,7 +321,7 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP) -> D
     the first top rows by score, a and phrase: lang, rank, phrase, a, l, r,
     n (all words of the lang) and score.  An empty table gives no rows.
     """
-    found = cut_lineage(frequent_phrases(docs, least))
+    found = cut_lineage(frequent_phrases(docs, least, key))
     counts = found.where("phrase is not null")
     several = counts.where("words > 1").select("lang", "phrase", "words", F.col("n").alias("a"), F.split("phrase", " ").alias("w"))
 
@@ -324,4 +350,4 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP) -> D
 
 def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The collocations of all documents."""
-    return collocations(spark.read.parquet(f"{folder}/documents.parquet"))
+    return collocations(spark.read.parquet(f"{folder}/documents.parquet"), key="doc_id")

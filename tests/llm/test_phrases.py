@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 from collections import Counter
 from random import Random
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 
 from graphfold.llm import phrases
 from graphfold.llm.phrases import MisraGries, collocations
@@ -62,6 +64,20 @@ def test_text_of_several_stretches(spark):
     check(spark, [(text * (1 + 2 * phrases.PIECE // len(text)), "en"), ("the city " * 300_000, "fr")], 2000, 50)
 
 
+def test_tasks_do_not_repeat_phrases():
+    """A frequent phrase is passed on by few of the tasks that read it."""
+    words = " ".join(f"w{i}" for i in range(200))
+    tasks = [pa.RecordBatch.from_pydict({"lang": ["en"], "text": [words], "tag": pa.array([i], pa.int32())}) for i in range(256)]
+    parts = pa.concat_batches([b for task in tasks for b in phrases.summarise(8)(iter([task]))])
+    found = pa.concat_batches(list(phrases.survivors(30, 8, 12)(iter([parts.sort_by("bucket")]))))
+    bits = bytearray(1 << 20 >> 3)
+    for bucket, part in zip(found["bucket"].to_pylist(), found["bits"].to_pylist()):
+        bits[bucket << 9 : bucket + 1 << 9] = part
+    named = [b for task in tasks for b in phrases.name_survivors(SimpleNamespace(value=bytes(bits)), 8, 20)(iter([task]))]
+    texts = [p for b in named for p in b["phrase"].to_pylist() if p]
+    assert len(set(texts)) == 200 + 199 + 198 + 197 and len(texts) < 2 * len(set(texts))
+
+
 def test_no_documents(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
 
