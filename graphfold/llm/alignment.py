@@ -29,7 +29,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphfold.llm.words import slices
+from graphfold.functions.batches import slices
 from graphfold.session import cut_lineage
 
 #: How tokenizer A parts a text before it joins bytes.

@@ -20,7 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphfold.llm.words import LOWER, find_words, hash_words, slices, text_bytes
+from graphfold.functions.batches import slices
+from graphfold.llm.words import LOWER, find_words, hash_words, text_bytes
 from graphfold.session import cut_lineage
 
 BASE, DIGITS, WIDTH, SIDES = 16, 3, 16, (-2, -1, 1, 2)

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from graphfold.llm.words import find_words, slices, text_bytes
+from graphfold.functions.batches import slices
+from graphfold.llm.words import find_words, text_bytes
 from graphfold.session import cut_lineage
 
 #: Parts of each source's permutation, whose tokens are counted; within a part documents are placed by hash.

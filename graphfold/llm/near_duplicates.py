@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphfold.llm.components import components
-from graphfold.llm.words import LOWER, find_words, hash_words, mix, slices, text_bytes
+from graphfold.functions.batches import slices
+from graphfold.llm.words import LOWER, find_words, hash_words, mix, text_bytes
 from graphfold.session import cut_lineage
 
 #: Sets with a similarity of 0.8 share no band once in 300,000 times, with 0.85 once in 50 million.

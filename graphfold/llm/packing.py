@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from graphfold.llm.words import LOWER, find_words, hash_words, slices, text_bytes
+from graphfold.functions.batches import slices
+from graphfold.llm.words import LOWER, find_words, hash_words, text_bytes
 from graphfold.session import cut_lineage
 
 WINDOW = 4096

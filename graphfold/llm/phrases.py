@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graphfold.llm.packing import ragged
-from graphfold.llm.words import LOWER, find_words, hash_words, mix, slices, text_bytes
+from graphfold.functions.batches import slices
+from graphfold.llm.words import LOWER, find_words, hash_words, mix, text_bytes
 from graphfold.session import cut_lineage
 
 LONGEST = 4

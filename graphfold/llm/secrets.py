@@ -18,7 +18,7 @@ from urllib.parse import unquote, unquote_plus
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from graphfold.llm.words import slices
+from graphfold.functions.batches import slices
 
 KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(r"""(?:[pP][aA][sS][sS](?:[wW][oO][rR][dD]|[wW][dD])|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")

@@ -19,7 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphfold.llm.words import PIECE, find_words, hash_words, mix, slices, text_bytes
+from graphfold.functions.batches import slices
+from graphfold.llm.words import PIECE, find_words, hash_words, mix, text_bytes
 from graphfold.session import cut_lineage
 
 #: Sentences of a run, and words that a repeated stretch must have to be removed.

@@ -7,8 +7,6 @@ whole batch at once; no Python object is made per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -35,19 +33,6 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = PIECE) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds at most `most` bytes of text, or one row."""
-    for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        ends = np.cumsum(sizes, dtype=np.int64)
-        at = 0
-        while at < batch.num_rows:
-            before = ends[at - 1] if at else 0
-            to = max(at + 1, int(np.searchsorted(ends, before + most, "right")))
-            yield batch.slice(at, to - at)
-            at = to
-
-
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a text column, and where each row begins and ends; null counts as empty."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())

@@ -15,6 +15,12 @@ from graphfold.streaming.values import live_position_values
 TRIPLES = "batch string, s string, p string, o string, o_kind string, datatype string, lang string"
 
 
+def test_documents_are_parsed_in_small_parts(spark):
+    docs = spark.range(40).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), 1 << 20).alias("body"))
+    together = jsonld._per_document(docs, ["doc_id"], lambda bodies, ids: {"n": pa.array([len(ids)] * len(ids), pa.int32())}, "n int").collect()
+    assert len(together) == 40 and max(r.n for r in together) <= 2
+
+
 def test_ntriples_export_writes_few_files(spark, tmp_path):
     lines = spark.range(400).repartition(8).select(F.concat(F.lit("b"), F.col("id") % 5).alias("batch"), F.col("id").cast("string").alias("line"))
     back = exports.write_ntriples_files(lines, str(tmp_path / "out"))
