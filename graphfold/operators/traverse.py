@@ -107,32 +107,32 @@ def graph_components(g: DataFrame) -> DataFrame:
     neighbours, then jumps to its label's label; labels only decrease, and
     the jump halves long chains, so the rounds grow with the logarithm of
     the diameter rather than the diameter.  component is the smallest node of
-    the component, size its node count.
+    the component, size its node count.  The rounds work on numbers that
+    stand for the nodes, whose names are long and would be shuffled each time.
     """
+    g = g.where("batch is not null")
     link = g.filter(F.col("o_kind").isin("iri", "bnode") & (F.col("p") != vocab.RDF_TYPE)).select(
         "batch", F.col("s").alias("a"), F.col("o").alias("b"))
-    links = cut_lineage(
-        link.unionByName(link.select("batch", F.col("b").alias("a"), F.col("a").alias("b")))
-        .filter(F.col("a") != F.col("b")).distinct()
+    names = g.select("batch", F.col("s").alias("node")).unionByName(link.select("batch", F.col("b").alias("node"))).distinct()
+    names = cut_lineage(names.withColumn("id", F.monotonically_increasing_id()))
+    link = (
+        link.filter(F.col("a") != F.col("b"))
+        .join(names.select("batch", F.col("node").alias("a"), F.col("id").alias("from")), ["batch", "a"])
+        .join(names.select("batch", F.col("node").alias("b"), F.col("id").alias("to")), ["batch", "b"])
+        .select(F.explode(F.array(F.struct("from", "to"), F.struct(F.col("to").alias("from"), F.col("from").alias("to")))).alias("l"))
     )
-    nodes = g.select("batch", F.col("s").alias("node")).unionByName(links.select("batch", F.col("a").alias("node"))).distinct()
-    labels = cut_lineage(nodes.withColumn("component", F.col("node")))
+    links = cut_lineage(link.select("l.from", "l.to").distinct())
+    labels = names.select("id", F.col("id").alias("component"))
     while True:
-        offers = (
-            links.join(labels.withColumnRenamed("node", "a"), ["batch", "a"])
-            .groupBy("batch", F.col("b").alias("node")).agg(F.min("component").alias("offer"))
-        )
-        spread_once = labels.join(offers, ["batch", "node"], "left").select(
-            "batch", "node", F.col("component").alias("before"),
-            F.least("component", F.coalesce("offer", "component")).alias("component"))
-        target = spread_once.select("batch", F.col("node").alias("component"), F.col("component").alias("jump"))
-        updated = cut_lineage(
-            spread_once.join(target, ["batch", "component"], "left")
-            .select("batch", "node", F.coalesce("jump", "component").alias("component"), "before")
-        )
-        labels = updated.select("batch", "node", "component")
+        offers = links.join(labels.withColumnRenamed("id", "from"), "from").groupBy(F.col("to").alias("id")).agg(F.min("component").alias("offer"))
+        spread_once = labels.join(offers, "id", "left").select(
+            "id", F.col("component").alias("before"), F.least("component", "offer").alias("component"))
+        target = spread_once.select(F.col("id").alias("component"), F.col("component").alias("jump"))
+        updated = cut_lineage(spread_once.join(target, "component").select("id", F.col("jump").alias("component"), "before"))
+        labels = updated.select("id", "component")
         # The flag is read from the stored round, not recomputed with a join.
         if updated.filter(F.col("component") != F.col("before")).isEmpty():
             break
-    sizes = labels.groupBy("batch", "component").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, ["batch", "component"]).select("batch", "node", "component", "size")
+    named = names.join(labels, "id").withColumnRenamed("component", "label")
+    sizes = named.groupBy("label").agg(F.min("node").alias("component"), F.count(F.lit(1)).alias("size"))
+    return named.join(sizes, "label").select("batch", "node", "component", "size")

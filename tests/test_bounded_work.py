@@ -15,6 +15,17 @@ from graphfold.streaming.values import live_position_values
 TRIPLES = "batch string, s string, p string, o string, o_kind string, datatype string, lang string"
 
 
+def counted(spark, column):
+    """The column unchanged, and a count of the rows for which it was computed."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def same(value):
+        seen.add(1)
+        return value
+
+    return F.udf(same, "string").asNondeterministic()(column), seen
+
+
 def test_documents_are_parsed_in_small_parts(spark):
     docs = spark.range(40).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), 1 << 20).alias("body"))
     together = jsonld._per_document(docs, ["doc_id"], lambda bodies, ids: {"n": pa.array([len(ids)] * len(ids), pa.int32())}, "n int").collect()
@@ -26,3 +37,12 @@ def test_ntriples_export_writes_few_files(spark, tmp_path):
     back = exports.write_ntriples_files(lines, str(tmp_path / "out"))
     assert sorted(back.collect()) == sorted(lines.collect())
     assert len(list(Path(tmp_path).rglob("*.txt"))) == 5
+
+
+def test_component_rounds_hold_no_names(spark, monkeypatch):
+    stored = []
+    cut = traverse.cut_lineage
+    monkeypatch.setattr(traverse, "cut_lineage", lambda df: stored.append(df.schema) or cut(df))
+    g = spark.createDataFrame([("b", f"n{i}", "p", f"n{i + 1}", "iri", None, None) for i in range(1, 9)], TRIPLES)
+    assert {tuple(r) for r in traverse.graph_components(g).collect()} == {("b", f"n{i}", "n1", 9) for i in range(1, 10)}
+    assert sum("string" in s.simpleString() for s in stored) == 1
