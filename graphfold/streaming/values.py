@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from graphfold.operators.valuation import closing_quotes, latest_quote
 from graphfold.plans.loads import path_exists
 from graphfold.plans.merge import replace_rows
+from graphfold.session import cut_lineage
 
 BUCKETS = 256
 RESULT = (
@@ -25,7 +26,8 @@ def live_position_values(quotes: DataFrame, held: DataFrame, path: str, checkpoi
     quote changed.  Positions without a quote have nulls.  Returns the table.
     """
     spark = quotes.sparkSession
-    held = held.withColumn("bucket", F.pmod(F.xxhash64("asset"), F.lit(BUCKETS)).cast("int"))
+    # Stored once, or every micro-batch would derive the positions again.
+    held = cut_lineage(held.withColumn("bucket", F.pmod(F.xxhash64("asset"), F.lit(BUCKETS)).cast("int")))
     schema = f"{RESULT}, bucket int"
 
     def valued(rows: DataFrame) -> DataFrame:

@@ -46,3 +46,18 @@ def test_component_rounds_hold_no_names(spark, monkeypatch):
     g = spark.createDataFrame([("b", f"n{i}", "p", f"n{i + 1}", "iri", None, None) for i in range(1, 9)], TRIPLES)
     assert {tuple(r) for r in traverse.graph_components(g).collect()} == {("b", f"n{i}", "n1", 9) for i in range(1, 10)}
     assert sum("string" in s.simpleString() for s in stored) == 1
+
+
+def test_positions_are_derived_once(spark, tmp_path):
+    quotes = "quote_id long, instrument string, price_class string, version long, observed_at timestamp, amount decimal(20,6), currency string"
+    (tmp_path / "quotes").mkdir()
+    held = spark.createDataFrame([("f", f"p{i}", "a") for i in range(6)], "portfolio_id string, position_id string, asset string")
+    position, seen = counted(spark, "position_id")
+    held = held.select("portfolio_id", position.alias("position_id"), "asset", F.lit(2).cast("decimal(20,6)").alias("shares"))
+    from graphfold import vocab
+    for day in (1, 2):
+        row = spark.sql(f"select {day}L, 'a', '{vocab.OFFICIAL_CLOSING_PRICE}', 1L, timestamp'2026-01-0{day} 00:00:00', cast({day} as decimal(20,6)), 'EUR'")
+        row.toDF(*(c.split()[0] for c in quotes.split(", "))).write.mode("append").parquet(str(tmp_path / "quotes"))
+    stream = spark.readStream.schema(quotes).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "quotes"))
+    table = live_position_values(stream, held, str(tmp_path / "values"), str(tmp_path / "checkpoint"))
+    assert {r.value for r in table.collect()} == {4.0} and seen.value == 6
