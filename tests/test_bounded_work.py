@@ -39,6 +39,16 @@ def test_ntriples_export_writes_few_files(spark, tmp_path):
     assert len(list(Path(tmp_path).rglob("*.txt"))) == 5
 
 
+def test_jsonld_export_builds_nodes_once(spark, tmp_path):
+    rows = [(f"b{i % 3}", f"urn:x:{i}", "urn:p", "v", "literal", None, "en") for i in range(30)]
+    g = spark.createDataFrame(rows, TRIPLES)
+    prefixes = spark.createDataFrame([("ex", "http://example.org/")], "prefix string, namespace string")
+    lang, seen = counted(spark, "lang")
+    back = exports.write_jsonld_export(g.withColumn("lang", lang), prefixes, str(tmp_path / "out"))
+    assert seen.value == 30
+    assert sorted(back.collect()) == sorted(exports.jsonld_export(g, prefixes).collect())
+
+
 def test_component_rounds_hold_no_names(spark, monkeypatch):
     stored = []
     cut = traverse.cut_lineage
