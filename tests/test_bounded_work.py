@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from graphfold.operators import traverse
+from graphfold.operators import build, match, traverse
 from graphfold.plans import exports
 from graphfold.sources import jsonld
 from graphfold.streaming.values import live_position_values
@@ -32,6 +32,16 @@ def test_documents_are_parsed_in_small_parts(spark):
     assert len(together) == 40 and max(r.n for r in together) <= 2
 
 
+def test_triples_are_compared_after_the_shuffle(spark):
+    rows = [("b", "s", "p", f"o{i % 7}", "literal", None, None) for i in range(20)]
+    register = spark.createDataFrame([("urn:f", "urn:c", "t", "t")] * 3, "portfolio_iri string, class_iri string, tag string, alt_tag string")
+    g = spark.createDataFrame(rows, TRIPLES)
+    for made, n in ((match.triple_union(g, g), 7), (build.entity_triples(register), 2)):
+        after, *before = made._jdf.queryExecution().executedPlan().toString().split("Exchange")
+        assert len(before) == 1 and "Aggregate" in after and "Aggregate" not in before[0]
+        assert made.count() == n
+
+
 def test_ntriples_export_writes_few_files(spark, tmp_path):
     lines = spark.range(400).repartition(8).select(F.concat(F.lit("b"), F.col("id") % 5).alias("batch"), F.col("id").cast("string").alias("line"))
     back = exports.write_ntriples_files(lines, str(tmp_path / "out"))
