@@ -15,7 +15,8 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -38,6 +39,8 @@ REMEMBERED = 1 << 20
 K1, B = 1.2, 0.75
 #: Strongest tokens by which documents are sorted; the later ones part the documents of a frequent one.
 STRONGEST = 4
+#: Tokens of the documents whose strongest tokens are found at once.
+TOGETHER = 1 << 15
 MARK = "\x1f"
 #: Words tokenised in one call; the tokenizer is slower on longer and on shorter texts.
 CALL = 100
@@ -146,13 +149,22 @@ class Corpus:
         self.holders, self.mean = holders, n_tokens / max(n_docs, 1)
         self.idf = np.log1p((n_docs - holders + 0.5) / (holders + 0.5))
 
-    def strongest(self, ids: np.ndarray) -> np.ndarray:
-        """The tokens with the most weight in a document, among those that other documents hold too; -1 fills up."""
-        terms, counts = np.unique(ids, return_counts=True)
-        shared = self.holders[terms] > 1
-        terms, weights = terms[shared], (counts * self.idf[terms])[shared]
-        top = terms[np.lexsort((terms, -weights))[:STRONGEST]]
-        return np.append(top.astype(np.int64), np.full(STRONGEST - len(top), -1))
+    def strongest(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Per document, the tokens with the most weight among those that other documents hold too; -1 fills up."""
+        each, n_tokens = np.arange(len(texts)), len(self.holders)
+        owner = np.repeat(each * n_tokens, [len(t) for t in texts])
+        pairs, counts = np.unique(owner + np.concatenate(texts), return_counts=True)
+        owner, terms = np.divmod(pairs, n_tokens)
+        starts = np.searchsorted(owner, each)
+        weights = np.where(self.holders[terms] > 1, counts * self.idf[terms], -1.0)
+        top = np.empty((len(texts), STRONGEST), np.int64)
+        for k in range(STRONGEST):
+            most = np.maximum.reduceat(weights, starts)
+            at = np.flatnonzero(weights == most[owner])
+            at = at[np.searchsorted(owner[at], each)]  # of equal weights, the smallest token
+            top[:, k] = np.where(most > 0, terms[at], -1)
+            weights[at] = -1.0
+        return top
 
 
 class Shard:
@@ -260,7 +272,9 @@ def corpus_of(tokenised: DataFrame, n_tokens: int) -> Corpus:
 def _with_strongest(corpus: Corpus) -> callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            top = np.array([corpus.strongest(ids) for ids in _ids(batch)]).reshape(-1, STRONGEST)
+            part = np.cumsum(batch.column("n_tokens").to_numpy()) // TOGETHER
+            parts = groupby(zip(part, _ids(batch)), itemgetter(0))
+            top = np.concatenate([np.empty((0, STRONGEST), np.int64), *(corpus.strongest([ids for _, ids in p]) for _, p in parts)])
             for k in range(STRONGEST):
                 batch = batch.append_column(f"top{k}", pa.array(top[:, k]))
             yield batch

@@ -15,6 +15,7 @@ from collections import Counter
 from random import Random
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from graphfold.llm.chat import escape, format_conversations, read_conversations,
 from graphfold.llm.likelihood import score, train, word_codes
 from graphfold.llm.mixing import mix_sources, mixing_plan
 from graphfold.llm.near_duplicates import near_duplicates
-from graphfold.llm.packing import END_ID, pack_documents
+from graphfold.llm.packing import END_ID, STRONGEST, Corpus, pack_documents
 from graphfold.llm.quality import clean_documents
 from graphfold.llm.secrets import find_secrets, mask_secrets, scan_documents
 from graphfold.llm.sentences import REACH, remove_repeats
@@ -323,3 +324,14 @@ def test_conversations_read_back(spark):
     assert found[1]["turns_sha256"] == hashlib.sha256(f"user\n{trap}\nassistant\n{trap}\nuser\nmore\n".encode()).hexdigest()
     assert found[1]["loss_sha256"] == hashlib.sha256(trap.encode()).hexdigest()
     assert not any(r["valid"] for r in rows) and found[None]["n_turns"] == 1
+
+
+def test_strongest_tokens_of_many_documents_at_once():
+    rng = np.random.default_rng(3)
+    texts = [np.append(rng.integers(3, 40, n), 2).astype(np.uint32) for n in (0, 1, 2, 5, 30, 200)] + [np.array([41, 41, 2], np.uint32)]
+    holders = np.bincount(np.concatenate([np.unique(t) for t in texts]), minlength=50)
+    corpus = Corpus(holders, len(texts), sum(map(len, texts)))
+    for text, top in zip(texts, corpus.strongest(texts).tolist()):
+        weights = {t: (text == t).sum() * corpus.idf[t] for t in text.tolist() if holders[t] > 1}
+        best = sorted(weights, key=lambda t: (-weights[t], t))[:STRONGEST]
+        assert top == best + [-1] * (STRONGEST - len(best))
